@@ -12,9 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from conflux.operators import marts, reports
+from conflux import providers, schemas
+from conflux.operators import conform, contracts, diagnostics, marts, reports
+from conflux.plans import models
+from conflux.providers import ProviderSpec
+from conflux.session import new_work_folder
+from conflux.sources.sinks import publish_view, read_fact, write_fact
 from conflux.sources.tables import read_raw
 
 # Parameters of the lookup jobs.
@@ -126,4 +130,159 @@ def transactions_by_status_and_week(spark: SparkSession, raw_folder: str) -> Dat
     return reports.transactions_by_status_and_week(fact, raw["processors"], "stripe", "failed", *FAILED_WEEK)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"dt", "F", "DataFrame", "SparkSession"}]
+
+# ---------------------------------------------------------------- staging and marts
+
+
+def _stage_job(spark: SparkSession, raw_folder: str, spec: ProviderSpec) -> DataFrame:
+    raw = read_raw(spark, raw_folder)
+    staged = conform.stage(raw[spec.source_table], raw["processors"], raw["merchants"], spec)
+    return publish_view(staged, f"stg_{spec.processor_name}_transactions")
+
+
+def stage_stripe(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Stripe charges conformed to the 42-column schema, exposed as a view."""
+    return _stage_job(spark, raw_folder, providers.STRIPE)
+
+
+def stage_adyen(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return _stage_job(spark, raw_folder, providers.ADYEN)
+
+
+def stage_rapyd(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return _stage_job(spark, raw_folder, providers.RAPYD)
+
+
+def stage_checkout(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return _stage_job(spark, raw_folder, providers.CHECKOUT)
+
+
+# A processor onboarded from a declared mapping: Rapyd-shaped exports delivered under the
+# registry name novapay. Plain data, as it would arrive from a configuration file.
+NOVAPAY_SPEC = {
+    "processor_name": "novapay",
+    "source_table": "rapyd_transactions",
+    "columns": {
+        "transaction_id": "transaction_id",
+        "merchant_reference_number": "order_id",
+        "status": "status",
+        "amount": "amount",
+        "currency": "currency",
+        "payment_method_type": "payment_method_type",
+        "network": "card_brand",
+        "customer_country": "customer_country",
+        "created_at": "created_at",
+    },
+    "merchant_key": "merchant_id",
+    "status_map": {"success": "completed", "processing": "processing", "failed": "failed"},
+    "unmapped_status": "keep",
+}
+
+
+def stage_custom_provider(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Conform a feed of a newly declared processor from its mapping given as data."""
+    return _stage_job(spark, raw_folder, ProviderSpec.from_dict(NOVAPAY_SPEC))
+
+
+def build_transactions_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Build and store the fact (replacing any previous build) and return it read back."""
+    folder = new_work_folder(spark, "marts")
+    path = models.build_transactions_mart(read_raw(spark, raw_folder), folder)
+    return read_fact(spark, path)
+
+
+def build_processors_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+    folder = new_work_folder(spark, "marts")
+    path = models.build_processors_mart(read_raw(spark, raw_folder, ["processors"]), folder)
+    return spark.read.parquet(path)
+
+
+def build_merchants_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+    folder = new_work_folder(spark, "marts")
+    path = models.build_merchants_mart(read_raw(spark, raw_folder, ["merchants"]), folder)
+    return spark.read.parquet(path)
+
+
+def run_models(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """All staging models, then the three stored marts; returns the stored row counts."""
+    folder = new_work_folder(spark, "marts")
+    return models.run_models(spark, read_raw(spark, raw_folder), folder)
+
+
+def layout_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Store the fact partitioned by (year, month) and sorted for lookups; return it read back."""
+    folder = new_work_folder(spark, "layout")
+    path = write_fact(marts.transactions_fact(read_raw(spark, raw_folder)), folder)
+    return read_fact(spark, path)
+
+
+def apply_defaults(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Raw processor rows completed to the 18-column contract with declared defaults."""
+    raw = read_raw(spark, raw_folder, ["processors"])
+    return conform.apply_defaults(raw["processors"], schemas.PROCESSORS, schemas.PROCESSOR_DEFAULTS)
+
+
+# ---------------------------------------------------------------- contract audits
+
+
+def _lazy_marts(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
+    raw = read_raw(spark, raw_folder)
+    return {
+        "processors": marts.processors_dimension(raw),
+        "merchants": marts.merchants_dimension(raw),
+        "transactions": marts.transactions_fact(raw),
+    }
+
+
+def check_not_null(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_not_null(_lazy_marts(spark, raw_folder))
+
+
+def check_primary_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_primary_key(_lazy_marts(spark, raw_folder))
+
+
+def check_unique(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_unique(_lazy_marts(spark, raw_folder))
+
+
+def check_natural_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_natural_key(_lazy_marts(spark, raw_folder))
+
+
+def check_foreign_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_foreign_key(_lazy_marts(spark, raw_folder))
+
+
+def audit_marts(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Build and store the marts, then audit the stored tables in one report.
+
+    Auditing the stored marts reads each fact column once from Parquet instead of re-running
+    staging for every rule.
+    """
+    folder = new_work_folder(spark, "marts")
+    models.run_models(spark, read_raw(spark, raw_folder), folder)
+    return contracts.audit(models.read_marts(spark, folder))
+
+
+def check_length(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return contracts.check_length(read_raw(spark, raw_folder))
+
+
+# ---------------------------------------------------------------- staging diagnostics
+
+
+def unresolved_merchant_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return diagnostics.unresolved_merchant_keys(read_raw(spark, raw_folder))
+
+
+def unmapped_statuses(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return diagnostics.unmapped_statuses(read_raw(spark, raw_folder))
+
+
+def check_scalar_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return diagnostics.check_scalar_processor(read_raw(spark, raw_folder, ["processors"])["processors"])
+
+
+def multiplied_by_duplicate_accounts(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return diagnostics.multiplied_by_duplicate_accounts(read_raw(spark, raw_folder))

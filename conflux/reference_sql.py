@@ -8,6 +8,7 @@ line is ``-- standalone`` are complete statements on their own.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 from pathlib import Path
 
@@ -26,9 +27,17 @@ def available() -> list[str]:
     return sorted(p.stem for p in PACKAGE_ROOT.rglob("*.sql") if p != FACT_FILE)
 
 
+def _body(name: str) -> str:
+    """A file's query with ``{{other}}`` replaced by the query of ``other.sql``."""
+    text = _find(name).read_text()
+    for match in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + match + "}}", _body(match).strip())
+    return text
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for ``name`` over the six raw tables as views."""
-    body = _find(name).read_text()
+    body = _body(name)
     if body.lstrip().startswith("-- standalone"):
         return body
     fact = FACT_FILE.read_text()
