@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from conflux.plans import models
 from conflux.providers import ProviderSpec
 from conflux.session import new_work_folder
 from conflux.sources.sinks import publish_view, read_fact, write_fact
+from conflux.sources import jdbc
 from conflux.sources.tables import read_raw
 
 # Parameters of the lookup jobs.
@@ -286,3 +288,19 @@ def check_scalar_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def multiplied_by_duplicate_accounts(spark: SparkSession, raw_folder: str) -> DataFrame:
     return diagnostics.multiplied_by_duplicate_accounts(read_raw(spark, raw_folder))
+
+
+# ---------------------------------------------------------------- connectors
+
+def private_database_url() -> str:
+    """An in-memory embedded database visible only inside this Spark process."""
+    return f"jdbc:derby:memory:conflux_{uuid.uuid4().hex};create=true"
+
+
+def jdbc_roundtrip(spark: SparkSession, raw_folder: str, url: str | None = None) -> DataFrame:
+    """Copy the merchant registry into a database table and read it back in parallel ranges."""
+    merchants = read_raw(spark, raw_folder, ["merchants"])["merchants"]
+    target = url or private_database_url()
+    jdbc.write_jdbc(merchants, target, "merchants")
+    back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", key_type="VARCHAR(256)")
+    return back.select(*schemas.RAW_SCHEMAS["merchants"].fieldNames())

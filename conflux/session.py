@@ -38,7 +38,11 @@ def build_session(
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` applied (the web UI stays off)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     conf = recommended_conf()
