@@ -58,15 +58,15 @@ def scope_merchants(merchants: DataFrame, processor_id: Column) -> DataFrame:
     )
 
 
-def conform_columns(raw: DataFrame, spec: ProviderSpec) -> DataFrame:
-    """Rename the provider's fields to conformed names and derive the conformed values.
+def conform_columns(raw: DataFrame, spec: ProviderSpec) -> list[Column]:
+    """The provider's fields renamed to conformed names, with the conformed values.
 
     Returns the mapped conformed columns plus the raw merchant key (``__merchant_key``);
     every other raw column is dropped.
     """
     ref_raw = F.col(spec.raw_column("merchant_reference_number"))
     reference = json_text(ref_raw, spec.reference_json_key) if spec.reference_json_key else ref_raw
-    return raw.select(
+    return [
         F.col(spec.raw_column("transaction_id")).alias("transaction_id"),
         reference.alias("merchant_reference_number"),
         F.lit("payment").alias("transaction_type"),
@@ -78,18 +78,37 @@ def conform_columns(raw: DataFrame, spec: ProviderSpec) -> DataFrame:
         F.col(spec.raw_column("customer_country")).alias("customer_country"),
         F.col(spec.raw_column("created_at")).cast("timestamp_ntz").alias("created_at"),
         F.col(spec.merchant_key).alias(MERCHANT_KEY),
-    )
+    ]
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def padded_exprs(present: set[str], schema: StructType, values: dict[str, str] | None = None) -> list[str]:
+    """SQL select expressions for ``schema`` in order: from ``values``, else the present
+    column cast to its type, else a typed NULL.
+
+    Built as SQL text and passed in one ``selectExpr`` call, which keeps the many NULL
+    columns of the contract cheap to plan.
+    """
+    values = values or {}
+    exprs = []
+    for f in schema.fields:
+        sql_type = f.dataType.simpleString()
+        if f.name in values:
+            source = values[f.name]
+        elif f.name in present:
+            source = _ident(f.name)
+        else:
+            source = "NULL"
+        exprs.append(f"CAST({source} AS {sql_type}) AS {_ident(f.name)}")
+    return exprs
 
 
 def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns in order; absent ones become typed NULLs."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return df.selectExpr(*padded_exprs(set(df.columns), schema))
 
 
 def stage(
@@ -100,21 +119,20 @@ def stage(
     id_mode: str = ID_RANDOM,
 ) -> DataFrame:
     """Conform one processor export to the 42-column staged transaction schema."""
+    if id_mode not in (ID_RANDOM, ID_STABLE):
+        raise ValueError(f"id_mode must be 'random' or 'stable', not {id_mode!r}")
     processor_id = processor_id_of(processors, spec.processor_name)
-    feed = conform_columns(raw, spec).withColumn("processor_id", processor_id).where(
+    feed = raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
         F.col("processor_id").isNotNull()
     )
     scoped = scope_merchants(merchants, processor_id)
-    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id").drop(
-        MERCHANT_KEY, "external_merchant_id"
-    )
+    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id")
     if id_mode == ID_RANDOM:
-        ident = random_id()
-    elif id_mode == ID_STABLE:
-        ident = stable_id("processor_id", "transaction_id")
+        joined = joined.withColumn("id", random_id())
     else:
-        raise ValueError(f"id_mode must be 'random' or 'stable', not {id_mode!r}")
-    return pad_to_schema(joined.withColumn("id", ident), schemas.STAGED_TRANSACTIONS)
+        joined = joined.withColumn("id", stable_id("processor_id", "transaction_id"))
+    present = set(feed.columns) | {"merchant_id", "id"}
+    return joined.selectExpr(*padded_exprs(present, schemas.STAGED_TRANSACTIONS))
 
 
 def apply_defaults(

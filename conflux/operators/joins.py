@@ -2,9 +2,10 @@
 
 Two hazards matter for the payment feeds:
 
-* dimension tables are small today but a registry can grow, so a broadcast is only hinted
-  after the side has been counted and found within a bound; beyond it Spark plans a
-  shuffle join (and adaptive execution may still broadcast it at run time);
+* dimension tables are small today but a registry can grow, so no broadcast is forced:
+  Catalyst broadcasts a side only when its size estimate from file statistics is under
+  ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the actual
+  shuffled size at run time; beyond the bound the join stays a shuffle join;
 * merchant keys are heavily skewed: a NULL key or one hot account can hold a large share of
   a feed. NULL keys can never match, so they are spread over many shuffle partitions
   instead of landing on one; a hot non-NULL key is split by adaptive skew-join handling
@@ -17,20 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that is broadcast after an explicit count.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs as its own (small) Spark job; use this for registry-sized inputs only.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_null_key(key: Column) -> Column:
     """A join key that equals ``key`` when it is set, and otherwise a per-partition value.
 

@@ -9,7 +9,7 @@ Scale notes: grouping keys with few values (processor, status) are safe because
 aggregates partially before the shuffle, so a hot key ships one row per map task. Joins to
 the merchant dimension run after the fact has been pre-aggregated to one row per merchant
 account, which removes the skew of hot accounts from the join. The processor registry is
-broadcast only after a size check.
+broadcast when Catalyst's size estimate is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from conflux.functions.columns import uuid_key
 from conflux.operators.conform import processor_id_of
-from conflux.operators.joins import broadcast_if_small
 
 # Number of hash buckets per processor used to pre-select top-k candidates.
 TOP_K_BUCKETS = 64
@@ -50,7 +49,7 @@ def _processor_lookup(processors: DataFrame) -> DataFrame:
         F.col("display_name").alias("__display_name"),
         F.col("is_active").alias("__is_active"),
     )
-    return broadcast_if_small(lookup)
+    return lookup
 
 
 def with_processor(txns: DataFrame, processors: DataFrame) -> DataFrame:

@@ -27,12 +27,7 @@ def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, folder: str, names: Iterable[str] = schemas.RAW_TABLES) -> dict[str, DataFrame]:
     """The raw tables of a folder by name, each read with its declared schema.
 
-    Reading with the declared schema (instead of the file's own) keeps the types fixed even
-    when a writer stored a narrower or wider type.
+    Reading with the declared schema fixes the types and skips schema inference from
+    file footers, which matters when a table has many files.
     """
-    out = {}
-    for name in names:
-        df = scan(spark, folder, name)
-        declared = schemas.RAW_SCHEMAS[name]
-        out[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
-    return out
+    return {name: spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(folder, name)) for name in names}
