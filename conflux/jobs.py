@@ -30,8 +30,9 @@ FAILED_WEEK = (dt.datetime(2024, 11, 25), dt.datetime(2024, 12, 2))
 
 
 def _fact(spark: SparkSession, raw_folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Raw tables and the lazy fact without ids; jobs that return ids assign them last."""
     raw = read_raw(spark, raw_folder)
-    return raw, marts.transactions_fact(raw)
+    return raw, marts.transactions_fact(raw, id_mode=conform.ID_LATER)
 
 
 def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -47,7 +48,7 @@ def processor_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def preview_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
     _, fact = _fact(spark, raw_folder)
-    return reports.preview(fact, 10)
+    return conform.assign_ids(reports.preview(fact, 10))
 
 
 def payment_method_mix(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def approx_amount_percentiles_by_processor(spark: SparkSession, raw_folder: str)
 def transactions_for_merchant_month(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The busiest merchant account's transactions in June 2024."""
     _, fact = _fact(spark, raw_folder)
-    return reports.transactions_for_merchant_month(fact, *LOOKUP_MONTH)
+    return conform.assign_ids(reports.transactions_for_merchant_month(fact, *LOOKUP_MONTH))
 
 
 def find_by_merchant_reference(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -129,7 +130,8 @@ def find_by_merchant_reference(spark: SparkSession, raw_folder: str) -> DataFram
 def transactions_by_status_and_week(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Stripe's failed payments in the week starting 2024-11-25."""
     raw, fact = _fact(spark, raw_folder)
-    return reports.transactions_by_status_and_week(fact, raw["processors"], "stripe", "failed", *FAILED_WEEK)
+    found = reports.transactions_by_status_and_week(fact, raw["processors"], "stripe", "failed", *FAILED_WEEK)
+    return conform.assign_ids(found)
 
 
 

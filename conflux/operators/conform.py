@@ -32,6 +32,7 @@ from conflux.providers import ProviderSpec
 
 ID_RANDOM = "random"
 ID_STABLE = "stable"
+ID_LATER = "later"
 MERCHANT_KEY = "__merchant_key"
 
 
@@ -118,23 +119,35 @@ def stage(
     spec: ProviderSpec,
     id_mode: str = ID_RANDOM,
 ) -> DataFrame:
-    """Conform one processor export to the 42-column staged transaction schema."""
-    if id_mode not in (ID_RANDOM, ID_STABLE):
-        raise ValueError(f"id_mode must be 'random' or 'stable', not {id_mode!r}")
+    """Conform one processor export to the 42-column staged transaction schema.
+
+    ``id_mode``: ``"random"`` gives each row a fresh UUID, ``"stable"`` derives it from the
+    natural key, ``"later"`` leaves it NULL for :func:`assign_ids` to fill after filtering
+    (random ids are non-deterministic, and Spark does not push filters below them).
+    """
+    if id_mode not in (ID_RANDOM, ID_STABLE, ID_LATER):
+        raise ValueError(f"id_mode must be 'random', 'stable' or 'later', not {id_mode!r}")
     processor_id = processor_id_of(processors, spec.processor_name)
     feed = raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
         F.col("processor_id").isNotNull()
     )
     scoped = scope_merchants(merchants, processor_id)
-    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id")
+    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id", spread_by="transaction_id")
+    present = set(feed.columns) | {"merchant_id"}
     if id_mode == ID_RANDOM:
         joined = joined.withColumn("id", random_id())
-    else:
+        present.add("id")
+    elif id_mode == ID_STABLE:
         joined = joined.withColumn("id", stable_id("processor_id", "transaction_id"))
-    present = set(feed.columns) | {"merchant_id", "id"}
+        present.add("id")
     return joined.selectExpr(*padded_exprs(present, schemas.STAGED_TRANSACTIONS))
 
 
+def assign_ids(df: DataFrame) -> DataFrame:
+    """Give every row a fresh random UUID ``id``, keeping the column order."""
+    return df.withColumn("id", random_id())
+
+
 def apply_defaults(
     df: DataFrame,
     contract: StructType,

@@ -18,15 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def spread_null_key(key: Column) -> Column:
-    """A join key that equals ``key`` when it is set, and otherwise a per-partition value.
+def spread_null_key(key: Column, spread_by: Column) -> Column:
+    """A join key that equals ``key`` when it is set, and otherwise a value derived from
+    ``spread_by`` (e.g. the row's own transaction id).
 
     Rows whose key is NULL cannot match anything in an equi-join, but Spark would still
-    hash them all to one shuffle partition. Replacing the NULL with a value derived from
-    the input partition spreads them; callers must also require the original key to be
-    non-NULL in the join condition so the placeholder can never match.
+    hash them all to one shuffle partition. Replacing the NULL with a per-row value spreads
+    them; callers must also require the original key to be non-NULL in the join condition
+    so the placeholder can never match. The expression is deterministic, so filters above
+    the join still push down to the scans.
     """
-    return F.coalesce(key, F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string")))
+    return F.coalesce(key, F.concat(F.lit("\u0000"), spread_by.cast("string")))
 
 
 def left_join_on_key(
@@ -34,13 +36,15 @@ def left_join_on_key(
     right: DataFrame,
     left_key: str,
     right_key: str,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left equi-join ``left.left_key = right.right_key`` that keeps every left row.
 
-    Left rows with a NULL key get NULLs for the right columns. Right columns must not
-    clash with left column names. The key columns are compared exactly.
+    Left rows with a NULL key get NULLs for the right columns; they are spread over the
+    shuffle by ``spread_by`` (a left column, ideally unique per row). Right columns must
+    not clash with left column names. The key columns are compared exactly.
     """
     spread = "__join_key"
-    keyed = left.withColumn(spread, spread_null_key(F.col(left_key)))
+    keyed = left.withColumn(spread, spread_null_key(F.col(left_key), F.col(spread_by or left_key)))
     cond = (keyed[spread] == right[right_key]) & keyed[left_key].isNotNull()
     return keyed.join(right, cond, "left").drop(spread)
