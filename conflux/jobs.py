@@ -306,3 +306,8 @@ def jdbc_roundtrip(spark: SparkSession, raw_folder: str, url: str | None = None)
     jdbc.write_jdbc(merchants, target, "merchants")
     back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", key_type="VARCHAR(256)")
     return back.select(*schemas.RAW_SCHEMAS["merchants"].fieldNames())
+
+
+def duplicate_transaction_ids(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Per processor: repeated transaction ids, exact re-deliveries and status re-exports."""
+    return diagnostics.duplicate_transaction_ids(read_raw(spark, raw_folder))

@@ -24,6 +24,25 @@ FACT_PARTITION_BY = ("year", "month")
 FACT_SORT_BY = ("processor_id", "merchant_id", "status", "created_at")
 
 
+def create_layers(spark: SparkSession, raw_folder: str, mart_folder: str) -> dict[str, str]:
+    """Create every raw table and mart as an empty table with its declared schema.
+
+    Returns the paths keyed ``"raw.<name>"`` and ``"marts.<name>"``.
+    Existing tables are left untouched, so this is safe to run before every load.
+    """
+    paths = {}
+    for layer, folder, tables in (("raw", raw_folder, schemas.RAW_SCHEMAS), ("marts", mart_folder, schemas.MART_SCHEMAS)):
+        for name, schema in tables.items():
+            path = table_path(folder, name)
+            empty = spark.createDataFrame([], schema)
+            writer = empty.write.mode("ignore")
+            if name == "transactions":
+                writer = writer.partitionBy(*FACT_PARTITION_BY)
+            writer.parquet(path)
+            paths[f"{layer}.{name}"] = path
+    return paths
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` as a temporary view recomputed on every read, and return the view."""
     df.createOrReplaceTempView(name)

@@ -19,6 +19,7 @@ CHECKS = [
     "unmapped_statuses",
     "check_scalar_processor",
     "multiplied_by_duplicate_accounts",
+    "duplicate_transaction_ids",
 ]
 
 

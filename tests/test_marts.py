@@ -91,3 +91,17 @@ def test_defaults_fill_only_absent_columns(spark):
     assert kept.created_at == kept.updated_at and kept.created_at is not None
     absent = conform.apply_defaults(rows.drop("is_active"), schemas.PROCESSORS, schemas.PROCESSOR_DEFAULTS).collect()[0]
     assert absent.is_active is True
+
+
+def test_create_layers_makes_typed_empty_tables(spark, scratch):
+    from conflux.sources.sinks import create_layers
+
+    raw, marts_dir = os.path.join(scratch, "raw"), os.path.join(scratch, "marts")
+    paths = create_layers(spark, raw, marts_dir)
+    assert len(paths) == 9
+    for name, schema in schemas.RAW_SCHEMAS.items():
+        df = spark.read.parquet(paths[f"raw.{name}"])
+        assert df.count() == 0 and names_and_types(df.schema) == names_and_types(schema)
+    fact = read_fact(spark, paths["marts.transactions"])
+    assert fact.count() == 0 and names_and_types(fact.schema) == names_and_types(schemas.TRANSACTIONS)
+    create_layers(spark, raw, marts_dir)
