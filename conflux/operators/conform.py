@@ -132,7 +132,9 @@ def stage(
         F.col("processor_id").isNotNull()
     )
     scoped = scope_merchants(merchants, processor_id)
-    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id", spread_by="transaction_id")
+    # NULL merchant keys are spread over the join shuffle by amount: well spread, and already
+    # read by almost every report, so the spreading costs no extra column.
+    joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id", spread_by="amount")
     present = set(feed.columns) | {"merchant_id"}
     if id_mode == ID_RANDOM:
         joined = joined.withColumn("id", random_id())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 def spread_null_key(key: Column, spread_by: Column) -> Column:
     """A join key that equals ``key`` when it is set, and otherwise a value derived from
-    ``spread_by`` (e.g. the row's own transaction id).
+    ``spread_by`` (any column with many distinct values).
 
     Rows whose key is NULL cannot match anything in an equi-join, but Spark would still
     hash them all to one shuffle partition. Replacing the NULL with a per-row value spreads
@@ -41,7 +41,7 @@ def left_join_on_key(
     """Left equi-join ``left.left_key = right.right_key`` that keeps every left row.
 
     Left rows with a NULL key get NULLs for the right columns; they are spread over the
-    shuffle by ``spread_by`` (a left column, ideally unique per row). Right columns must
+    shuffle by ``spread_by`` (a left column with many distinct values). Right columns must
     not clash with left column names. The key columns are compared exactly.
     """
     spread = "__join_key"
