@@ -1,8 +1,8 @@
 """Running the transformation models: staging, then the three stored marts.
 
-Staging results stay lazy (views); only the marts are written. Each mart is a full rebuild
-that replaces the previous one, so running the models twice leaves the same tables. Any
-failing model raises and stops the run.
+Staging results stay lazy (views); only the marts are written, side by side. Each mart is
+a full rebuild that replaces the previous one, so running the models twice leaves the same
+tables. Any failing model raises and fails the run.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from conflux.operators import marts
 from conflux.operators.conform import ID_RANDOM
+from conflux.plans.parallel import run_all
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
 from conflux.sources.tables import table_path
@@ -89,7 +90,11 @@ def run_models(
     """
     when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stage_views(raw, providers, when)
-    build_processors_mart(raw, folder, when)
-    build_merchants_mart(raw, folder, when)
-    build_transactions_mart(raw, folder, providers)
+    run_all(
+        {
+            "processors": lambda: build_processors_mart(raw, folder, when),
+            "merchants": lambda: build_merchants_mart(raw, folder, when),
+            "transactions": lambda: build_transactions_mart(raw, folder, providers),
+        }
+    )
     return mart_row_counts(spark, folder)

@@ -34,6 +34,7 @@ from conflux.functions.columns import (
     parse_boolean,
 )
 from conflux.operators.contracts import fit_to_length
+from conflux.plans.parallel import run_all
 from conflux.sources.tables import table_path
 
 CORRUPT = "_corrupt_record"
@@ -175,12 +176,13 @@ def load_exports(
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    staged_paths = {}
-    for table, path in exports.items():
-        staged_paths[table] = table_path(staging_folder, table)
-        validate(read_export_text(spark, path, table, multiline), table).write.mode("overwrite").parquet(
-            staged_paths[table]
-        )
+    staged_paths = {table: table_path(staging_folder, table) for table in exports}
+
+    def stage_one(table: str) -> None:
+        parsed = validate(read_export_text(spark, exports[table], table, multiline), table)
+        parsed.write.mode("overwrite").parquet(staged_paths[table])
+
+    run_all({table: (lambda t=table: stage_one(t)) for table in exports})
     staged = {t: spark.read.parquet(p) for t, p in staged_paths.items()}
     violations = [
         (r.table_name, r.column_name, r.rule, int(r.rejected))
@@ -188,8 +190,12 @@ def load_exports(
     ]
     if violations:
         raise LoadRejected(violations)
-    for table, df in staged.items():
-        df.drop(REJECTS).write.mode(mode).parquet(table_path(raw_folder, table))
+    run_all(
+        {
+            table: (lambda t=table, df=df: df.drop(REJECTS).write.mode(mode).parquet(table_path(raw_folder, t)))
+            for table, df in staged.items()
+        }
+    )
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count")
