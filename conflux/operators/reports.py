@@ -197,7 +197,7 @@ def transactions_for_merchant_month(
     merchant = busiest_merchant(txns) if merchant_id is None else (
         merchant_id if isinstance(merchant_id, Column) else F.lit(merchant_id)
     )
-    return txns.where(time_range(start, end) & (F.col("merchant_id") == merchant))
+    return txns.where(month_filter(start, end) & time_range(start, end) & (F.col("merchant_id") == merchant))
 
 
 def time_range(start: dt.datetime, end: dt.datetime, column: str = "created_at") -> Column:
@@ -206,6 +206,20 @@ def time_range(start: dt.datetime, end: dt.datetime, column: str = "created_at")
     return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
 
 
+def month_filter(start: dt.datetime, end: dt.datetime) -> Column:
+    """Predicate on the fact's (year, month) columns covering ``[start, end)``.
+
+    On the stored fact these are partition columns, so the predicate limits the read to the
+    months involved. It selects whole months: combine it with :func:`time_range`.
+    """
+    cond = F.lit(False)
+    y, m = start.year, start.month
+    while dt.datetime(y, m, 1) < end:
+        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return cond
+
+
 def find_by_merchant_reference(txns: DataFrame, references: DataFrame, column: str = "reference") -> DataFrame:
     """Fact rows whose merchant_reference_number equals one of ``references`` exactly."""
     lookup = references.where(F.col(column).isNotNull()).select(F.col(column).alias("merchant_reference_number")).distinct()
@@ -225,7 +239,10 @@ def transactions_by_status_and_week(
     """One processor's fact rows with one conformed status during ``[start, end)``."""
     processor = processor_id_of(processors, processor_name)
     return txns.where(
-        (F.col("processor_id") == processor) & (F.col("status") == F.lit(status)) & time_range(start, end)
+        month_filter(start, end)
+        & time_range(start, end)
+        & (F.col("processor_id") == processor)
+        & (F.col("status") == F.lit(status))
     )
 
 

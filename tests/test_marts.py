@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conflux import jobs, schemas
 from conflux.operators import conform, marts
 from conflux.reference_sql import reference_sql
-from conflux.sources.sinks import month_filter, read_fact, write_fact
+from conflux.operators.reports import month_filter
+from conflux.sources.sinks import read_fact, write_fact
 from conflux.sources.tables import read_raw
 from tests.conftest import assert_same_rows, duck
 

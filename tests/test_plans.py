@@ -84,3 +84,21 @@ def test_hot_merchant_key_is_split_by_adaptive_execution(spark, scratch, capsys)
     assert sum(result.values()) == 30_000
     assert "SortMergeJoin" in text
     assert re.search(r"isSkewJoin=true|skew=true", text, re.IGNORECASE)
+
+
+def test_lookup_on_stored_fact_prunes_partitions(spark, small_dir, scratch, capsys):
+    import datetime as dt
+
+    from conflux.operators import marts, reports
+    from conflux.sources.sinks import read_fact, write_fact
+    from conflux.sources.tables import read_raw
+
+    raw = read_raw(spark, small_dir)
+    stored = read_fact(spark, write_fact(marts.transactions_fact(raw), scratch))
+    found = reports.transactions_by_status_and_week(
+        stored, raw["processors"], "stripe", "failed", dt.datetime(2024, 11, 25), dt.datetime(2024, 12, 2)
+    )
+    text = plan_text(found, capsys)
+    partition_filters = re.findall(r"PartitionFilters: \[([^\n]*)\]", text)
+    assert any("year" in p and "month" in p for p in partition_filters)
+    assert found.count() == jobs.transactions_by_status_and_week(spark, small_dir).count()

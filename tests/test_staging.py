@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conflux import jobs, schemas
 from conflux.operators import marts, reports
 from conflux.operators.conform import stage
-from conflux.providers import ADYEN, CHECKOUT, RAPYD, STRIPE
+from conflux.providers import ADYEN, CHECKOUT, STRIPE
 from conflux.reference_sql import reference_sql
 from tests.conftest import assert_same_rows, duck
 
