@@ -42,73 +42,89 @@ def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def processor_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Transactions and summed amount per processor display name, in no particular order."""
     raw, fact = _fact(spark, raw_folder)
     return reports.processor_totals(fact, raw["processors"])
 
 
 def preview_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Any ten rows of the transactions fact, all 45 columns, for a quick look."""
     _, fact = _fact(spark, raw_folder)
     return conform.assign_ids(reports.preview(fact, 10))
 
 
 def payment_method_mix(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count and amount per processor, payment method and network, spellings as delivered."""
     return reports.payment_method_mix(_fact(spark, raw_folder)[1])
 
 
 def customer_country_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count, amount and number of processors used per customer country."""
     return reports.customer_country_volume(_fact(spark, raw_folder)[1])
 
 
 def status_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count and amount per processor and conformed status, unmapped and missing statuses included."""
     return reports.status_by_processor(_fact(spark, raw_folder)[1])
 
 
 def currency_totals_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count and amount per processor and currency code as delivered, never converted."""
     return reports.currency_totals_by_processor(_fact(spark, raw_folder)[1])
 
 
 def monthly_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count, amount and distinct merchant accounts per processor and calendar month."""
     return reports.monthly_processor_volume(_fact(spark, raw_folder)[1])
 
 
 def daily_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count and amount per processor and calendar day of the transaction time."""
     return reports.daily_processor_volume(_fact(spark, raw_folder)[1])
 
 
 def merchant_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Per merchant account: count, total and mean amount, first and last transaction time."""
     return reports.merchant_totals(_fact(spark, raw_folder)[1])
 
 
 def top_merchants_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The ten busiest merchant accounts of each processor, ranked by transaction count."""
     return reports.top_merchants_by_processor(_fact(spark, raw_folder)[1], 10)
 
 
 def volume_at_inactive_merchants(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Volume booked to merchant accounts that are not active; staging keeps them on purpose."""
     raw, fact = _fact(spark, raw_folder)
     return reports.volume_at_inactive_merchants(fact, marts.merchants_dimension(raw))
 
 
 def volume_at_inactive_processors(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Volume of processors flagged inactive or with unknown activity."""
     raw, fact = _fact(spark, raw_folder)
     return reports.volume_at_inactive_processors(fact, raw["processors"])
 
 
 def business_totals_by_merchant_code(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Each business's transactions across its accounts at every processor, by merchant code."""
     raw, fact = _fact(spark, raw_folder)
     return reports.business_totals_by_merchant_code(fact, marts.merchants_dimension(raw))
 
 
 def merchant_accounts_by_business(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Per merchant code: number of accounts and the processors holding them."""
     raw = read_raw(spark, raw_folder, ["processors", "merchants"])
     return reports.merchant_accounts_by_business(marts.merchants_dimension(raw), raw["processors"])
 
 
 def approx_merchant_count_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Exact transaction counts with a cheap estimate of distinct merchant accounts per processor."""
     raw, fact = _fact(spark, raw_folder)
     return reports.approx_merchant_count_by_processor(fact, raw["processors"])
 
 
 def approx_amount_percentiles_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile amounts per processor."""
     raw, fact = _fact(spark, raw_folder)
     return reports.approx_amount_percentiles_by_processor(fact, raw["processors"])
 
@@ -150,14 +166,17 @@ def stage_stripe(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def stage_adyen(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Adyen payments conformed to the 42-column schema, exposed as a view."""
     return _stage_job(spark, raw_folder, providers.ADYEN)
 
 
 def stage_rapyd(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Rapyd payments conformed to the 42-column schema, exposed as a view."""
     return _stage_job(spark, raw_folder, providers.RAPYD)
 
 
 def stage_checkout(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Checkout.com payments conformed to the 42-column schema, exposed as a view."""
     return _stage_job(spark, raw_folder, providers.CHECKOUT)
 
 
@@ -196,12 +215,14 @@ def build_transactions_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def build_processors_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Build and store the 18-column processor dimension (replacing any previous build)."""
     folder = new_work_folder(spark, "marts")
     path = models.build_processors_mart(read_raw(spark, raw_folder, ["processors"]), folder)
     return spark.read.parquet(path)
 
 
 def build_merchants_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Build and store the 25-column merchant dimension (replacing any previous build)."""
     folder = new_work_folder(spark, "marts")
     path = models.build_merchants_mart(read_raw(spark, raw_folder, ["merchants"]), folder)
     return spark.read.parquet(path)
@@ -239,22 +260,27 @@ def _lazy_marts(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """NULL counts in the columns the contract requires, over the three marts."""
     return contracts.check_not_null(_lazy_marts(spark, raw_folder))
 
 
 def check_primary_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Ids that are NULL or repeated in each mart."""
     return contracts.check_primary_key(_lazy_marts(spark, raw_folder))
 
 
 def check_unique(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Repeated processor names and merchant codes."""
     return contracts.check_unique(_lazy_marts(spark, raw_folder))
 
 
 def check_natural_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Merchant accounts and transactions whose natural key repeats within one processor."""
     return contracts.check_natural_key(_lazy_marts(spark, raw_folder))
 
 
 def check_foreign_key(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """References to processors or merchant accounts that do not exist."""
     return contracts.check_foreign_key(_lazy_marts(spark, raw_folder))
 
 
@@ -270,6 +296,7 @@ def audit_marts(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def check_length(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Raw values over their declared length: trimmable (only spaces in excess) or rejected."""
     return contracts.check_length(read_raw(spark, raw_folder))
 
 
@@ -277,18 +304,22 @@ def check_length(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def unresolved_merchant_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Raw merchant keys that resolve to no account of their processor, with row counts."""
     return diagnostics.unresolved_merchant_keys(read_raw(spark, raw_folder))
 
 
 def unmapped_statuses(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Raw status words outside each processor's mapping, what they become and how often."""
     return diagnostics.unmapped_statuses(read_raw(spark, raw_folder))
 
 
 def check_scalar_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Whether each feed's processor name matches exactly one registry row."""
     return diagnostics.check_scalar_processor(read_raw(spark, raw_folder, ["processors"])["processors"])
 
 
 def multiplied_by_duplicate_accounts(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Merchant keys repeated within one processor and the fact rows they add."""
     return diagnostics.multiplied_by_duplicate_accounts(read_raw(spark, raw_folder))
 
 
