@@ -6,7 +6,8 @@ quoted empty field (``""``) is the empty string. Timestamps are ``yyyy-MM-dd HH:
 Columns bind by position; the header is skipped without being checked.
 
 Every field is read as text and validated by one Spark pass, so no value is silently
-coerced: integers must be optionally signed digits within 32 bits, timestamps must parse,
+coerced. A non-empty typed field must parse (an empty one loads as NULL): integers must be
+optionally signed digits within 32 bits, timestamps must parse,
 JSON must be one valid document, UUIDs must have 32 hex digits, booleans must use one of
 the accepted words, strings must fit their declared length (an excess made only of spaces
 is cut instead), and every line must have the header's number of fields.
@@ -111,21 +112,23 @@ def validate(text: DataFrame, table: str) -> DataFrame:
     for field in declared.fields:
         c = F.col(field.name)
         present = c.isNotNull() & ~bad_line
+        # Typed fields are checked only when non-empty; an empty one loads as NULL.
+        filled = present & (c != F.lit(""))
         if isinstance(field.dataType, IntegerType):
             value = F.when(c.rlike(INTEGER_PATTERN), F.expr(f"try_cast(`{field.name}` AS INT)"))
-            checks.append(_rule(present & value.isNull(), field.name, "integer"))
+            checks.append(_rule(filled & value.isNull(), field.name, "integer"))
         elif isinstance(field.dataType, TimestampNTZType):
             value = F.when(c.rlike(TIMESTAMP_PATTERN), F.expr(f"try_cast(`{field.name}` AS TIMESTAMP_NTZ)"))
-            checks.append(_rule(present & value.isNull(), field.name, "timestamp"))
+            checks.append(_rule(filled & value.isNull(), field.name, "timestamp"))
         elif isinstance(field.dataType, BooleanType):
             value = parse_boolean(c)
-            checks.append(_rule(present & value.isNull(), field.name, "boolean"))
+            checks.append(_rule(filled & value.isNull(), field.name, "boolean"))
         elif field.name in uuids:
             value = F.when(c.rlike(UUID_PATTERN), canonical_uuid(c))
-            checks.append(_rule(present & value.isNull(), field.name, "uuid"))
+            checks.append(_rule(filled & value.isNull(), field.name, "uuid"))
         elif field.name in jsons:
-            value = c
-            checks.append(_rule(present & F.try_parse_json(c).isNull(), field.name, "json"))
+            value = F.when(c != F.lit(""), c)
+            checks.append(_rule(filled & F.try_parse_json(c).isNull(), field.name, "json"))
         elif field.name in limits:
             limit = limits[field.name]
             value = fit_to_length(c, limit)

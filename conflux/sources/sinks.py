@@ -54,29 +54,46 @@ def publish_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+LAYOUT_RANGE = "range"
+LAYOUT_REBALANCE = "rebalance"
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
     partition_by: tuple[str, ...] = FACT_PARTITION_BY,
     sort_by: tuple[str, ...] = FACT_SORT_BY,
     bloom_filter_columns: tuple[str, ...] = ("merchant_reference_number",),
+    balance: str = LAYOUT_RANGE,
 ) -> str:
     """Replace ``path`` with ``df`` partitioned by ``partition_by`` and sorted by ``sort_by``.
 
+    ``balance="range"`` range-partitions on all keys, so the files of one directory hold
+    consecutive key ranges and a lookup by processor or merchant skips whole files; Spark
+    samples the input once more to find the ranges. ``balance="rebalance"`` only groups
+    rows by the partition columns and lets adaptive execution split large and merge small
+    groups: no extra pass, but every file of a directory spans the whole key range (row
+    groups are still sorted and skippable).
+
     NULL partition values get their own directory. Bloom filters on ``bloom_filter_columns``
     let point lookups of references skip row groups.
     """
     keys = [*partition_by, *sort_by]
-    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
-    writer = laid_out.write.mode("overwrite").partitionBy(*partition_by)
+    if balance == LAYOUT_RANGE:
+        grouped = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+    elif balance == LAYOUT_REBALANCE:
+        grouped = df.hint("rebalance", *partition_by)
+    else:
+        raise ValueError(f"balance must be 'range' or 'rebalance', not {balance!r}")
+    writer = grouped.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(*partition_by)
     for column in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)
     return path
 
 
-def write_fact(fact: DataFrame, folder: str, name: str = "transactions") -> str:
-    return write_clustered(fact, table_path(folder, name))
+def write_fact(fact: DataFrame, folder: str, name: str = "transactions", balance: str = LAYOUT_RANGE) -> str:
+    return write_clustered(fact, table_path(folder, name), balance=balance)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

@@ -119,3 +119,14 @@ def test_check_types_reports_type_rules_only(spark, scratch):
     }
     good = {"stripe_transactions": write(scratch, "good.csv", GOOD_STRIPE)}
     assert csv_feeds.check_types(spark, good).count() == 0
+
+
+def test_empty_typed_fields_load_as_null(spark, scratch):
+    # Made-up rows: quoted empty strings in integer, timestamp and JSON columns.
+    text = STRIPE_HEADER + 'ch_1,"",usd,succeeded,card,visa,0007,a@example.com,US,acct_1,"",""\n'
+    exports = {"stripe_transactions": write(scratch, "stripe.csv", text)}
+    assert csv_feeds.check_types(spark, exports).count() == 0
+    raw = os.path.join(scratch, "raw")
+    csv_feeds.load_exports(spark, exports, raw, os.path.join(scratch, "staging"))
+    row = csv_feeds.read_loaded(spark, raw, "stripe_transactions").collect()[0]
+    assert row.amount is None and row.created_at is None and row.metadata is None
