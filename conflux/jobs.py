@@ -156,8 +156,8 @@ def transactions_by_status_and_week(spark: SparkSession, raw_folder: str) -> Dat
 
 def _stage_job(spark: SparkSession, raw_folder: str, spec: ProviderSpec) -> DataFrame:
     raw = read_raw(spark, raw_folder)
-    staged = conform.stage(raw[spec.source_table], raw["processors"], raw["merchants"], spec)
-    return publish_view(staged, f"stg_{spec.processor_name}_transactions")
+    staged = conform.stage(raw[spec.source_table], raw["processors"], raw["merchants"], spec, conform.ID_LATER)
+    return publish_view(staged, f"stg_{spec.processor_name}_transactions", random_id="id")
 
 
 def stage_stripe(spark: SparkSession, raw_folder: str) -> DataFrame:

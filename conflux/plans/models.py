@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import marts
-from conflux.operators.conform import ID_RANDOM
+from conflux.operators.conform import ID_LATER, ID_RANDOM
 from conflux.plans.parallel import run_all
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
@@ -30,13 +30,17 @@ def stage_views(
     as_of: dt.datetime | None = None,
     id_mode: str = ID_RANDOM,
 ) -> dict[str, DataFrame]:
-    """The six staging results, each published as a temporary view ``stg_<name>``."""
-    staged = {
-        f"stg_{name}_transactions": df for name, df in marts.stage_all(raw, providers, id_mode).items()
-    }
-    staged["stg_processors"] = marts.processors_dimension(raw, as_of)
-    staged["stg_merchants"] = marts.merchants_dimension(raw, as_of)
-    return {name: publish_view(df, name) for name, df in staged.items()}
+    """The six staging results, each published as a temporary view ``stg_<name>``.
+
+    Transaction views draw fresh random ids on every read unless ``id_mode`` is ``"stable"``.
+    """
+    views = {}
+    for name, df in marts.stage_all(raw, providers, ID_LATER if id_mode == ID_RANDOM else id_mode).items():
+        view = f"stg_{name}_transactions"
+        views[view] = publish_view(df, view, random_id="id" if id_mode == ID_RANDOM else None)
+    views["stg_processors"] = publish_view(marts.processors_dimension(raw, as_of), "stg_processors")
+    views["stg_merchants"] = publish_view(marts.merchants_dimension(raw, as_of), "stg_merchants")
+    return views
 
 
 def build_processors_mart(raw: Mapping[str, DataFrame], folder: str, as_of: dt.datetime | None = None) -> str:

@@ -41,10 +41,24 @@ def create_layers(spark: SparkSession, raw_folder: str, mart_folder: str) -> dic
     return paths
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a temporary view recomputed on every read, and return the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(df: DataFrame, name: str, random_id: str | None = None) -> DataFrame:
+    """Expose ``df`` as a temporary view recomputed on every read, and return the view.
+
+    With ``random_id``, that column is replaced by ``uuid()`` in a view defined by SQL text:
+    such a view is analysed again on every read, so each read draws new ids (a view made
+    straight from a DataFrame keeps the random seed it was analysed with).
+    """
+    spark = df.sparkSession
+    if random_id is None:
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    rows = f"{name}__rows"
+    df.createOrReplaceTempView(rows)
+    cols = ", ".join(
+        f"uuid() AS `{c}`" if c == random_id else "`" + c.replace("`", "``") + "`" for c in df.columns
+    )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {cols} FROM `{rows}`")
+    return spark.table(name)
 
 
 def publish_table(df: DataFrame, folder: str, name: str) -> str:

@@ -184,3 +184,22 @@ def test_custom_provider_resolves_only_its_own_accounts(spark, small_dir):
     assert len(rows) >= con.execute("SELECT count(*) FROM rapyd_transactions").fetchall()[0][0]
     assert {r.processor_id for r in rows} == {novapay}
     assert {r.merchant_id for r in rows if r.merchant_id} <= own
+
+
+def test_inactive_processor_and_suspended_merchant_rows_are_kept(spark, scratch, registries):
+    processors, merchants = registries
+    # checkout has is_active NULL and checkout_eu is inactive in the made-up registry;
+    # acct_dup includes a suspended account.
+    checkout = parquet(spark, scratch, "checkout_kept", [checkout_row("c1", "acct_other", "Captured")],
+                       schemas.RAW_SCHEMAS["checkout_transactions"])
+    assert stage(checkout, processors, merchants, CHECKOUT).count() == 1
+    stripe = parquet(spark, scratch, "stripe_kept", [stripe_row("t1", "acct_dup")], schemas.RAW_SCHEMAS["stripe_transactions"])
+    ids = {r.merchant_id for r in stage(stripe, processors, merchants, STRIPE).collect()}
+    assert "aaaaaaaa-0000-0000-0000-000000000002" in ids
+
+
+def test_staged_view_draws_new_ids_on_every_read(spark, small_dir):
+    view = jobs.stage_checkout(spark, small_dir)
+    first = {r.id for r in view.select("id").collect()}
+    second = {r.id for r in spark.table("stg_checkout_transactions").select("id").collect()}
+    assert len(first) == view.count() and first.isdisjoint(second)
