@@ -12,7 +12,6 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from conflux import schemas
 from conflux.functions.columns import date_parts
@@ -63,8 +62,3 @@ def processors_dimension(raw: Mapping[str, DataFrame], as_of: dt.datetime | None
 
 def merchants_dimension(raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
     return stage_merchants(raw["merchants"], as_of)
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    """Reselect the fact's columns in contract order (partition columns read back last)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRANSACTIONS.fields])

@@ -19,7 +19,7 @@ from conflux.operators.conform import ID_LATER, ID_RANDOM
 from conflux.plans.parallel import run_all
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
-from conflux.sources.tables import table_path
+from conflux.sources.tables import scan, table_path
 
 MART_NAMES = ("processors", "merchants", "transactions")
 
@@ -63,8 +63,8 @@ def build_transactions_mart(
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {
-        "processors": spark.read.parquet(table_path(folder, "processors")),
-        "merchants": spark.read.parquet(table_path(folder, "merchants")),
+        "processors": scan(spark, folder, "processors"),
+        "merchants": scan(spark, folder, "merchants"),
         "transactions": read_fact(spark, table_path(folder, "transactions")),
     }
 

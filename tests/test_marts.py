@@ -52,7 +52,7 @@ def test_dimension_marts(spark, odd_dir):
     assert len(stamps) == 1 and len(set(stamps[0])) == 1
 
 
-def test_layout_partitions_and_orders(spark, small_dir, scratch):
+def test_layout_partitions_and_orders(spark, small_dir, scratch, capsys):
     raw = read_raw(spark, small_dir)
     fact = marts.transactions_fact(raw)
     path = write_fact(fact, scratch)
@@ -61,8 +61,9 @@ def test_layout_partitions_and_orders(spark, small_dir, scratch):
     stored = read_fact(spark, path)
     total = stored.count()
     june = stored.where(month_filter(dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)))
-    plan = june._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
+    june.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [" in plan and "year" in plan
     assert june.count() == stored.where((F.col("year") == 2024) & (F.col("month") == 6)).count()
     assert june.count() < total
     key = ["processor_id", "merchant_id", "status", "created_at"]
