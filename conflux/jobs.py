@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conflux import providers, schemas
 from conflux.operators import conform, contracts, diagnostics, marts, reports
-from conflux.plans import models
+from conflux.plans import models, reporting
 from conflux.providers import ProviderSpec
 from conflux.session import new_work_folder
 from conflux.sources.sinks import publish_view, read_fact, write_fact
@@ -342,3 +342,10 @@ def jdbc_roundtrip(spark: SparkSession, raw_folder: str, url: str | None = None)
 def duplicate_transaction_ids(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Per processor: repeated transaction ids, exact re-deliveries and status re-exports."""
     return diagnostics.duplicate_transaction_ids(read_raw(spark, raw_folder))
+
+
+def publish_reports(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Build the marts once, then refresh every report table from the stored marts."""
+    root = new_work_folder(spark, "reports")
+    models.run_models(spark, read_raw(spark, raw_folder), f"{root}/marts")
+    return reporting.publish_reports(spark, f"{root}/marts", f"{root}/reports")

@@ -117,3 +117,19 @@ def test_lookups_match_reference(spark, request, folder):
     )
     got = jobs.transactions_for_merchant_month(spark, path).select(*FACT_COLUMNS).collect()
     assert_same_rows(got, con.execute(month).fetchall())
+
+
+def test_reports_from_stored_marts_match_reference(spark, odd_dir, scratch):
+    import os
+
+    from conflux.plans import models, reporting
+    from conflux.sources.tables import read_raw
+
+    marts_dir, reports_dir = os.path.join(scratch, "marts"), os.path.join(scratch, "reports")
+    models.run_models(spark, read_raw(spark, odd_dir), marts_dir)
+    counts = {r.report: r.row_count for r in reporting.publish_reports(spark, marts_dir, reports_dir).collect()}
+    assert set(counts) == set(reporting.REPORTS)
+    con = duck(odd_dir)
+    for name in reporting.REPORTS:
+        stored = spark.read.parquet(os.path.join(reports_dir, f"{name}.parquet")).collect()
+        assert_same_rows(stored, con.execute(reference_sql(name)).fetchall())
