@@ -75,7 +75,7 @@ def is_mapped_status(c: Column | str, status_map: Mapping[str, str]) -> Column:
 
 
 def json_text(c: Column | str, key: str) -> Column:
-    """Text of a top-level key of a JSON object, like PostgreSQL's ``->>``.
+    """Text of a top-level key of a JSON object.
 
     A string comes back without quotes, a number as written, a nested value as compact
     JSON. A missing key, a JSON null, a non-object document or NULL input gives NULL. When

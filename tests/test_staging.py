@@ -1,4 +1,5 @@
-"""Staging rules on small hand-made feeds, and the staged feeds against the reference fact."""
+"""Staging rules on small hand-made feeds, and the staged feeds against the DuckDB
+definition of the fact."""
 
 from __future__ import annotations
 
