@@ -150,7 +150,6 @@ def transactions_by_status_and_week(spark: SparkSession, raw_folder: str) -> Dat
     return conform.assign_ids(found)
 
 
-
 # ---------------------------------------------------------------- staging and marts
 
 

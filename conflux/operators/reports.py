@@ -222,7 +222,11 @@ def month_filter(start: dt.datetime, end: dt.datetime) -> Column:
 
 def find_by_merchant_reference(txns: DataFrame, references: DataFrame, column: str = "reference") -> DataFrame:
     """Fact rows whose merchant_reference_number equals one of ``references`` exactly."""
-    lookup = references.where(F.col(column).isNotNull()).select(F.col(column).alias("merchant_reference_number")).distinct()
+    lookup = (
+        references.where(F.col(column).isNotNull())
+        .select(F.col(column).alias("merchant_reference_number"))
+        .distinct()
+    )
     return txns.join(lookup, "merchant_reference_number", "left_semi").select(
         "merchant_reference_number", "processor_id", "transaction_id", "status", "amount", "created_at"
     )

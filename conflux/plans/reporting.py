@@ -33,8 +33,12 @@ REPORTS: dict[str, Callable[[Marts], DataFrame]] = {
     "merchant_totals": lambda m: reports.merchant_totals(m["transactions"]),
     "top_merchants_by_processor": lambda m: reports.top_merchants_by_processor(m["transactions"]),
     "volume_at_inactive_merchants": lambda m: reports.volume_at_inactive_merchants(m["transactions"], m["merchants"]),
-    "volume_at_inactive_processors": lambda m: reports.volume_at_inactive_processors(m["transactions"], m["processors"]),
-    "business_totals_by_merchant_code": lambda m: reports.business_totals_by_merchant_code(m["transactions"], m["merchants"]),
+    "volume_at_inactive_processors": lambda m: reports.volume_at_inactive_processors(
+        m["transactions"], m["processors"]
+    ),
+    "business_totals_by_merchant_code": lambda m: reports.business_totals_by_merchant_code(
+        m["transactions"], m["merchants"]
+    ),
     "merchant_accounts_by_business": lambda m: reports.merchant_accounts_by_business(m["merchants"], m["processors"]),
 }
 

@@ -29,7 +29,8 @@ def create_layers(spark: SparkSession, raw_folder: str, mart_folder: str) -> dic
     Existing tables are left untouched, so this is safe to run before every load.
     """
     paths = {}
-    for layer, folder, tables in (("raw", raw_folder, schemas.RAW_SCHEMAS), ("marts", mart_folder, schemas.MART_SCHEMAS)):
+    layers = (("raw", raw_folder, schemas.RAW_SCHEMAS), ("marts", mart_folder, schemas.MART_SCHEMAS))
+    for layer, folder, tables in layers:
         for name, schema in tables.items():
             path = table_path(folder, name)
             empty = spark.createDataFrame([], schema)

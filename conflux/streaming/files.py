@@ -18,7 +18,11 @@ from conflux.sources.csv_feeds import CSV_READ_OPTIONS, REJECTS, text_schema, va
 
 
 def read_export_stream(
-    spark: SparkSession, landing_folder: str, table: str, multiline: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    table: str,
+    multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Export files arriving in ``landing_folder`` as a stream of text rows."""
     reader = spark.readStream.options(**CSV_READ_OPTIONS).option("multiLine", "true" if multiline else "false")
