@@ -40,9 +40,19 @@ def fail_on_rejects(validated: DataFrame, table: str) -> Column:
     return F.when(F.size(REJECTS) > 0, F.raise_error(message)).otherwise(F.lit(True))
 
 
-def typed_stream(spark: SparkSession, landing_folder: str, table: str, multiline: bool = True) -> DataFrame:
-    """Validated, typed rows of an export stream; a malformed row fails the micro-batch."""
-    validated = validate(read_export_stream(spark, landing_folder, table, multiline), table)
+def typed_stream(
+    spark: SparkSession,
+    landing_folder: str,
+    table: str,
+    multiline: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Validated, typed rows of an export stream; a malformed row fails the micro-batch.
+
+    ``max_files_per_trigger`` bounds each micro-batch; a backlog is then taken in several
+    batches instead of one.
+    """
+    validated = validate(read_export_stream(spark, landing_folder, table, multiline, max_files_per_trigger), table)
     return validated.where(fail_on_rejects(validated, table)).select(*schemas.RAW_SCHEMAS[table].fieldNames())
 
 
@@ -53,6 +63,7 @@ def sync_feed(
     raw_path: str,
     checkpoint: str,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every new export file of ``landing_folder`` to the raw table at ``raw_path``.
 
@@ -60,7 +71,7 @@ def sync_feed(
     used by this job only: the file sink's commit log decides which files belong to it.
     """
     return (
-        typed_stream(spark, landing_folder, table, multiline)
+        typed_stream(spark, landing_folder, table, multiline, max_files_per_trigger)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

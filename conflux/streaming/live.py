@@ -38,13 +38,19 @@ def conformed_stream(
     merchants: DataFrame,
     providers: Iterable[ProviderSpec] = PROVIDERS,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """All feeds' arriving rows conformed to the fact schema (with date parts and ids).
 
     ``landing`` maps a raw table name to its landing folder.
     """
     staged = [
-        stage(typed_stream(spark, landing[p.source_table], p.source_table, multiline), processors, merchants, p)
+        stage(
+            typed_stream(spark, landing[p.source_table], p.source_table, multiline, max_files_per_trigger),
+            processors,
+            merchants,
+            p,
+        )
         for p in providers
     ]
     return marts.build_transactions(staged)
@@ -58,10 +64,11 @@ def stream_stage_transactions(
     fact_path: str,
     checkpoint: str,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append conformed rows of every new file to the fact at ``fact_path``; stops when done."""
     return (
-        conformed_stream(spark, landing, processors, merchants, multiline=multiline)
+        conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
         .writeStream.format("parquet")
         .partitionBy("year", "month")
         .option("checkpointLocation", checkpoint)
@@ -79,10 +86,11 @@ def stream_processor_summary(
     report_folder: str,
     checkpoint: str,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``processor_summary`` in ``report_folder`` while files arrive."""
     per_account = (
-        conformed_stream(spark, landing, processors, merchants, multiline=multiline)
+        conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
         .groupBy("processor_id", "merchant_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -121,10 +129,11 @@ def stream_daily_volume(
     report_folder: str,
     checkpoint: str,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``daily_processor_volume`` in ``report_folder``; late rows count in their day."""
     daily = (
-        conformed_stream(spark, landing, processors, merchants, multiline=multiline)
+        conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
         .groupBy("processor_id", F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_amount"))
     )

@@ -79,3 +79,14 @@ def test_live_fact_matches_batch_fact(spark, small_dir, scratch):
     cols = [c for c in schemas.TRANSACTIONS.fieldNames() if c != "id"]
     batch = jobs.build_transactions_mart(spark, small_dir).select(*cols)
     assert_same_rows(stored.select(*cols).collect(), [tuple(r) for r in batch.collect()])
+
+
+def test_bounded_batches_still_take_every_file_once(spark, small_dir, scratch):
+    table = "stripe_transactions"
+    feed = raw_table(spark, small_dir, table)
+    landing, raw_path, ckpt = (os.path.join(scratch, x) for x in ("landing", "raw", "ckpt"))
+    export(feed.repartition(4), landing)
+    query = files.sync_feed(spark, table, landing, raw_path, ckpt, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    assert spark.read.parquet(raw_path).count() == feed.count()
