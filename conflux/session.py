@@ -52,12 +52,10 @@ def build_session(
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
+    # An existing session ignores builder settings; apply the runtime SQL ones explicitly.
     for k, v in conf.items():
-        if not k.startswith("spark.ui") and not k.startswith("spark.master"):
-            try:
-                spark.conf.set(k, v)
-            except Exception:
-                pass
+        if k.startswith("spark.sql."):
+            spark.conf.set(k, v)
     return spark
 
 
