@@ -35,16 +35,22 @@ def _fact(spark: SparkSession, raw_folder: str) -> tuple[dict[str, DataFrame], D
     return raw, marts.transactions_fact(raw, id_mode=conform.ID_LATER)
 
 
+def _volumes(spark: SparkSession, raw_folder: str, report: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Raw tables and the fact rolled up for ``report`` (aggregated before the merchant join)."""
+    raw = read_raw(spark, raw_folder)
+    return raw, marts.transactions_volumes(raw, reports.dimensions_of(report))
+
+
 def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Per-processor volume report, busiest first: the headline report."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.processor_summary(fact, raw["processors"])
+    raw, volumes = _volumes(spark, raw_folder, "processor_summary")
+    return reports.processor_summary(volumes, raw["processors"])
 
 
 def processor_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Transactions and summed amount per processor display name, in no particular order."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.processor_totals(fact, raw["processors"])
+    raw, volumes = _volumes(spark, raw_folder, "processor_totals")
+    return reports.processor_totals(volumes, raw["processors"])
 
 
 def preview_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -55,60 +61,60 @@ def preview_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor, payment method and network, spellings as delivered."""
-    return reports.payment_method_mix(_fact(spark, raw_folder)[1])
+    return reports.payment_method_mix(_volumes(spark, raw_folder, "payment_method_mix")[1])
 
 
 def customer_country_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count, amount and number of processors used per customer country."""
-    return reports.customer_country_volume(_fact(spark, raw_folder)[1])
+    return reports.customer_country_volume(_volumes(spark, raw_folder, "customer_country_volume")[1])
 
 
 def status_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and conformed status, unmapped and missing statuses included."""
-    return reports.status_by_processor(_fact(spark, raw_folder)[1])
+    return reports.status_by_processor(_volumes(spark, raw_folder, "status_by_processor")[1])
 
 
 def currency_totals_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and currency code as delivered, never converted."""
-    return reports.currency_totals_by_processor(_fact(spark, raw_folder)[1])
+    return reports.currency_totals_by_processor(_volumes(spark, raw_folder, "currency_totals_by_processor")[1])
 
 
 def monthly_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count, amount and distinct merchant accounts per processor and calendar month."""
-    return reports.monthly_processor_volume(_fact(spark, raw_folder)[1])
+    return reports.monthly_processor_volume(_volumes(spark, raw_folder, "monthly_processor_volume")[1])
 
 
 def daily_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and calendar day of the transaction time."""
-    return reports.daily_processor_volume(_fact(spark, raw_folder)[1])
+    return reports.daily_processor_volume(_volumes(spark, raw_folder, "daily_processor_volume")[1])
 
 
 def merchant_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Per merchant account: count, total and mean amount, first and last transaction time."""
-    return reports.merchant_totals(_fact(spark, raw_folder)[1])
+    return reports.merchant_totals(_volumes(spark, raw_folder, "merchant_totals")[1])
 
 
 def top_merchants_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The ten busiest merchant accounts of each processor, ranked by transaction count."""
-    return reports.top_merchants_by_processor(_fact(spark, raw_folder)[1], 10)
+    return reports.top_merchants_by_processor(_volumes(spark, raw_folder, "top_merchants_by_processor")[1], 10)
 
 
 def volume_at_inactive_merchants(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Volume booked to merchant accounts that are not active; staging keeps them on purpose."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.volume_at_inactive_merchants(fact, marts.merchants_dimension(raw))
+    raw, volumes = _volumes(spark, raw_folder, "volume_at_inactive_merchants")
+    return reports.volume_at_inactive_merchants(volumes, marts.merchants_dimension(raw))
 
 
 def volume_at_inactive_processors(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Volume of processors flagged inactive or with unknown activity."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.volume_at_inactive_processors(fact, raw["processors"])
+    raw, volumes = _volumes(spark, raw_folder, "volume_at_inactive_processors")
+    return reports.volume_at_inactive_processors(volumes, raw["processors"])
 
 
 def business_totals_by_merchant_code(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Each business's transactions across its accounts at every processor, by merchant code."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.business_totals_by_merchant_code(fact, marts.merchants_dimension(raw))
+    raw, volumes = _volumes(spark, raw_folder, "business_totals_by_merchant_code")
+    return reports.business_totals_by_merchant_code(volumes, marts.merchants_dimension(raw))
 
 
 def merchant_accounts_by_business(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -119,8 +125,8 @@ def merchant_accounts_by_business(spark: SparkSession, raw_folder: str) -> DataF
 
 def approx_merchant_count_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Exact transaction counts with a cheap estimate of distinct merchant accounts per processor."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.approx_merchant_count_by_processor(fact, raw["processors"])
+    raw, volumes = _volumes(spark, raw_folder, "approx_merchant_count_by_processor")
+    return reports.approx_merchant_count_by_processor(volumes, raw["processors"])
 
 
 def approx_amount_percentiles_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -131,8 +137,9 @@ def approx_amount_percentiles_by_processor(spark: SparkSession, raw_folder: str)
 
 def transactions_for_merchant_month(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The busiest merchant account's transactions in June 2024."""
-    _, fact = _fact(spark, raw_folder)
-    return conform.assign_ids(reports.transactions_for_merchant_month(fact, *LOOKUP_MONTH))
+    raw, fact = _fact(spark, raw_folder)
+    busiest = reports.busiest_merchant(marts.transactions_volumes(raw))
+    return conform.assign_ids(reports.transactions_for_merchant_month(fact, *LOOKUP_MONTH, busiest))
 
 
 def find_by_merchant_reference(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -145,6 +145,55 @@ def stage(
     return joined.selectExpr(*padded_exprs(present, schemas.STAGED_TRANSACTIONS))
 
 
+# Measures of a volume rollup: fact rows, amount sum and count, first and last time.
+VOLUME_MEASURES = ("rows", "amount_sum", "amount_count", "first_created_at", "last_created_at")
+
+
+def dimension_columns(dims: tuple[str, ...]) -> list[Column]:
+    """Grouping columns of a rollup: conformed columns, or ``year``, ``month`` and ``date``
+    derived from the zone-less ``created_at``."""
+    derived = {
+        "year": F.year("created_at").cast("int"),
+        "month": F.month("created_at").cast("int"),
+        "date": F.to_date("created_at"),
+    }
+    return [derived.get(d, F.col(d)).alias(d) for d in dims]
+
+
+def volume_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("amount_sum"),
+        F.count("amount").alias("amount_count"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+    ]
+
+
+def stage_volumes(
+    raw: DataFrame,
+    processors: DataFrame,
+    merchants: DataFrame,
+    spec: ProviderSpec,
+    dims: tuple[str, ...] = (),
+) -> DataFrame:
+    """The staged feed rolled up to (processor_id, merchant_id, *dims) with volume measures.
+
+    The feed is aggregated per raw merchant key *before* the merchant lookup, so the join
+    sees one row per distinct key and dimension value instead of one per transaction, and a
+    hot merchant account is a single row. The result equals rolling up :func:`stage`: a key
+    matching several accounts repeats its rollup row once per account, as it repeats rows.
+    """
+    processor_id = processor_id_of(processors, spec.processor_name)
+    feed = raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
+        F.col("processor_id").isNotNull()
+    )
+    rolled = feed.groupBy("processor_id", MERCHANT_KEY, *dimension_columns(dims)).agg(*volume_measures())
+    scoped = scope_merchants(merchants, processor_id)
+    joined = left_join_on_key(rolled, scoped, MERCHANT_KEY, "external_merchant_id", spread_by=MERCHANT_KEY)
+    return joined.select("processor_id", "merchant_id", *dims, *VOLUME_MEASURES)
+
+
 def assign_ids(df: DataFrame) -> DataFrame:
     """Give every row a fresh random UUID ``id``, keeping the column order."""
     return df.withColumn("id", random_id())

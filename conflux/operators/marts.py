@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 
 from conflux import schemas
 from conflux.functions.columns import date_parts
-from conflux.operators.conform import ID_RANDOM, stage, stage_merchants, stage_processors
+from conflux.operators.conform import (
+    ID_RANDOM,
+    dimension_columns,
+    stage,
+    stage_merchants,
+    stage_processors,
+    stage_volumes,
+    volume_measures,
+)
 from conflux.providers import PROVIDERS, ProviderSpec
 
 
@@ -62,3 +70,22 @@ def processors_dimension(raw: Mapping[str, DataFrame], as_of: dt.datetime | None
 
 def merchants_dimension(raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
     return stage_merchants(raw["merchants"], as_of)
+
+
+def transactions_volumes(
+    raw: Mapping[str, DataFrame],
+    dims: tuple[str, ...] = (),
+    providers: Iterable[ProviderSpec] = PROVIDERS,
+) -> DataFrame:
+    """The fact rolled up to (processor_id, merchant_id, *dims), computed from the raw tables.
+
+    Each feed is aggregated before its merchant lookup (:func:`conform.stage_volumes`).
+    """
+    return union_feeds(
+        stage_volumes(raw[p.source_table], raw["processors"], raw["merchants"], p, dims) for p in providers
+    )
+
+
+def volumes_of_fact(fact: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
+    """A stored or streamed fact rolled up to (processor_id, merchant_id, *dims)."""
+    return fact.groupBy("processor_id", "merchant_id", *dimension_columns(dims)).agg(*volume_measures())

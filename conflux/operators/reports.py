@@ -1,15 +1,20 @@
 """Reports over the transactions fact.
 
-Every report takes the fact as a DataFrame (the lazy plan from the raw tables, or the stored
-fact read back) plus the dimensions it needs. Totals add amounts across currencies and
-statuses, failed payments included: they measure traffic, not revenue. Repeated rows count
-each time; NULL group values form their own group.
-
-Scale notes: grouping keys with few values (processor, status) are safe because Spark
-aggregates partially before the shuffle, so a hot key ships one row per map task. Joins to
-the merchant dimension run after the fact has been pre-aggregated to one row per merchant
-account, which removes the skew of hot accounts from the join. The processor registry is
-broadcast when Catalyst's size estimate is under the broadcast threshold.
+Most reports take *volumes*: the fact rolled up to (processor_id, merchant_id, dimensions)
+with the measures ``rows``, ``amount_sum``, ``amount_count``, ``first_created_at`` and
+``last_created_at``. Volumes come from the raw tables through
+:func:`conflux.operators.marts.transactions_volumes`, which aggregates each feed before its
+merchant lookup, or from a stored fact through :func:`conflux.operators.marts.volumes_of_fact`.
+Every measure the reports need (counts, sums, means, first and last times, distinct
+merchants and processors) adds up exactly from the rollup.
+
+Totals add amounts across currencies and statuses, failed payments included: they measure
+traffic, not revenue. Repeated rows count each time; NULL group values form their own group.
+
+Scale notes: partial aggregation happens before every shuffle, so a hot key ships one row
+per map task. Joins to the merchant dimension run on one row per merchant account. The
+processor registry is broadcast when Catalyst's size estimate is under the broadcast
+threshold. Lookups and percentiles read row-level fact rows.
 """
 
 from __future__ import annotations
@@ -25,17 +30,31 @@ from conflux.operators.conform import processor_id_of
 # Number of hash buckets per processor used to pre-select top-k candidates.
 TOP_K_BUCKETS = 64
 
+# Rollup dimensions each report groups by (beyond processor and merchant account).
+REPORT_DIMENSIONS: dict[str, tuple[str, ...]] = {
+    "payment_method_mix": ("payment_method_type", "network"),
+    "customer_country_volume": ("customer_country",),
+    "status_by_processor": ("status",),
+    "currency_totals_by_processor": ("currency",),
+    "monthly_processor_volume": ("year", "month"),
+    "daily_processor_volume": ("date",),
+}
+
+
+def dimensions_of(report: str) -> tuple[str, ...]:
+    return REPORT_DIMENSIONS.get(report, ())
+
 
 def transaction_count() -> Column:
-    return F.count(F.lit(1)).alias("transaction_count")
+    return F.sum("rows").cast("bigint").alias("transaction_count")
 
 
 def total_amount(name: str = "total_amount") -> Column:
-    return F.sum("amount").alias(name)
+    return F.sum("amount_sum").cast("bigint").alias(name)
 
 
 def avg_amount() -> Column:
-    return F.try_divide(F.sum("amount"), F.count("amount")).cast("double").alias("avg_amount")
+    return F.try_divide(F.sum("amount_sum"), F.sum("amount_count")).cast("double").alias("avg_amount")
 
 
 def merchant_count() -> Column:
@@ -43,27 +62,26 @@ def merchant_count() -> Column:
 
 
 def _processor_lookup(processors: DataFrame) -> DataFrame:
-    lookup = processors.select(
+    return processors.select(
         uuid_key("id").alias("__processor_key"),
         F.col("name").alias("__processor_name"),
         F.col("display_name").alias("__display_name"),
         F.col("is_active").alias("__is_active"),
     )
-    return lookup
 
 
-def with_processor(txns: DataFrame, processors: DataFrame) -> DataFrame:
-    """Inner join of fact rows to the processor whose id equals ``processor_id`` ignoring case.
+def with_processor(df: DataFrame, processors: DataFrame) -> DataFrame:
+    """Inner join to the processor whose id equals ``processor_id`` ignoring case.
 
     Adds ``__processor_name``, ``__display_name`` and ``__is_active``.
     """
     lookup = _processor_lookup(processors)
-    return txns.join(lookup, txns["processor_id"] == lookup["__processor_key"], "inner").drop("__processor_key")
+    return df.join(lookup, df["processor_id"] == lookup["__processor_key"], "inner").drop("__processor_key")
 
 
-def processor_summary(txns: DataFrame, processors: DataFrame) -> DataFrame:
+def processor_summary(volumes: DataFrame, processors: DataFrame) -> DataFrame:
     """Per processor display name: count, total and mean amount, distinct merchants; busiest first."""
-    joined = with_processor(txns.select("processor_id", "merchant_id", "amount"), processors)
+    joined = with_processor(volumes.select("processor_id", "merchant_id", "rows", "amount_sum", "amount_count"), processors)
     return (
         joined.groupBy(F.col("__display_name").alias("processor"))
         .agg(transaction_count(), total_amount(), avg_amount(), merchant_count())
@@ -71,11 +89,11 @@ def processor_summary(txns: DataFrame, processors: DataFrame) -> DataFrame:
     )
 
 
-def processor_totals(txns: DataFrame, processors: DataFrame) -> DataFrame:
+def processor_totals(volumes: DataFrame, processors: DataFrame) -> DataFrame:
     """Per processor display name: number of transactions and summed amount (unordered)."""
-    joined = with_processor(txns.select("processor_id", "amount"), processors)
+    joined = with_processor(volumes.select("processor_id", "rows", "amount_sum"), processors)
     return joined.groupBy(F.col("__display_name").alias("display_name")).agg(
-        F.count(F.lit(1)).alias("count"), total_amount("total")
+        F.sum("rows").cast("bigint").alias("count"), total_amount("total")
     )
 
 
@@ -84,62 +102,62 @@ def preview(txns: DataFrame, n: int = 10) -> DataFrame:
     return txns.limit(n)
 
 
-def payment_method_mix(txns: DataFrame) -> DataFrame:
+def payment_method_mix(volumes: DataFrame) -> DataFrame:
     """Count and amount per processor, payment method and network, spellings as delivered."""
-    return txns.groupBy("processor_id", "payment_method_type", "network").agg(transaction_count(), total_amount())
+    return volumes.groupBy("processor_id", "payment_method_type", "network").agg(transaction_count(), total_amount())
 
 
-def customer_country_volume(txns: DataFrame) -> DataFrame:
+def customer_country_volume(volumes: DataFrame) -> DataFrame:
     """Count, amount and number of processors used per customer country (case kept)."""
-    return txns.groupBy("customer_country").agg(
+    return volumes.groupBy("customer_country").agg(
         transaction_count(), total_amount(), F.count_distinct("processor_id").alias("processor_count")
     )
 
 
-def status_by_processor(txns: DataFrame) -> DataFrame:
+def status_by_processor(volumes: DataFrame) -> DataFrame:
     """Count and amount per processor and conformed status, unmapped and NULL included."""
-    return txns.groupBy("processor_id", "status").agg(transaction_count(), total_amount())
+    return volumes.groupBy("processor_id", "status").agg(transaction_count(), total_amount())
 
 
-def currency_totals_by_processor(txns: DataFrame) -> DataFrame:
+def currency_totals_by_processor(volumes: DataFrame) -> DataFrame:
     """Count and amount per processor and currency code as delivered, never converted."""
-    return txns.groupBy("processor_id", "currency").agg(transaction_count(), total_amount())
+    return volumes.groupBy("processor_id", "currency").agg(transaction_count(), total_amount())
 
 
-def monthly_processor_volume(txns: DataFrame) -> DataFrame:
+def monthly_processor_volume(volumes: DataFrame) -> DataFrame:
     """Count, amount and distinct merchants per processor and calendar month."""
-    return txns.groupBy("processor_id", "year", "month").agg(transaction_count(), total_amount(), merchant_count())
+    return volumes.groupBy("processor_id", "year", "month").agg(transaction_count(), total_amount(), merchant_count())
 
 
-def daily_processor_volume(txns: DataFrame) -> DataFrame:
+def daily_processor_volume(volumes: DataFrame) -> DataFrame:
     """Count and amount per processor and calendar day of the zone-less ``created_at``."""
-    return txns.groupBy("processor_id", F.to_date("created_at").alias("day")).agg(transaction_count(), total_amount())
+    return volumes.groupBy("processor_id", F.col("date").alias("day")).agg(transaction_count(), total_amount())
 
 
-def merchant_totals(txns: DataFrame) -> DataFrame:
+def merchant_totals(volumes: DataFrame) -> DataFrame:
     """Per merchant account: count, total and mean amount, first and last transaction time."""
-    return txns.groupBy("processor_id", "merchant_id").agg(
+    return volumes.groupBy("processor_id", "merchant_id").agg(
         transaction_count(),
         total_amount(),
         avg_amount(),
-        F.min("created_at").alias("first_created_at"),
-        F.max("created_at").alias("last_created_at"),
+        F.min("first_created_at").alias("first_created_at"),
+        F.max("last_created_at").alias("last_created_at"),
     )
 
 
-def _per_merchant(txns: DataFrame) -> DataFrame:
-    """Fact pre-aggregated to one row per (processor_id, non-NULL merchant_id)."""
+def _per_merchant(volumes: DataFrame) -> DataFrame:
+    """Volumes reduced to one row per (processor_id, non-NULL merchant_id)."""
     return (
-        txns.where(F.col("merchant_id").isNotNull())
+        volumes.where(F.col("merchant_id").isNotNull())
         .groupBy("processor_id", "merchant_id")
         .agg(
-            F.count(F.lit(1)).alias("__rows"),
-            F.sum("amount").alias("__amount"),
+            F.sum("rows").cast("bigint").alias("__rows"),
+            F.sum("amount_sum").cast("bigint").alias("__amount"),
         )
     )
 
 
-def top_merchants_by_processor(txns: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
+def top_merchants_by_processor(volumes: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The ``k`` busiest merchant accounts of each processor (ties: smaller merchant_id first).
 
     Ranking all merchants of a processor in one window would put a whole processor in one
@@ -147,7 +165,7 @@ def top_merchants_by_processor(txns: DataFrame, k: int = 10, buckets: int = TOP_
     global top ``k`` of a processor is always among those candidates, so the final window
     ranks at most ``k * buckets`` rows per processor and the result is exact.
     """
-    per_merchant = _per_merchant(txns)
+    per_merchant = _per_merchant(volumes)
     order = [F.desc("__rows"), F.asc("merchant_id")]
     bucket = F.pmod(F.xxhash64("merchant_id"), F.lit(buckets))
     local = Window.partitionBy("processor_id", "__bucket").orderBy(*order)
@@ -170,12 +188,12 @@ def top_merchants_by_processor(txns: DataFrame, k: int = 10, buckets: int = TOP_
     )
 
 
-def busiest_merchant(txns: DataFrame) -> Column:
+def busiest_merchant(volumes: DataFrame) -> Column:
     """Scalar: the merchant_id with the most fact rows (ties: smallest merchant_id)."""
     ranked = (
-        txns.where(F.col("merchant_id").isNotNull())
+        volumes.where(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("__rows"))
+        .agg(F.sum("rows").alias("__rows"))
         .orderBy(F.desc("__rows"), F.asc("merchant_id"))
         .limit(1)
         .select("merchant_id")
@@ -187,16 +205,14 @@ def transactions_for_merchant_month(
     txns: DataFrame,
     start: dt.datetime,
     end: dt.datetime,
-    merchant_id: str | Column | None = None,
+    merchant_id: str | Column,
 ) -> DataFrame:
     """One merchant account's fact rows with ``start <= created_at < end``.
 
-    Without ``merchant_id`` the busiest account is used. The time predicate reaches the
-    scans, and on the stored fact also the (year, month) partition filter.
+    The time predicate reaches the scans, and on the stored fact also the (year, month)
+    partition filter. Pass :func:`busiest_merchant` to look up the busiest account.
     """
-    merchant = busiest_merchant(txns) if merchant_id is None else (
-        merchant_id if isinstance(merchant_id, Column) else F.lit(merchant_id)
-    )
+    merchant = merchant_id if isinstance(merchant_id, Column) else F.lit(merchant_id)
     return txns.where(month_filter(start, end) & time_range(start, end) & (F.col("merchant_id") == merchant))
 
 
@@ -250,9 +266,9 @@ def transactions_by_status_and_week(
     )
 
 
-def volume_at_inactive_merchants(txns: DataFrame, merchants: DataFrame) -> DataFrame:
+def volume_at_inactive_merchants(volumes: DataFrame, merchants: DataFrame) -> DataFrame:
     """Volume booked to merchant accounts whose status is not exactly ``active``."""
-    per_merchant = _per_merchant(txns)
+    per_merchant = _per_merchant(volumes)
     accounts = merchants.select(F.col("id").alias("merchant_id"), F.col("status").alias("merchant_status"))
     joined = per_merchant.join(accounts, "merchant_id", "inner").where(
         F.col("merchant_status").isNull() | (F.col("merchant_status") != F.lit("active"))
@@ -264,10 +280,10 @@ def volume_at_inactive_merchants(txns: DataFrame, merchants: DataFrame) -> DataF
     )
 
 
-def volume_at_inactive_processors(txns: DataFrame, processors: DataFrame) -> DataFrame:
+def volume_at_inactive_processors(volumes: DataFrame, processors: DataFrame) -> DataFrame:
     """Volume of processors flagged inactive or with unknown activity, per processor name."""
-    per_processor = txns.groupBy("processor_id").agg(
-        F.count(F.lit(1)).alias("__rows"), F.sum("amount").alias("__amount")
+    per_processor = volumes.groupBy("processor_id").agg(
+        F.sum("rows").alias("__rows"), F.sum("amount_sum").alias("__amount")
     )
     joined = with_processor(per_processor, processors).where(
         F.col("__is_active").isNull() | ~F.col("__is_active")
@@ -277,9 +293,9 @@ def volume_at_inactive_processors(txns: DataFrame, processors: DataFrame) -> Dat
     )
 
 
-def business_totals_by_merchant_code(txns: DataFrame, merchants: DataFrame) -> DataFrame:
+def business_totals_by_merchant_code(volumes: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each business's transactions across its accounts at every processor, by merchant code."""
-    per_merchant = _per_merchant(txns)
+    per_merchant = _per_merchant(volumes)
     accounts = merchants.where(F.col("merchant_code").isNotNull()).select(
         F.col("id").alias("merchant_id"), "merchant_code"
     )
@@ -307,9 +323,9 @@ def merchant_accounts_by_business(merchants: DataFrame, processors: DataFrame) -
     )
 
 
-def approx_merchant_count_by_processor(txns: DataFrame, processors: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_merchant_count_by_processor(volumes: DataFrame, processors: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact transaction count and a HyperLogLog estimate of distinct merchants per processor."""
-    joined = with_processor(txns.select("processor_id", "merchant_id"), processors)
+    joined = with_processor(volumes.select("processor_id", "merchant_id", "rows"), processors)
     return joined.groupBy(F.col("__display_name").alias("processor")).agg(
         transaction_count(),
         F.approx_count_distinct("merchant_id", rsd).cast("bigint").alias("merchant_count_approx"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from conflux import schemas
 from conflux.operators import contracts, reports
+from conflux.operators.marts import volumes_of_fact
 from conflux.plans import models
 from conflux.sources.csv_feeds import load_exports
 from conflux.sources.sinks import publish_table
@@ -57,7 +58,7 @@ def run_pipeline(
     models.run_models(spark, raw, layers["marts"], as_of=as_of)
     stored = models.read_marts(spark, layers["marts"])
     publish_table(contracts.audit(stored), layers["reports"], "audit")
-    summary = reports.processor_summary(stored["transactions"], stored["processors"])
+    summary = reports.processor_summary(volumes_of_fact(stored["transactions"]), stored["processors"])
     publish_table(summary, layers["reports"], "processor_summary")
     return spark.read.parquet(table_path(layers["reports"], "processor_summary")).orderBy(
         F.desc("transaction_count"), F.asc("processor")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import reports
+from conflux.operators.marts import volumes_of_fact
 from conflux.plans.models import read_marts
 from conflux.plans.parallel import run_all
 from conflux.sources.sinks import publish_table
@@ -21,23 +22,31 @@ from conflux.sources.tables import scan
 
 Marts = Mapping[str, DataFrame]
 
+def _volumes(m: Marts, report: str) -> DataFrame:
+    return volumes_of_fact(m["transactions"], reports.dimensions_of(report))
+
+
 REPORTS: dict[str, Callable[[Marts], DataFrame]] = {
-    "processor_summary": lambda m: reports.processor_summary(m["transactions"], m["processors"]),
-    "processor_totals": lambda m: reports.processor_totals(m["transactions"], m["processors"]),
-    "payment_method_mix": lambda m: reports.payment_method_mix(m["transactions"]),
-    "customer_country_volume": lambda m: reports.customer_country_volume(m["transactions"]),
-    "status_by_processor": lambda m: reports.status_by_processor(m["transactions"]),
-    "currency_totals_by_processor": lambda m: reports.currency_totals_by_processor(m["transactions"]),
-    "monthly_processor_volume": lambda m: reports.monthly_processor_volume(m["transactions"]),
-    "daily_processor_volume": lambda m: reports.daily_processor_volume(m["transactions"]),
-    "merchant_totals": lambda m: reports.merchant_totals(m["transactions"]),
-    "top_merchants_by_processor": lambda m: reports.top_merchants_by_processor(m["transactions"]),
-    "volume_at_inactive_merchants": lambda m: reports.volume_at_inactive_merchants(m["transactions"], m["merchants"]),
+    "processor_summary": lambda m: reports.processor_summary(_volumes(m, "processor_summary"), m["processors"]),
+    "processor_totals": lambda m: reports.processor_totals(_volumes(m, "processor_totals"), m["processors"]),
+    "payment_method_mix": lambda m: reports.payment_method_mix(_volumes(m, "payment_method_mix")),
+    "customer_country_volume": lambda m: reports.customer_country_volume(_volumes(m, "customer_country_volume")),
+    "status_by_processor": lambda m: reports.status_by_processor(_volumes(m, "status_by_processor")),
+    "currency_totals_by_processor": lambda m: reports.currency_totals_by_processor(
+        _volumes(m, "currency_totals_by_processor")
+    ),
+    "monthly_processor_volume": lambda m: reports.monthly_processor_volume(_volumes(m, "monthly_processor_volume")),
+    "daily_processor_volume": lambda m: reports.daily_processor_volume(_volumes(m, "daily_processor_volume")),
+    "merchant_totals": lambda m: reports.merchant_totals(_volumes(m, "merchant_totals")),
+    "top_merchants_by_processor": lambda m: reports.top_merchants_by_processor(_volumes(m, "top_merchants_by_processor")),
+    "volume_at_inactive_merchants": lambda m: reports.volume_at_inactive_merchants(
+        _volumes(m, "volume_at_inactive_merchants"), m["merchants"]
+    ),
     "volume_at_inactive_processors": lambda m: reports.volume_at_inactive_processors(
-        m["transactions"], m["processors"]
+        _volumes(m, "volume_at_inactive_processors"), m["processors"]
     ),
     "business_totals_by_merchant_code": lambda m: reports.business_totals_by_merchant_code(
-        m["transactions"], m["merchants"]
+        _volumes(m, "business_totals_by_merchant_code"), m["merchants"]
     ),
     "merchant_accounts_by_business": lambda m: reports.merchant_accounts_by_business(m["merchants"], m["processors"]),
 }

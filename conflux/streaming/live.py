@@ -7,8 +7,8 @@ as batch staging does (the registries are read as static tables). Three jobs bui
   sink's commit log makes each micro-batch land exactly once, and ids are assigned when a
   batch is written, never changed afterwards;
 * keeping the per-processor summary current: a streaming aggregation per (processor,
-  merchant account) holds the running state, and after each micro-batch the summary is
-  recomputed from that state and the published table replaced;
+  merchant account) holds the running volumes, and after each micro-batch the summary is
+  recomputed from that state by the batch report and the published table replaced;
 * keeping daily volume per processor current, with no watermark: a row that arrives weeks
   late still counts in its own day. The state holds one row per processor and calendar day.
 
@@ -21,11 +21,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from conflux.operators import marts, reports
-from conflux.operators.conform import stage
+from conflux.operators.conform import dimension_columns, stage, volume_measures
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table
 from conflux.streaming.files import typed_stream
@@ -92,25 +91,11 @@ def stream_processor_summary(
     per_account = (
         conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
         .groupBy("processor_id", "merchant_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("amount").alias("amount_sum"),
-            F.count("amount").alias("amount_count"),
-        )
+        .agg(*volume_measures()[:3])
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        joined = reports.with_processor(state, processors)
-        summary = (
-            joined.groupBy(F.col("__display_name").alias("processor"))
-            .agg(
-                F.sum("rows").cast("bigint").alias("transaction_count"),
-                F.sum("amount_sum").cast("bigint").alias("total_amount"),
-                F.try_divide(F.sum("amount_sum"), F.sum("amount_count")).cast("double").alias("avg_amount"),
-                F.count_distinct("merchant_id").cast("bigint").alias("merchant_count"),
-            )
-        )
-        publish_table(summary, report_folder, "processor_summary")
+        publish_table(reports.processor_summary(state, processors), report_folder, "processor_summary")
 
     return (
         per_account.writeStream.outputMode("complete")
@@ -134,12 +119,12 @@ def stream_daily_volume(
     """Maintain ``daily_processor_volume`` in ``report_folder``; late rows count in their day."""
     daily = (
         conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
-        .groupBy("processor_id", F.to_date("created_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_amount"))
+        .groupBy("processor_id", *dimension_columns(("date",)))
+        .agg(*volume_measures()[:2])
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        publish_table(state, report_folder, "daily_processor_volume")
+        publish_table(reports.daily_processor_volume(state), report_folder, "daily_processor_volume")
 
     return (
         daily.writeStream.outputMode("complete")

@@ -102,3 +102,12 @@ def test_lookup_on_stored_fact_prunes_partitions(spark, small_dir, scratch, caps
     partition_filters = re.findall(r"PartitionFilters: \[([^\n]*)\]", text)
     assert any("year" in p and "month" in p for p in partition_filters)
     assert found.count() == jobs.transactions_by_status_and_week(spark, small_dir).count()
+
+
+def test_reports_aggregate_feeds_before_the_merchant_join(spark, small_dir, capsys):
+    text = plan_text(jobs.processor_summary(spark, small_dir), capsys)
+    tree = text.split("\n\n")[0].splitlines()
+    joins = [i for i, line in enumerate(tree) if "LeftOuter" in line]
+    assert len(joins) == 4
+    for i in joins:
+        assert "HashAggregate" in tree[i + 1], tree[i + 1]

@@ -57,7 +57,13 @@ def test_staging_preserves_rows_and_amounts(spark, scratch, feed_rows, partition
     assert sum(r.amount for r in got if r.amount is not None) == want_sum
     assert sum(1 for r in got if r.merchant_id is None) == sum(1 for k, _, _ in feed_rows if k not in KEYS[:3])
     fact = marts.build_transactions([staged])
-    summary = reports.processor_totals(fact, processors).collect()
+    summary = reports.processor_totals(marts.volumes_of_fact(fact), processors).collect()
+    rolled = reports.processor_totals(
+        marts.transactions_volumes({"adyen_transactions": feed, "processors": processors, "merchants": merchants},
+                                   providers=[ADYEN]),
+        processors,
+    ).collect()
+    assert [tuple(r) for r in rolled] == [tuple(r) for r in summary]
     if feed_rows:
         assert summary[0]["count"] == len(feed_rows)
         assert summary[0]["total"] == (want_sum if any(a is not None for _, a, _ in feed_rows) else None)

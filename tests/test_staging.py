@@ -151,10 +151,10 @@ def test_year_end_date_parts_ignore_session_zone(spark, scratch, registries):
 def test_shared_display_name_merges_in_reports(spark, scratch, registries):
     processors, merchants = registries
     fact = spark.createDataFrame(
-        [(P_CHECKOUT, None, 5), ("b869b18c-535c-42b6-8a3b-ffff00000005", None, 7)],
-        "processor_id string, merchant_id string, amount bigint",
+        [(P_CHECKOUT, None, 5, TS), ("b869b18c-535c-42b6-8a3b-ffff00000005", None, 7, TS)],
+        "processor_id string, merchant_id string, amount bigint, created_at timestamp_ntz",
     )
-    rows = reports.processor_totals(fact, processors).collect()
+    rows = reports.processor_totals(marts.volumes_of_fact(fact), processors).collect()
     assert [(r.display_name, r["count"], r.total) for r in rows] == [("Checkout.com", 2, 12)]
 
 
