@@ -90,3 +90,22 @@ def test_bounded_batches_still_take_every_file_once(spark, small_dir, scratch):
     query.awaitTermination()
     assert len(query.recentProgress) >= 4
     assert spark.read.parquet(raw_path).count() == feed.count()
+
+
+def test_malformed_file_fails_its_batch_and_commits_nothing(spark, small_dir, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    table = "stripe_transactions"
+    feed = raw_table(spark, small_dir, table)
+    landing, raw_path, ckpt = (os.path.join(scratch, x) for x in ("landing", "raw", "ckpt"))
+    export(feed, landing)
+    files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
+    before = spark.read.parquet(raw_path).count()
+    # A deliberately malformed export line, made up for the test.
+    with open(os.path.join(landing, "part-late-broken.csv"), "w") as f:
+        f.write(",".join(schemas.RAW_SCHEMAS[table].fieldNames()) + "\n")
+        f.write("ch_bad,not-a-number,usd,succeeded,card,visa,0001,a@example.com,US,acct,2024-01-01 00:00:00,{}\n")
+    with pytest.raises(StreamingQueryException):
+        files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
+    assert spark.read.parquet(raw_path).count() == before
