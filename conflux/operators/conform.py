@@ -132,8 +132,8 @@ def stage(
         F.col("processor_id").isNotNull()
     )
     scoped = scope_merchants(merchants, processor_id)
-    # NULL merchant keys are spread over the join shuffle by amount: well spread, and already
-    # read by almost every report, so the spreading costs no extra column.
+    # NULL merchant keys are spread over the join shuffle by amount: many distinct values, a
+    # deterministic expression (filters above still push down) and a column the fact reads.
     joined = left_join_on_key(feed, scoped, MERCHANT_KEY, "external_merchant_id", spread_by="amount")
     present = set(feed.columns) | {"merchant_id"}
     if id_mode == ID_RANDOM:
@@ -190,6 +190,7 @@ def stage_volumes(
     )
     rolled = feed.groupBy("processor_id", MERCHANT_KEY, *dimension_columns(dims)).agg(*volume_measures())
     scoped = scope_merchants(merchants, processor_id)
+    # After the rollup a NULL key is one row per dimension value, so it needs no spreading.
     joined = left_join_on_key(rolled, scoped, MERCHANT_KEY, "external_merchant_id", spread_by=MERCHANT_KEY)
     return joined.select("processor_id", "merchant_id", *dims, *VOLUME_MEASURES)
 
