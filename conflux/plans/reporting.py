@@ -1,8 +1,10 @@
 """Refreshing every report table from one build of the marts.
 
-Reports read the stored fact (partitioned by month and sorted for lookups) and the stored
-dimensions instead of re-running staging for each report, and independent report tables are
-written side by side.
+The stored fact is read once and rolled up into a volumes table at the finest grain any
+report needs: (processor, merchant account, day, month, year, status, currency, payment
+method, network, customer country) with row counts, amount sums and counts, and first and
+last times. Every report adds up from that table exactly, so the reports read a table that
+is far smaller than the fact. Independent report tables are written side by side.
 """
 
 from __future__ import annotations
@@ -22,7 +24,21 @@ from conflux.sources.tables import scan
 
 Marts = Mapping[str, DataFrame]
 
+# The grain of the volumes table: every dimension some report groups by.
+VOLUME_GRAIN = (
+    "date", "year", "month", "status", "currency", "payment_method_type", "network", "customer_country",
+)
+
+
+def build_volumes(fact: DataFrame, folder: str) -> str:
+    """Store the fact rolled up to :data:`VOLUME_GRAIN` as ``transaction_volumes``."""
+    return publish_table(volumes_of_fact(fact, VOLUME_GRAIN), folder, "transaction_volumes")
+
+
 def _volumes(m: Marts, report: str) -> DataFrame:
+    """The stored volumes, or (without them) the fact rolled up for ``report``."""
+    if "volumes" in m:
+        return m["volumes"]
     return volumes_of_fact(m["transactions"], reports.dimensions_of(report))
 
 
@@ -58,8 +74,13 @@ def publish_reports(
     reports_folder: str,
     names: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Write each report over the stored marts to ``reports_folder``; returns row counts."""
+    """Write each report over the stored marts to ``reports_folder``; returns row counts.
+
+    The volumes table is rebuilt first (in ``reports_folder``) and every report reads it.
+    """
     stored = read_marts(spark, marts_folder)
+    build_volumes(stored["transactions"], reports_folder)
+    stored["volumes"] = scan(spark, reports_folder, "transaction_volumes")
     chosen = names or tuple(REPORTS)
     run_all({name: (lambda n=name: publish_table(REPORTS[n](stored), reports_folder, n)) for name in chosen})
     counts = [
