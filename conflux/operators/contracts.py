@@ -12,21 +12,17 @@ child to its distinct values before the anti-join with the parent ids.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conflux import schemas
 from conflux.functions.columns import uuid_key
+from conflux.functions.frames import union_all
 
 Marts = Mapping[str, DataFrame]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Column:
     """An array of (name, value) structs, exploded later into one row per pair."""
     return F.explode(
@@ -50,7 +46,7 @@ def check_not_null(marts: Marts, required: Mapping[str, tuple[str, ...]] = schem
                 F.col("s.violations").cast("bigint").alias("violations"),
             )
         )
-    return _union(frames).where(F.col("violations") > 0)
+    return union_all(frames).where(F.col("violations") > 0)
 
 
 def check_primary_key(marts: Marts, tables: tuple[str, ...] = ("processors", "merchants", "transactions")) -> DataFrame:
@@ -63,7 +59,7 @@ def check_primary_key(marts: Marts, tables: tuple[str, ...] = ("processors", "me
                 F.lit(table).alias("table_name"), "id", "row_count", F.lit("primary_key").alias("rule")
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def check_unique(marts: Marts, unique: Mapping[str, tuple[str, ...]] = schemas.UNIQUE_COLUMNS) -> DataFrame:
@@ -87,7 +83,7 @@ def check_unique(marts: Marts, unique: Mapping[str, tuple[str, ...]] = schemas.U
                     F.lit("unique").alias("rule"),
                 )
             )
-    return _union(frames)
+    return union_all(frames)
 
 
 def check_natural_key(marts: Marts, keys: Mapping[str, tuple[str, str]] = schemas.NATURAL_KEYS) -> DataFrame:
@@ -110,7 +106,7 @@ def check_natural_key(marts: Marts, keys: Mapping[str, tuple[str, str]] = schema
                 F.lit("natural_key").alias("rule"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def check_foreign_key(
@@ -133,7 +129,7 @@ def check_foreign_key(
             .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
-        parents = _union(
+        parents = union_all(
             [
                 marts[parent].select(F.lit(column).alias("column_name"), uuid_key("id").alias("value"))
                 for column, parent in refs
@@ -149,7 +145,7 @@ def check_foreign_key(
                 F.lit("foreign_key").alias("rule"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def audit(marts: Marts) -> DataFrame:
@@ -162,7 +158,7 @@ def audit(marts: Marts) -> DataFrame:
         check_foreign_key(marts),
     ]
     counted = [df.groupBy("rule", "table_name").agg(F.count(F.lit(1)).alias("violations")) for df in others]
-    return _union([not_null, *counted]).select(
+    return union_all([not_null, *counted]).select(
         "rule", "table_name", F.col("violations").cast("bigint").alias("violations")
     )
 
@@ -212,7 +208,7 @@ def check_length(
                 F.col("s.rejected").cast("bigint").alias("rejected"),
             )
         )
-    return _union(frames).where((F.col("trimmed") + F.col("rejected")) > 0)
+    return union_all(frames).where((F.col("trimmed") + F.col("rejected")) > 0)
 
 
 def fit_to_length(c: Column | str, limit: int) -> Column:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from conflux import schemas
 from conflux.functions.columns import date_parts
+from conflux.functions.frames import union_all
 from conflux.operators.conform import (
     ID_RANDOM,
     dimension_columns,
@@ -29,7 +29,7 @@ from conflux.providers import PROVIDERS, ProviderSpec
 
 def union_feeds(frames: Iterable[DataFrame]) -> DataFrame:
     """``UNION ALL`` of staged feeds; duplicates are kept."""
-    return reduce(DataFrame.unionByName, frames)
+    return union_all(frames)
 
 
 def with_date_parts(df: DataFrame, column: str = "created_at") -> DataFrame:

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from conflux.functions.frames import row_counts
 from conflux.operators import marts
 from conflux.operators.conform import ID_LATER, ID_RANDOM
 from conflux.plans.parallel import run_all
@@ -72,13 +71,7 @@ def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(table_name, row_count)`` of the stored marts."""
     stored = read_marts(spark, folder)
-    counts = [
-        stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count")
-        )
-        for name in MART_NAMES
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts({name: stored[name] for name in MART_NAMES})
 
 
 def run_models(

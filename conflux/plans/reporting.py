@@ -10,11 +10,10 @@ is far smaller than the fact. Independent report tables are written side by side
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from conflux.functions.frames import row_counts
 from conflux.operators import reports
 from conflux.operators.marts import volumes_of_fact
 from conflux.plans.models import read_marts
@@ -83,10 +82,4 @@ def publish_reports(
     stored["volumes"] = scan(spark, reports_folder, "transaction_volumes")
     chosen = names or tuple(REPORTS)
     run_all({name: (lambda n=name: publish_table(REPORTS[n](stored), reports_folder, n)) for name in chosen})
-    counts = [
-        scan(spark, reports_folder, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report"), F.col("row_count").cast("bigint").alias("row_count")
-        )
-        for name in chosen
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts({name: scan(spark, reports_folder, name) for name in chosen}, label="report")

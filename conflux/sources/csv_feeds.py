@@ -20,7 +20,6 @@ rebuild, written over) the raw tables, so a bad file writes nothing to the raw l
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from conflux.functions.columns import (
     canonical_uuid,
     parse_boolean,
 )
+from conflux.functions.frames import row_counts, union_all
 from conflux.operators.contracts import fit_to_length
 from conflux.plans.parallel import run_all
 from conflux.sources.tables import table_path
@@ -152,7 +152,7 @@ def reject_counts(validated: Mapping[str, DataFrame], rules: tuple[str, ...] | N
                 F.col("r.rule").alias("rule"),
             ).agg(F.count(F.lit(1)).alias("rejected"))
         )
-    out = reduce(DataFrame.unionByName, frames)
+    out = union_all(frames)
     return out.where(F.col("rule").isin(*rules)) if rules else out
 
 
@@ -199,13 +199,7 @@ def load_exports(
             for table, df in staged.items()
         }
     )
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count")
-        )
-        for table, df in staged.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts(staged)
 
 
 def read_loaded(spark: SparkSession, raw_folder: str, table: str) -> DataFrame:
