@@ -27,6 +27,7 @@ def parquet(spark, folder, name, rows, schema):
     return spark.read.parquet(path)
 
 
+# Feed rows and registries below are made up for the tests.
 def stripe_row(tid, key, status="succeeded", amount=100, metadata='{"order_id": "o1"}', created=TS, currency="usd"):
     return (tid, amount, currency, status, "card", "visa", "4242", "a@example.com", "US", key, created, metadata)
 
