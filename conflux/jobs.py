@@ -94,6 +94,11 @@ def merchant_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
     return reports.merchant_totals(_volumes(spark, raw_folder, "merchant_totals")[1])
 
 
+def merchant_currency_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Count and amount per merchant account, month and currency, the input of statements."""
+    return reports.merchant_currency_volume(_volumes(spark, raw_folder, "merchant_currency_volume")[1])
+
+
 def top_merchants_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The ten busiest merchant accounts of each processor, ranked by transaction count."""
     return reports.top_merchants_by_processor(_volumes(spark, raw_folder, "top_merchants_by_processor")[1], 10)

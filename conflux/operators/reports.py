@@ -38,6 +38,7 @@ REPORT_DIMENSIONS: dict[str, tuple[str, ...]] = {
     "currency_totals_by_processor": ("currency",),
     "monthly_processor_volume": ("year", "month"),
     "daily_processor_volume": ("date",),
+    "merchant_currency_volume": ("year", "month", "currency"),
 }
 
 
@@ -145,6 +146,17 @@ def merchant_totals(volumes: DataFrame) -> DataFrame:
     )
 
 
+def merchant_currency_volume(volumes: DataFrame) -> DataFrame:
+    """Per merchant account, calendar month and currency code as delivered: count and amount.
+
+    The figures a settlement or fee statement starts from; amounts are never converted, and
+    rows without a merchant account form one group per processor.
+    """
+    return volumes.groupBy("processor_id", "merchant_id", "year", "month", "currency").agg(
+        transaction_count(), total_amount()
+    )
+
+
 def _per_merchant(volumes: DataFrame) -> DataFrame:
     """Volumes reduced to one row per (processor_id, non-NULL merchant_id)."""
     return (

@@ -8,6 +8,7 @@ UNION ALL SELECT 'currency_totals_by_processor', count(*) FROM ({{currency_total
 UNION ALL SELECT 'monthly_processor_volume', count(*) FROM ({{monthly_processor_volume}})
 UNION ALL SELECT 'daily_processor_volume', count(*) FROM ({{daily_processor_volume}})
 UNION ALL SELECT 'merchant_totals', count(*) FROM ({{merchant_totals}})
+UNION ALL SELECT 'merchant_currency_volume', count(*) FROM ({{merchant_currency_volume}})
 UNION ALL SELECT 'top_merchants_by_processor', count(*) FROM ({{top_merchants_by_processor}})
 UNION ALL SELECT 'volume_at_inactive_merchants', count(*) FROM ({{volume_at_inactive_merchants}})
 UNION ALL SELECT 'volume_at_inactive_processors', count(*) FROM ({{volume_at_inactive_processors}})

@@ -53,6 +53,7 @@ REPORTS: dict[str, Callable[[Marts], DataFrame]] = {
     "monthly_processor_volume": lambda m: reports.monthly_processor_volume(_volumes(m, "monthly_processor_volume")),
     "daily_processor_volume": lambda m: reports.daily_processor_volume(_volumes(m, "daily_processor_volume")),
     "merchant_totals": lambda m: reports.merchant_totals(_volumes(m, "merchant_totals")),
+    "merchant_currency_volume": lambda m: reports.merchant_currency_volume(_volumes(m, "merchant_currency_volume")),
     "top_merchants_by_processor": lambda m: reports.top_merchants_by_processor(_volumes(m, "top_merchants_by_processor")),
     "volume_at_inactive_merchants": lambda m: reports.volume_at_inactive_merchants(
         _volumes(m, "volume_at_inactive_merchants"), m["merchants"]

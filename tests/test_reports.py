@@ -18,6 +18,7 @@ REPORTS = [
     "monthly_processor_volume",
     "daily_processor_volume",
     "merchant_totals",
+    "merchant_currency_volume",
     "top_merchants_by_processor",
     "volume_at_inactive_merchants",
     "volume_at_inactive_processors",
