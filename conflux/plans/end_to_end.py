@@ -7,7 +7,8 @@ One entry point takes the landing folder and the output root:
 2. replace the six raw tables (a rerun on the same files gives the same tables);
 3. build the three marts, the fact partitioned by (year, month);
 4. audit the marts and store the violation counts as a table, without failing on them;
-5. compute the per-processor summary from the stored marts and store it.
+5. compute the per-processor summary from the stored marts and store it (side by side
+   with the audit, since both only read the marts).
 
 Any failure raises; nothing reports success after an error. After a failed or stopped run,
 rerunning on the same files rebuilds every table from scratch.
@@ -26,6 +27,7 @@ from conflux import schemas
 from conflux.operators import contracts, reports
 from conflux.operators.marts import volumes_of_fact
 from conflux.plans import models
+from conflux.plans.parallel import run_all
 from conflux.sources.csv_feeds import load_exports
 from conflux.sources.sinks import publish_table
 from conflux.sources.tables import read_raw, table_path
@@ -57,9 +59,13 @@ def run_pipeline(
     raw = read_raw(spark, layers["raw"])
     models.run_models(spark, raw, layers["marts"], as_of=as_of)
     stored = models.read_marts(spark, layers["marts"])
-    publish_table(contracts.audit(stored), layers["reports"], "audit")
     summary = reports.processor_summary(volumes_of_fact(stored["transactions"]), stored["processors"])
-    publish_table(summary, layers["reports"], "processor_summary")
+    run_all(
+        {
+            "audit": lambda: publish_table(contracts.audit(stored), layers["reports"], "audit"),
+            "summary": lambda: publish_table(summary, layers["reports"], "processor_summary"),
+        }
+    )
     return spark.read.parquet(table_path(layers["reports"], "processor_summary")).orderBy(
         F.desc("transaction_count"), F.asc("processor")
     )
