@@ -128,9 +128,7 @@ def stage(
     if id_mode not in (ID_RANDOM, ID_STABLE, ID_LATER):
         raise ValueError(f"id_mode must be 'random', 'stable' or 'later', not {id_mode!r}")
     processor_id = processor_id_of(processors, spec.processor_name)
-    feed = raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
-        F.col("processor_id").isNotNull()
-    )
+    feed = keyed_feed(raw, processors, spec)
     scoped = scope_merchants(merchants, processor_id)
     # NULL merchant keys are spread over the join shuffle by amount: many distinct values, a
     # deterministic expression (filters above still push down) and a column the fact reads.
@@ -170,6 +168,40 @@ def volume_measures() -> list[Column]:
     ]
 
 
+def keyed_feed(raw: DataFrame, processors: DataFrame, spec: ProviderSpec) -> DataFrame:
+    """Conformed feed columns with ``processor_id`` and the raw merchant key, before any
+    merchant lookup; rows of a processor missing from the registry are dropped."""
+    processor_id = processor_id_of(processors, spec.processor_name)
+    return raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
+        F.col("processor_id").isNotNull()
+    )
+
+
+def rollup_keys(keyed: DataFrame, dims: tuple[str, ...] = (), measures: list[Column] | None = None) -> DataFrame:
+    """Roll a keyed feed up to (processor_id, raw merchant key, *dims)."""
+    return keyed.groupBy("processor_id", MERCHANT_KEY, *dimension_columns(dims)).agg(*(measures or volume_measures()))
+
+
+def resolve_keys(rolled: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Replace the raw merchant key of a rollup by the merchant account(s) it resolves to.
+
+    One left join on (processor, key) serves every processor at once: a key matching
+    several accounts of its processor repeats the row once per account, an unknown or
+    NULL key keeps it with a NULL ``merchant_id``. UUIDs compare ignoring case.
+    """
+    accounts = merchants.select(
+        uuid_key("processor_id").alias("__account_processor"),
+        F.col("external_merchant_id").alias("__account_key"),
+        uuid_key("id").alias("merchant_id"),
+    )
+    cond = (rolled["processor_id"] == accounts["__account_processor"]) & (
+        rolled[MERCHANT_KEY] == accounts["__account_key"]
+    )
+    joined = rolled.join(accounts, cond, "left")
+    keep = [c for c in rolled.columns if c != MERCHANT_KEY]
+    return joined.select("processor_id", "merchant_id", *[c for c in keep if c != "processor_id"])
+
+
 def stage_volumes(
     raw: DataFrame,
     processors: DataFrame,
@@ -184,15 +216,7 @@ def stage_volumes(
     hot merchant account is a single row. The result equals rolling up :func:`stage`: a key
     matching several accounts repeats its rollup row once per account, as it repeats rows.
     """
-    processor_id = processor_id_of(processors, spec.processor_name)
-    feed = raw.select(*conform_columns(raw, spec), processor_id.alias("processor_id")).where(
-        F.col("processor_id").isNotNull()
-    )
-    rolled = feed.groupBy("processor_id", MERCHANT_KEY, *dimension_columns(dims)).agg(*volume_measures())
-    scoped = scope_merchants(merchants, processor_id)
-    # After the rollup a NULL key is one row per dimension value, so it needs no spreading.
-    joined = left_join_on_key(rolled, scoped, MERCHANT_KEY, "external_merchant_id", spread_by=MERCHANT_KEY)
-    return joined.select("processor_id", "merchant_id", *dims, *VOLUME_MEASURES)
+    return resolve_keys(rollup_keys(keyed_feed(raw, processors, spec), dims), merchants)
 
 
 def assign_ids(df: DataFrame) -> DataFrame:

@@ -18,10 +18,12 @@ from conflux.functions.frames import union_all
 from conflux.operators.conform import (
     ID_RANDOM,
     dimension_columns,
+    keyed_feed,
+    resolve_keys,
+    rollup_keys,
     stage,
     stage_merchants,
     stage_processors,
-    stage_volumes,
     volume_measures,
 )
 from conflux.providers import PROVIDERS, ProviderSpec
@@ -79,11 +81,13 @@ def transactions_volumes(
 ) -> DataFrame:
     """The fact rolled up to (processor_id, merchant_id, *dims), computed from the raw tables.
 
-    Each feed is aggregated before its merchant lookup (:func:`conform.stage_volumes`).
+    Each feed is aggregated per raw merchant key first; the rollups of all feeds then
+    resolve their keys to merchant accounts in one join (:func:`conform.resolve_keys`).
     """
-    return union_feeds(
-        stage_volumes(raw[p.source_table], raw["processors"], raw["merchants"], p, dims) for p in providers
+    rolled = union_feeds(
+        rollup_keys(keyed_feed(raw[p.source_table], raw["processors"], p), dims) for p in providers
     )
+    return resolve_keys(rolled, raw["merchants"])
 
 
 def volumes_of_fact(fact: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:

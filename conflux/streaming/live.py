@@ -6,11 +6,12 @@ as batch staging does (the registries are read as static tables). Three jobs bui
 * appending conformed rows to the stored fact, partitioned by (year, month); the file
   sink's commit log makes each micro-batch land exactly once, and ids are assigned when a
   batch is written, never changed afterwards;
-* keeping the per-processor summary current: a streaming aggregation per (processor,
-  merchant account) holds the running volumes, and after each micro-batch the summary is
-  recomputed from that state by the batch report and the published table replaced;
-* keeping daily volume per processor current, with no watermark: a row that arrives weeks
-  late still counts in its own day. The state holds one row per processor and calendar day.
+* keeping the per-processor summary and daily volume current: a streaming aggregation per
+  (processor, raw merchant key[, day]) holds running counts and sums, so arriving rows are
+  never joined one by one; after each micro-batch that state is resolved to merchant
+  accounts (a join over distinct keys), the batch report is computed from it and the
+  published table replaced. No watermark is used: a row that arrives weeks late still
+  counts in its own day.
 
 All progress and state live in the checkpoint folder, so a restart resumes without
 counting any row twice.
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from conflux.operators import marts, reports
-from conflux.operators.conform import dimension_columns, stage, volume_measures
+from conflux.operators.marts import union_feeds
+from conflux.operators.conform import keyed_feed, resolve_keys, rollup_keys, stage, volume_measures
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table
 from conflux.streaming.files import typed_stream
@@ -55,6 +57,25 @@ def conformed_stream(
     return marts.build_transactions(staged)
 
 
+def keyed_stream(
+    spark: SparkSession,
+    landing: Mapping[str, str],
+    processors: DataFrame,
+    providers: Iterable[ProviderSpec] = PROVIDERS,
+    multiline: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """All feeds' arriving rows, conformed but not yet resolved to merchant accounts."""
+    return union_feeds(
+        keyed_feed(
+            typed_stream(spark, landing[p.source_table], p.source_table, multiline, max_files_per_trigger),
+            processors,
+            p,
+        )
+        for p in providers
+    )
+
+
 def stream_stage_transactions(
     spark: SparkSession,
     landing: Mapping[str, str],
@@ -88,17 +109,17 @@ def stream_processor_summary(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``processor_summary`` in ``report_folder`` while files arrive."""
-    per_account = (
-        conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
-        .groupBy("processor_id", "merchant_id")
-        .agg(*volume_measures()[:3])
+    per_key = rollup_keys(
+        keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger),
+        measures=volume_measures()[:3],
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        publish_table(reports.processor_summary(state, processors), report_folder, "processor_summary")
+        volumes = resolve_keys(state, merchants)
+        publish_table(reports.processor_summary(volumes, processors), report_folder, "processor_summary")
 
     return (
-        per_account.writeStream.outputMode("complete")
+        per_key.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -117,14 +138,15 @@ def stream_daily_volume(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``daily_processor_volume`` in ``report_folder``; late rows count in their day."""
-    daily = (
-        conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
-        .groupBy("processor_id", *dimension_columns(("date",)))
-        .agg(*volume_measures()[:2])
+    daily = rollup_keys(
+        keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger),
+        ("date",),
+        measures=volume_measures()[:2],
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        publish_table(reports.daily_processor_volume(state), report_folder, "daily_processor_volume")
+        volumes = resolve_keys(state, merchants)
+        publish_table(reports.daily_processor_volume(volumes), report_folder, "daily_processor_volume")
 
     return (
         daily.writeStream.outputMode("complete")

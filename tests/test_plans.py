@@ -108,6 +108,8 @@ def test_reports_aggregate_feeds_before_the_merchant_join(spark, small_dir, caps
     text = plan_text(jobs.processor_summary(spark, small_dir), capsys)
     tree = text.split("\n\n")[0].splitlines()
     joins = [i for i, line in enumerate(tree) if "LeftOuter" in line]
-    assert len(joins) == 4
-    for i in joins:
-        assert "HashAggregate" in tree[i + 1], tree[i + 1]
+    assert len(joins) == 1
+    below = tree[joins[0] + 1:]
+    assert "Union" in below[0]
+    branches = [line for line in below if line.lstrip(" :").startswith(("+- HashAggregate", ":- HashAggregate"))]
+    assert len(branches) >= 4
