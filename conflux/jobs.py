@@ -346,7 +346,8 @@ def jdbc_roundtrip(spark: SparkSession, raw_folder: str, url: str | None = None)
     merchants = read_raw(spark, raw_folder, ["merchants"])["merchants"]
     target = url or private_database_url()
     jdbc.write_jdbc(merchants, target, "merchants")
-    back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", key_type="VARCHAR(256)")
+    splits = jdbc.hex_splits(max(2, spark.sparkContext.defaultParallelism))
+    back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", splits, key_type="VARCHAR(256)")
     return back.select(*schemas.RAW_SCHEMAS["merchants"].fieldNames())
 
 

@@ -35,6 +35,25 @@ def test_range_predicates_cover_everything_once():
     assert preds == ["k < 'b'", "k >= 'b' AND k < 'd'", "k >= 'd'", "k IS NULL"]
 
 
+def test_hex_splits_scale_with_the_range_count():
+    assert jdbc.hex_splits(16) == tuple("123456789abcdef")
+    assert len(jdbc.hex_splits(256)) == 255 and jdbc.hex_splits(256)[:2] == ("01", "02")
+    assert len(jdbc.hex_splits(100)) == 99
+    bounds = jdbc.hex_splits(100)
+    assert list(bounds) == sorted(bounds) and len(set(bounds)) == len(bounds)
+
+
+def test_round_trip_with_many_ranges(spark):
+    # Made-up rows whose ids sit on and around range boundaries.
+    ids = ["00", "01", "0f", "10", "7f", "80", "ff", "fff", "G", ""]
+    rows = [(i, None, None, None, None, None, None, None) for i in ids]
+    df = spark.createDataFrame(rows, schemas.RAW_SCHEMAS["merchants"])
+    url = jobs.private_database_url()
+    jdbc.write_jdbc(df, url, "m")
+    back = jdbc.read_jdbc_ranges(spark, url, "m", "id", jdbc.hex_splits(256), key_type="VARCHAR(256)")
+    assert sorted(r.id for r in back.collect()) == sorted(ids)
+
+
 def _land(spark, folder, landing):
     for table, path in landed_exports(landing).items():
         export(raw_table(spark, folder, table), path)
