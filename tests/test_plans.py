@@ -113,3 +113,34 @@ def test_reports_aggregate_feeds_before_the_merchant_join(spark, small_dir, caps
     assert "Union" in below[0]
     branches = [line for line in below if line.lstrip(" :").startswith(("+- HashAggregate", ":- HashAggregate"))]
     assert len(branches) >= 4
+
+
+def test_report_rollup_collapses_a_hot_account_before_the_join(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from conflux.operators import marts, reports
+    from conflux.operators.conform import keyed_feed, rollup_keys
+
+    # Made-up feed where one merchant key carries a third of the rows.
+    rows = [
+        (f"ch_{i}", i % 1000, "usd", "succeeded", "card", "visa", "0001", None, "US",
+         "acct_hot" if i % 3 == 0 else f"acct_{i % 50}", None, "{}")
+        for i in range(9_000)
+    ]
+    feed = spark.createDataFrame(rows, schemas.RAW_SCHEMAS["stripe_transactions"])
+    processors = spark.createDataFrame([("p-1", "stripe", "Stripe", "production", True)], schemas.RAW_SCHEMAS["processors"])
+    merchants = spark.createDataFrame(
+        [(f"m-{k}", "p-1", f"acct_{k}", None, "L", "D", "US", "active") for k in range(50)]
+        + [(f"m-hot-{n}", "p-1", "acct_hot", None, "L", "D", "US", "active") for n in (1, 2)],
+        schemas.RAW_SCHEMAS["merchants"],
+    )
+    rolled = rollup_keys(keyed_feed(feed, processors, STRIPE))
+    assert rolled.count() == 51
+    hot = rolled.where(F.col("__merchant_key") == "acct_hot").collect()
+    assert len(hot) == 1 and hot[0].rows == 3_000
+    raw = {"stripe_transactions": feed, "processors": processors, "merchants": merchants}
+    volumes = marts.transactions_volumes(raw, providers=[STRIPE])
+    summary = reports.processor_summary(volumes, processors).collect()[0]
+    # The hot key matches two accounts, so its 3,000 rows count twice, as in the fact.
+    assert summary.transaction_count == 9_000 + 3_000
+    assert summary.merchant_count == 52
