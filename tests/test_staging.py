@@ -205,3 +205,36 @@ def test_staged_view_draws_new_ids_on_every_read(spark, small_dir):
     first = {r.id for r in view.select("id").collect()}
     second = {r.id for r in spark.table("stg_checkout_transactions").select("id").collect()}
     assert len(first) == view.count() and first.isdisjoint(second)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_custom_provider_matches_an_independent_query(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    sql = """
+        SELECT p.pid, m.mid, r.transaction_id, r.order_id, 'payment',
+            CASE r.status WHEN 'success' THEN 'completed' WHEN 'processing' THEN 'processing'
+                WHEN 'failed' THEN 'failed' ELSE r.status END,
+            CAST(r.amount AS BIGINT),
+            CASE WHEN length(r.currency) > 3 THEN left(r.currency, 3) || replace(substr(r.currency, 4), ' ', '')
+                ELSE r.currency END,
+            r.payment_method_type, r.card_brand, r.customer_country, r.created_at
+        FROM rapyd_transactions r
+        JOIN (SELECT lower(id) AS pid FROM processors WHERE name = 'novapay') p ON TRUE
+        LEFT JOIN (SELECT lower(id) AS mid, lower(processor_id) AS mpid, external_merchant_id FROM merchants) m
+            ON m.mpid = p.pid AND m.external_merchant_id = r.merchant_id
+    """
+    cols = ["processor_id", "merchant_id", "transaction_id", "merchant_reference_number", "transaction_type",
+            "status", "amount", "currency", "payment_method_type", "network", "customer_country", "created_at"]
+    got = jobs.stage_custom_provider(spark, path).select(*cols).collect()
+    assert_same_rows(got, duck(path).execute(sql).fetchall())
+
+
+def test_apply_defaults_job_keeps_registry_values(spark, small_dir):
+    rows = {r.name: r for r in jobs.apply_defaults(spark, small_dir).collect()}
+    con = duck(small_dir)
+    raw = {n: (i, a) for i, n, a in con.execute("SELECT lower(id), name, is_active FROM processors").fetchall()}
+    assert set(rows) == set(raw)
+    for name, row in rows.items():
+        assert (row.id, row.is_active) == raw[name]
+        assert (row.supports_partial_capture, row.supports_partial_refund, row.supports_recurring) == (False, True, False)
+        assert row.configuration is None and row.created_at == row.updated_at
