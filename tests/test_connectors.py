@@ -81,3 +81,14 @@ def test_pipeline_with_a_bad_file_writes_nothing(spark, small_dir, scratch):
         run_pipeline(spark, landing, root)
     assert not os.path.exists(os.path.join(root, "raw"))
     assert not os.path.exists(os.path.join(root, "marts"))
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
+    from conflux.__main__ import job_names, main
+
+    assert {"processor_summary", "run_models", "jdbc_roundtrip"} <= set(job_names())
+    main(["job", "processor_summary", small_dir, "--show", "5"])
+    assert "Stripe" in capsys.readouterr().out
+    out = os.path.join(scratch, "totals.parquet")
+    main(["job", "processor_totals", small_dir, "--output", out])
+    assert spark.read.parquet(out).count() == 4
