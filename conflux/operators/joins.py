@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def spread_null_key(key: Column, spread_by: Column) -> Column:
     """A join key that equals ``key`` when it is set, and otherwise a value derived from
     ``spread_by`` (any column with many distinct values).
