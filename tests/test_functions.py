@@ -45,3 +45,50 @@ def test_month_filter_spans_a_year_boundary(spark):
     kept = months.where(month_filter(dt.datetime(2024, 12, 15), dt.datetime(2025, 1, 10))).collect()
     assert sorted((r.year, r.month) for r in kept) == [(2024, 12), (2025, 1)]
     assert months.where(month_filter(dt.datetime(2024, 12, 1), dt.datetime(2025, 1, 1))).count() == 1
+
+
+def test_bucketed_top_k_equals_brute_force_under_ties(spark):
+    import random
+
+    from conflux.operators.reports import top_merchants_by_processor
+
+    # Made-up volumes with many tied counts across two processors.
+    rng = random.Random(7)
+    rows = [
+        (f"p{p}", f"m{m:03d}", rng.choice([1, 2, 3]), rng.randint(0, 50), 0, None, None)
+        for p in range(2) for m in range(120) for _ in range(rng.randint(1, 2))
+    ]
+    volumes = spark.createDataFrame(
+        rows, "processor_id string, merchant_id string, rows long, amount_sum long, amount_count long, "
+              "first_created_at timestamp_ntz, last_created_at timestamp_ntz",
+    )
+    totals: dict[tuple[str, str], list[int]] = {}
+    for p, m, n, a, *_ in rows:
+        t = totals.setdefault((p, m), [0, 0])
+        t[0] += n
+        t[1] += a
+    want = []
+    for p in ("p0", "p1"):
+        ranked = sorted(((-v[0], m, v) for (q, m), v in totals.items() if q == p))[:10]
+        want += [(p, i + 1, m, v[0], v[1]) for i, (_, m, v) in enumerate(ranked)]
+    for buckets in (1, 3, 64):
+        got = [tuple(r) for r in top_merchants_by_processor(volumes, 10, buckets).collect()]
+        assert sorted(got) == sorted(want), buckets
+
+
+def test_duplicate_ids_split_redeliveries_from_status_changes(spark):
+    from conflux import schemas
+    from conflux.operators.diagnostics import duplicate_transaction_ids
+    from conflux.providers import STRIPE
+
+    def row(tid, status):
+        return (tid, 100, "usd", status, "card", "visa", "0001", None, "US", "acct", None, "{}")
+
+    # Made-up feed: t1 delivered three times identically, t2 re-exported with a new status.
+    feed = spark.createDataFrame(
+        [row("t1", "succeeded")] * 3 + [row("t2", "pending"), row("t2", "succeeded"), row("t3", None)],
+        schemas.RAW_SCHEMAS["stripe_transactions"],
+    )
+    got = duplicate_transaction_ids({"stripe_transactions": feed}, [STRIPE]).collect()[0]
+    assert (got.transaction_ids, got.repeated_ids, got.extra_rows) == (3, 2, 3)
+    assert (got.exact_redeliveries, got.status_changed_ids) == (2, 1)
