@@ -83,6 +83,8 @@ def transactions_volumes(
 
     Each feed is aggregated per raw merchant key first; the rollups of all feeds then
     resolve their keys to merchant accounts in one join (:func:`conform.resolve_keys`).
+    Rows are additive rather than unique per grain: different unresolved keys all give a
+    NULL ``merchant_id``, so consumers aggregate, as every report does.
     """
     rolled = union_feeds(
         rollup_keys(keyed_feed(raw[p.source_table], raw["processors"], p), dims) for p in providers

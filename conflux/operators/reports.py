@@ -2,7 +2,8 @@
 
 Most reports take *volumes*: the fact rolled up to (processor_id, merchant_id, dimensions)
 with the measures ``rows``, ``amount_sum``, ``amount_count``, ``first_created_at`` and
-``last_created_at``. Volumes come from the raw tables through
+``last_created_at``; volume rows are additive, and every report aggregates them again by
+its own keys. Volumes come from the raw tables through
 :func:`conflux.operators.marts.transactions_volumes`, which aggregates each feed before its
 merchant lookup, or from a stored fact through :func:`conflux.operators.marts.volumes_of_fact`.
 Every measure the reports need (counts, sums, means, first and last times, distinct

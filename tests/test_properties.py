@@ -8,6 +8,7 @@ import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conflux import schemas
 from conflux.operators import marts, reports
@@ -69,3 +70,24 @@ def test_staging_preserves_rows_and_amounts(spark, scratch, feed_rows, partition
         assert summary[0]["total"] == (want_sum if any(a is not None for _, a, _ in feed_rows) else None)
     else:
         assert summary == []
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(feed_rows=rows)
+def test_rollup_before_join_equals_rollup_of_the_fact(spark, scratch, feed_rows):
+    feed, processors, merchants = _frames(spark, scratch, feed_rows)
+    # Made-up second account for k2, so that key multiplies its rows.
+    extra = spark.createDataFrame(
+        [("m9", "AAAA0000-0000-0000-0000-000000000001", "k2", None, "L", "D", "NL", "active")],
+        schemas.RAW_SCHEMAS["merchants"],
+    )
+    raw = {"adyen_transactions": feed, "processors": processors, "merchants": merchants.unionByName(extra)}
+    dims = ("status",)
+    early = marts.transactions_volumes(raw, dims, providers=[ADYEN])
+    late = marts.volumes_of_fact(marts.transactions_fact(raw, providers=[ADYEN]), dims)
+    # Volume rows are additive: several raw keys may resolve to the same (NULL) merchant.
+    keys = ["processor_id", "merchant_id", "status"]
+    sums = [F.sum(c).alias(c) for c in ("rows", "amount_sum", "amount_count")]
+    assert sorted((tuple(r) for r in early.groupBy(*keys).agg(*sums).collect()), key=repr) == sorted(
+        (tuple(r) for r in late.groupBy(*keys).agg(*sums).collect()), key=repr
+    )
