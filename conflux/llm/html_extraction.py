@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,24 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _ARTICLE = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body|text)([\s_-]|$)", re.IGNORECASE)
-_SPACE = re.compile(r"\s+")
+#: Comments, declarations, elements whose content is not markup, and tags. Unclosed ones reach to the end.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?:(script|style|noscript|template|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"""
+    r"""|(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|/?[a-z][^>]*+(?:>|\Z))""",
+    re.IGNORECASE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?![\w-])""", re.IGNORECASE)
+
+
+@lru_cache(maxsize=4096)
+def _reading(tag: str, marks: tuple[tuple[str, ...], ...]) -> tuple[bool, str, float]:
+    """(is no part of an article, generalised name, how much its names speak for an article)."""
+    names = {name.lower(): unescape(a or b or c) for name, a, b, c in marks}
+    text = " ".join(names.get(k, "") for k in ("class", "id", "role"))
+    whole = tag in ("html", "body", "main", "article")
+    hidden = tag in _HIDDEN or "hidden" in names or not whole and bool(_BOILERPLATE.search(text))
+    classes = {re.sub(r"\d+", "", c).lower() for c in names.get("class", "").split()} - {""}
+    return hidden, ".".join([tag, *sorted(classes)]), 2.0 if tag in ("article", "main") else 1.5 if _ARTICLE.search(text) else 1.0
 
 
 @dataclass
@@ -51,19 +69,27 @@ class _Element:
     linked: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     """Reads a page once into blocks of text, and the containers that each block lies in."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str) -> None:
         self.open = [_Element("", "", False, 0.0)]
         self.containers = [self.open[0]]
         self.blocks: list[str] = []
         self.parts: list[str] = []
         self.links = 0
+        at = 0
+        for m in _MARKUP.finditer(html):
+            if m.start() > at:
+                self.data(html[at : m.start()])
+            at = m.end()
+            if tag := m[3]:
+                self.end_tag(tag.lower()) if m[2] else self.start_tag(tag.lower(), m[4])
+        self.data(html[at:])
+        self.end_block()
 
     def end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.parts)).strip()
+        text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
             for element in self.open:
@@ -78,7 +104,7 @@ class _Page(HTMLParser):
         self.links -= sum(e.tag == "a" for e in self.open[index:])
         del self.open[index:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == "p"), 0)
@@ -95,20 +121,15 @@ class _Page(HTMLParser):
             self.parts.append(" ")
         if tag in _VOID:
             return
-        names = {k: v or "" for k, v in attrs}
-        marks = " ".join(names.get(k, "") for k in ("class", "id", "role"))
-        whole = tag in ("html", "body", "main", "article")
-        hidden = self.open[-1].hidden or tag in _HIDDEN or "hidden" in names or not whole and bool(_BOILERPLATE.search(marks))
-        kind = ".".join([tag, *sorted({re.sub(r"\d+", "", c).lower() for c in names.get("class", "").split()} - {""})])
-        parent = self.open[-1].path
-        hint = 2.0 if tag in ("article", "main") else 1.5 if _ARTICLE.search(marks) else 1.0
-        element = _Element(tag, f"{parent}/{kind}" if tag in _CONTAINERS else parent, hidden, hint)
+        hidden, kind, hint = _reading(tag, tuple(_ATTRIBUTE.findall(attributes)) if attributes else ())
+        parent = self.open[-1]
+        element = _Element(tag, f"{parent.path}/{kind}" if tag in _CONTAINERS else parent.path, hidden or parent.hidden, hint)
         self.open.append(element)
         self.links += tag == "a"
-        if tag in _CONTAINERS and not hidden:
+        if tag in _CONTAINERS and not element.hidden:
             self.containers.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 self.close_to(i)
@@ -117,10 +138,10 @@ class _Page(HTMLParser):
             if self.open[i].tag in _CONTAINERS and tag not in _CONTAINERS:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def data(self, data: str) -> None:
         if self.open[-1].hidden:
             return
-        self.parts.append(data)
+        self.parts.append(unescape(data))
         size = len(data.strip())
         for element in reversed(self.open):
             if element.tag in _CONTAINERS or not element.tag:
@@ -139,11 +160,7 @@ class _Page(HTMLParser):
 
 
 def _read(html: str | None) -> _Page:
-    page = _Page()
-    page.feed(html if isinstance(html, str) else "")
-    page.close()
-    page.end_block()
-    return page
+    return _Page(html if isinstance(html, str) else "")
 
 
 def _votes(htmls: pd.Series) -> pd.DataFrame:

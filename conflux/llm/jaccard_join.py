@@ -262,3 +262,16 @@ def _product(n: np.ndarray, grams: list[np.ndarray], percent: int) -> np.ndarray
         if len(n) > 64 and not (overlap + np.minimum(left[:, None], left[None, :]) >= least).any():
             break
     return overlap >= least
+
+
+def one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that represent their group in the result of :func:`similar_groups`.
+
+    That is the row with the smallest id; of rows that repeat this id, any one. Rows with a NULL
+    id belong to no group and all stay. Texts are shuffled only for rows that repeat an id.
+    """
+    others = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), "group-members")
+    repeated = stored(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
+    others, repeated = (broadcast_if_small(df, df.count(), 16) for df in (others, repeated))
+    first = docs.join(others, id_col, "left_anti")
+    return first.join(repeated, id_col, "left_anti").unionByName(first.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
