@@ -108,17 +108,24 @@ def _shared_counts(rows: DataFrame, size: int, blocks: int) -> DataFrame:
         sums = np.concatenate([[0], np.cumsum(shared)])
         bounds = np.concatenate([[0], np.cumsum(per_text)])
         found = sums[bounds[1:]] - sums[bounds[:-1]] + np.concatenate([np.frombuffer(x, np.int32) for x in block["known"]])
-        out = pd.DataFrame({
-            "id": np.concatenate([np.frombuffer(x, np.int64) for x in block["ids"]]),
-            "n": np.concatenate([np.frombuffer(x, np.int32) for x in block["n"]]).astype(np.int64),
-            "shared": found.astype(np.int64),
-        })
-        home = np.repeat(block["home"].to_numpy(), [len(x) // 8 for x in block["ids"]])
-        return out[home | (found > 0)]
+        ids = np.concatenate([np.frombuffer(x, np.int64) for x in block["ids"]])
+        n = np.concatenate([np.frombuffer(x, np.int32) for x in block["n"]])
+        told = np.flatnonzero(np.repeat(block["home"].to_numpy(), [len(x) // 8 for x in block["ids"]]) | (found > 0))
+        lane = (mix(ids[told].astype(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+        told = told[np.argsort(lane, kind="stable")]
+        cuts = np.searchsorted(np.sort(lane), np.arange(blocks + 1))
+        parts = [(b, told[cuts[b] : cuts[b + 1]]) for b in range(blocks) if cuts[b] < cuts[b + 1]]
+        rows = [(b, ids[at].tobytes(), n[at].tobytes(), found[at].astype(np.int32).tobytes()) for b, at in parts]
+        return pd.DataFrame(rows, columns=["lane", "ids", "n", "shared"])
+
+    def total(lane: pd.DataFrame) -> pd.DataFrame:
+        kinds = {"ids": np.int64, "n": np.int32, "shared": np.int32}
+        rows = pd.DataFrame({c: np.concatenate([np.frombuffer(x, kind) for x in lane[c]]).astype(np.int64) for c, kind in kinds.items()})
+        return rows.rename(columns={"ids": "id"}).groupby(["id", "n"], as_index=False).sum()
 
     packed = rows.mapInArrow(deal, "block int, home boolean, ids binary, n binary, known binary, counts binary, grams binary, repeated binary")
-    marks = packed.groupBy("block").applyInPandas(count, "id long, n long, shared long")
-    return marks.groupBy("id", "n").agg(F.sum("shared").alias("shared"))
+    marks = packed.groupBy("block").applyInPandas(count, "lane int, ids binary, n binary, shared binary")
+    return marks.groupBy("lane").applyInPandas(total, "id long, n long, shared long")
 
 
 def _packed_columns(ids: np.ndarray, text: np.ndarray, gram: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
