@@ -64,7 +64,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     for m in _PERSON.finditer(text):
         words = [w for w in m[3].split() if w[0].isupper()]
         for i, word in enumerate(words):
-            names[word] = "family" if i == len(words) - 1 else "male" if m[1] else "female"
+            names[word] = names[word.upper()] = "family" if i == len(words) - 1 else "male" if m[1] else "female"
     if names:
         # Later mentions without a form of address belong to the same person.
         again = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")(?!\w)")
