@@ -16,13 +16,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from conflux.llm.memo import PartEncoder
+
 #: Splits text into contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.int32(1 << 30)
 _CELLS = 1 << 18
-#: Parts whose ids a task remembers at once; beyond it, it starts anew.
-_REMEMBERED = 250_000
 
 _loaded: dict[tuple[str, str], ByteBPE] = {}
 
@@ -38,7 +38,7 @@ class ByteBPE:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.known: dict[str, bytes] = {}
+        self.join = PartEncoder(self._part_ids)
         self.whole = ranks
         pairs = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, rank = np.array(pairs, np.int64).T
@@ -130,23 +130,16 @@ class ByteBPE:
         out[np.arange(out.shape[1]) < sizes[:, None]] = ids[keep]
         return out
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; None counts as empty. Parts that are new to 64 texts are learnt in one go."""
-        texts, out = list(texts), []
-        for low in range(0, len(texts), 64):
-            split = [self.split(t) if t else [] for t in texts[low : low + 64]]
-            self._learn(split)
-            out += [b"".join(map(self.known.__getitem__, parts)) for parts in split]
-        return out
-
-    def _learn(self, texts: list[list[str]]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*texts) - self.known.keys())
-        data = [p.encode("utf-8", "replace") for p in new]
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        data = [p.encode("utf-8", "replace") for p in parts]
         merged = self.encode_parts([b"" if d in self.whole else d for d in data])
-        for part, d, ids in zip(new, data, merged):
-            self.known[part] = np.uint32(self.whole[d]).tobytes() if d in self.whole else ids
+        return [np.uint32(self.whole[d]).tobytes() if d in self.whole else ids for d, ids in zip(data, merged)]
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; None counts as empty."""
+        texts = list(texts)
+        groups = ([self.split(t) if t else [] for t in texts[low : low + 128]] for low in range(0, len(texts), 128))
+        return [ids for group in groups for ids in self.join(group)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from conflux.llm.memo import PartEncoder
 from conflux.llm.storage import stored
 
 CAPACITY = 4096
-#: Words whose tokens a task remembers at once; beyond it, it starts anew.
-_REMEMBERED = 300_000
 _PIECES = "doc_id long, start long, length int, doc_tokens long, task int, rank long, ids binary"
 
 
@@ -84,22 +84,20 @@ def _places(plan: list[tuple[Counter, int]]) -> dict[str, np.ndarray]:
 
 def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, task = _Encoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encode, ranks, task = _encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + end
-                tokens = len(ids) // 4
-                for start in range(0, tokens, capacity):
-                    length = min(capacity, tokens - start)
-                    rows.append((doc_id, start, length, tokens, task, ranks[length], ids[4 * start : 4 * (start + length)]))
-                    ranks[length] += 1
-                if len(rows) >= 4096:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
+            for low in range(0, batch.num_rows, 1024):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(low, 1024).columns)
+                rows = []
+                for doc_id, ids in zip(doc_ids, encode([(t or "").encode("utf-8", "replace").split() for t in texts])):
+                    ids += end
+                    tokens = len(ids) // 4
+                    for start in range(0, tokens, capacity):
+                        length = min(capacity, tokens - start)
+                        rows.append((doc_id, start, length, tokens, task, ranks[length], ids[4 * start : 4 * (start + length)]))
+                        ranks[length] += 1
+                yield from (_batch(rows[a : a + 512]) for a in range(0, len(rows), 512))
 
     return docs.mapInArrow(cut, _PIECES)
 
@@ -110,32 +108,31 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows), types)], names=list(names))
 
 
-class _Encoder:
-    """Token ids of whole texts as bytes, by the tokens of each distinct word.
+@cache
+def _encoder(path: str) -> PartEncoder:
+    """Token ids of whole texts from their words; loaded once per process.
 
     The tokenizer drops white space and never merges across it, so the tokens of a text are
     those of its words one after the other.
     """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        # Many words per call; each token belongs to the word that its first character lies in.
+        texts, out = [w.decode() for w in words], []
+        groups = [texts[low : low + 256] for low in range(0, len(texts), 256)]
+        for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ends = np.cumsum([len(w) + 1 for w in group])
+            word = np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
+            cuts, ids = (np.searchsorted(word, np.arange(len(group) + 1)) * 4).tolist(), np.array(found.ids, dtype="<u4").tobytes()
+            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
+    return PartEncoder(encode)
 
 
 def packed_pieces(
