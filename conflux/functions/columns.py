@@ -16,11 +16,11 @@ from conflux.providers import UNMAPPED_LOWER
 
 HEX = "[0-9A-Fa-f]"
 # A UUID: 32 hex digits, any case, with the 8-4-4-4-12 hyphens present or left out.
-UUID_PATTERN = f"^{HEX}{{8}}-?{HEX}{{4}}-?{HEX}{{4}}-?{HEX}{{4}}-?{HEX}{{12}}$"
+UUID_PATTERN = f"^{HEX}{{8}}-?{HEX}{{4}}-?{HEX}{{4}}-?{HEX}{{4}}-?{HEX}{{12}}\\z"
 # An optionally signed decimal integer.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A zone-less timestamp as the exports write it, optionally with a fraction of a second.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 # Accepted spellings of a boolean field, compared case-insensitively.
 TRUE_WORDS = ("true", "t", "yes", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "off", "0")
@@ -108,10 +108,11 @@ def date_parts(c: Column | str) -> dict[str, Column]:
 
 
 def build_time(as_of: dt.datetime | None = None) -> Column:
-    """The timestamp stamped on dimension rows: the query start time, or ``as_of``."""
+    """The timestamp stamped on dimension rows: the query start time, or ``as_of`` (UTC unless it names a zone)."""
     if as_of is None:
         return F.current_timestamp()
-    return F.lit(as_of).cast("timestamp")
+    # Without a zone, Python would read the time in the zone of this process.
+    return F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def random_id() -> Column:

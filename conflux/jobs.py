@@ -18,10 +18,10 @@ from conflux import providers, schemas
 from conflux.operators import conform, contracts, diagnostics, marts, reports
 from conflux.plans import models, reporting
 from conflux.providers import ProviderSpec
-from conflux.session import new_work_folder
+from conflux.session import checkpoint_root, new_work_folder
 from conflux.sources import jdbc
-from conflux.sources.sinks import publish_view, read_fact, write_fact
-from conflux.sources.tables import read_raw
+from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
+from conflux.sources.tables import read_raw, scan
 
 # Parameters of the lookup jobs.
 LOOKUP_MONTH = (dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
@@ -41,6 +41,14 @@ def _volumes(spark: SparkSession, raw_folder: str, report: str) -> tuple[dict[st
     return raw, marts.transactions_volumes(raw, reports.dimensions_of(report))
 
 
+def _plain_volumes(spark: SparkSession, raw_folder: str, report: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Raw tables and the fact rolled up for a ``report`` that names no merchant."""
+    raw = read_raw(spark, raw_folder)
+    folder = new_work_folder(spark, "lookups")
+    publish_table(conform.repeated_accounts(raw["merchants"]), folder, "repeated_accounts")
+    return raw, marts.plain_volumes(raw, scan(spark, folder, "repeated_accounts"), reports.dimensions_of(report))
+
+
 def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Per-processor volume report, busiest first: the headline report."""
     raw, volumes = _volumes(spark, raw_folder, "processor_summary")
@@ -49,7 +57,7 @@ def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def processor_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Transactions and summed amount per processor display name, in no particular order."""
-    raw, volumes = _volumes(spark, raw_folder, "processor_totals")
+    raw, volumes = _plain_volumes(spark, raw_folder, "processor_totals")
     return reports.processor_totals(volumes, raw["processors"])
 
 
@@ -61,22 +69,22 @@ def preview_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor, payment method and network, spellings as delivered."""
-    return reports.payment_method_mix(_volumes(spark, raw_folder, "payment_method_mix")[1])
+    return reports.payment_method_mix(_plain_volumes(spark, raw_folder, "payment_method_mix")[1])
 
 
 def customer_country_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count, amount and number of processors used per customer country."""
-    return reports.customer_country_volume(_volumes(spark, raw_folder, "customer_country_volume")[1])
+    return reports.customer_country_volume(_plain_volumes(spark, raw_folder, "customer_country_volume")[1])
 
 
 def status_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and conformed status, unmapped and missing statuses included."""
-    return reports.status_by_processor(_volumes(spark, raw_folder, "status_by_processor")[1])
+    return reports.status_by_processor(_plain_volumes(spark, raw_folder, "status_by_processor")[1])
 
 
 def currency_totals_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and currency code as delivered, never converted."""
-    return reports.currency_totals_by_processor(_volumes(spark, raw_folder, "currency_totals_by_processor")[1])
+    return reports.currency_totals_by_processor(_plain_volumes(spark, raw_folder, "currency_totals_by_processor")[1])
 
 
 def monthly_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -86,7 +94,7 @@ def monthly_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def daily_processor_volume(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count and amount per processor and calendar day of the transaction time."""
-    return reports.daily_processor_volume(_volumes(spark, raw_folder, "daily_processor_volume")[1])
+    return reports.daily_processor_volume(_plain_volumes(spark, raw_folder, "daily_processor_volume")[1])
 
 
 def merchant_totals(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -218,30 +226,35 @@ def stage_custom_provider(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _stage_job(spark, raw_folder, ProviderSpec.from_dict(NOVAPAY_SPEC))
 
 
-def build_transactions_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+def _mart_folder(spark: SparkSession, folder: str | None) -> str:
+    """Where marts are published: always the same place, so that each build replaces the last."""
+    return folder or f"{checkpoint_root(spark).rstrip('/')}/conflux/marts"
+
+
+def build_transactions_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the fact (replacing any previous build) and return it read back."""
-    folder = new_work_folder(spark, "marts")
+    folder = _mart_folder(spark, mart_folder)
     path = models.build_transactions_mart(read_raw(spark, raw_folder), folder)
     return read_fact(spark, path)
 
 
-def build_processors_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+def build_processors_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the 18-column processor dimension (replacing any previous build)."""
-    folder = new_work_folder(spark, "marts")
+    folder = _mart_folder(spark, mart_folder)
     path = models.build_processors_mart(read_raw(spark, raw_folder, ["processors"]), folder)
     return spark.read.parquet(path)
 
 
-def build_merchants_mart(spark: SparkSession, raw_folder: str) -> DataFrame:
+def build_merchants_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the 25-column merchant dimension (replacing any previous build)."""
-    folder = new_work_folder(spark, "marts")
+    folder = _mart_folder(spark, mart_folder)
     path = models.build_merchants_mart(read_raw(spark, raw_folder, ["merchants"]), folder)
     return spark.read.parquet(path)
 
 
-def run_models(spark: SparkSession, raw_folder: str) -> DataFrame:
+def run_models(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """All staging models, then the three stored marts; returns the stored row counts."""
-    folder = new_work_folder(spark, "marts")
+    folder = _mart_folder(spark, mart_folder)
     return models.run_models(spark, read_raw(spark, raw_folder), folder)
 
 
@@ -344,10 +357,12 @@ def private_database_url() -> str:
 def jdbc_roundtrip(spark: SparkSession, raw_folder: str, url: str | None = None) -> DataFrame:
     """Copy the merchant registry into a database table and read it back in parallel ranges."""
     merchants = read_raw(spark, raw_folder, ["merchants"])["merchants"]
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("pass the url of a database that all executors reach")
     target = url or private_database_url()
-    jdbc.write_jdbc(merchants, target, "merchants")
+    jdbc.write_jdbc(merchants, target, "merchants", column_types="id VARCHAR(64)")
     splits = jdbc.hex_splits(max(2, spark.sparkContext.defaultParallelism))
-    back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", splits, key_type="VARCHAR(256)")
+    back = jdbc.read_jdbc_ranges(spark, target, "merchants", "id", splits)
     return back.select(*schemas.RAW_SCHEMAS["merchants"].fieldNames())
 
 

@@ -202,21 +202,29 @@ def resolve_keys(rolled: DataFrame, merchants: DataFrame) -> DataFrame:
     return joined.select("processor_id", "merchant_id", *[c for c in keep if c != "processor_id"])
 
 
-def stage_volumes(
-    raw: DataFrame,
-    processors: DataFrame,
-    merchants: DataFrame,
-    spec: ProviderSpec,
-    dims: tuple[str, ...] = (),
-) -> DataFrame:
-    """The staged feed rolled up to (processor_id, merchant_id, *dims) with volume measures.
+def repeated_accounts(merchants: DataFrame) -> DataFrame:
+    """Merchant keys that several accounts of one processor carry, with the number of accounts.
 
-    The feed is aggregated per raw merchant key *before* the merchant lookup, so the join
-    sees one row per distinct key and dimension value instead of one per transaction, and a
-    hot merchant account is a single row. The result equals rolling up :func:`stage`: a key
-    matching several accounts repeats its rollup row once per account, as it repeats rows.
+    Store this table before joining it: it is tiny next to the registry, and Catalyst then
+    knows its size.
     """
-    return resolve_keys(rollup_keys(keyed_feed(raw, processors, spec), dims), merchants)
+    keys = merchants.select(uuid_key("processor_id").alias("__account_processor"), F.col("external_merchant_id").alias("__account_key"))
+    counted = keys.where("__account_processor IS NOT NULL AND __account_key IS NOT NULL").groupBy(*keys.columns)
+    return counted.agg(F.count("*").alias("__accounts")).where("__accounts > 1")
+
+
+def weighted_volumes(keyed: DataFrame, repeated: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
+    """A keyed feed rolled up to (processor_id, *dims), for reports that name no merchant.
+
+    A transaction counts once per account that its key matches, so each row is weighted by
+    that number instead of being joined to the accounts.
+    """
+    cond = (keyed["processor_id"] == repeated["__account_processor"]) & (keyed[MERCHANT_KEY] == repeated["__account_key"])
+    times = F.coalesce("__accounts", F.lit(1))
+    amount = F.col("amount")
+    return keyed.join(repeated, cond, "left").groupBy("processor_id", *dimension_columns(dims)).agg(
+        F.sum(times).alias("rows"), F.sum(amount * times).alias("amount_sum"), F.sum(F.when(amount.isNotNull(), times)).alias("amount_count")
+    )
 
 
 def assign_ids(df: DataFrame) -> DataFrame:

@@ -180,7 +180,7 @@ def check_length(
         for column, limit in columns.items():
             c = F.col(column)
             over = F.char_length(c) > limit
-            only_spaces = F.substring(c, limit + 1, 2**31 - 1).rlike("^ +$")
+            only_spaces = F.substring(c, limit + 1, 2**31 - 1).rlike(r"^ +\z")
             aggs.append(F.count_if(over & only_spaces).alias(f"{column}__trimmed"))
             aggs.append(F.count_if(over & ~only_spaces).alias(f"{column}__rejected"))
         counts = raw[table].agg(*aggs)
@@ -214,5 +214,5 @@ def check_length(
 def fit_to_length(c: Column | str, limit: int) -> Column:
     """Cut a value whose excess over ``limit`` is only spaces; leave every other value alone."""
     c = F.col(c) if isinstance(c, str) else c
-    excess_is_spaces = (F.char_length(c) > limit) & F.substring(c, limit + 1, 2**31 - 1).rlike("^ +$")
+    excess_is_spaces = (F.char_length(c) > limit) & F.substring(c, limit + 1, 2**31 - 1).rlike(r"^ +\z")
     return F.when(excess_is_spaces, F.substring(c, 1, limit)).otherwise(c)

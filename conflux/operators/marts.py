@@ -25,6 +25,7 @@ from conflux.operators.conform import (
     stage_merchants,
     stage_processors,
     volume_measures,
+    weighted_volumes,
 )
 from conflux.providers import PROVIDERS, ProviderSpec
 
@@ -92,6 +93,19 @@ def transactions_volumes(
     return resolve_keys(rolled, raw["merchants"])
 
 
+def plain_volumes(
+    raw: Mapping[str, DataFrame],
+    repeated: DataFrame,
+    dims: tuple[str, ...] = (),
+    providers: Iterable[ProviderSpec] = PROVIDERS,
+) -> DataFrame:
+    """The fact rolled up to (processor_id, *dims) without any merchant account.
+
+    ``repeated`` is the stored result of :func:`conform.repeated_accounts`.
+    """
+    return union_feeds(weighted_volumes(keyed_feed(raw[p.source_table], raw["processors"], p), repeated, dims) for p in providers)
+
+
 def volumes_of_fact(fact: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
     """A stored or streamed fact rolled up to (processor_id, merchant_id, *dims)."""
     return fact.groupBy("processor_id", "merchant_id", *dimension_columns(dims)).agg(*volume_measures())

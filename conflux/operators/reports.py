@@ -232,7 +232,9 @@ def transactions_for_merchant_month(
 def time_range(start: dt.datetime, end: dt.datetime, column: str = "created_at") -> Column:
     """``start <= column < end`` on a zone-less timestamp."""
     c = F.col(column)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    # As text, so that no time zone comes in.
+    low, high = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
+    return (c >= low) & (c < high)
 
 
 def month_filter(start: dt.datetime, end: dt.datetime) -> Column:

@@ -85,7 +85,7 @@ def run_models(
 
     One ``as_of`` time is shared by both dimensions (the current time when not given).
     """
-    when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = as_of or dt.datetime.now(dt.timezone.utc)
     stage_views(raw, providers, when)
     run_all(
         {

@@ -182,4 +182,3 @@ CHECKOUT = ProviderSpec(
 )
 
 PROVIDERS: tuple[ProviderSpec, ...] = (STRIPE, ADYEN, RAPYD, CHECKOUT)
-PROVIDERS_BY_NAME: dict[str, ProviderSpec] = {p.processor_name: p for p in PROVIDERS}

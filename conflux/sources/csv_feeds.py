@@ -93,6 +93,16 @@ def _rule(failed: Column, column: str, rule: str) -> Column:
     return F.when(failed, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
+def _is_one_json_value(c: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    The parser ignores what follows a complete value, so the text is parsed as the first
+    element of an array, whose second element must be a known mark.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"~end~"]')))
+    return F.coalesce(F.try_variant_get(array, "$[1]", "string") == "~end~", F.lit(False))
+
+
 def validate(text: DataFrame, table: str) -> DataFrame:
     """Typed columns of ``table`` plus ``__rejects``: the (column, rule) pairs a row breaks.
 
@@ -127,8 +137,8 @@ def validate(text: DataFrame, table: str) -> DataFrame:
             value = F.when(c.rlike(UUID_PATTERN), canonical_uuid(c))
             checks.append(_rule(filled & value.isNull(), field.name, "uuid"))
         elif field.name in jsons:
-            value = F.when(c != F.lit(""), c)
-            checks.append(_rule(filled & F.try_parse_json(c).isNull(), field.name, "json"))
+            value = c
+            checks.append(_rule(filled & ~_is_one_json_value(c), field.name, "json"))
         elif field.name in limits:
             limit = limits[field.name]
             value = fit_to_length(c, limit)

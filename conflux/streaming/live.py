@@ -26,9 +26,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from conflux.operators import marts, reports
 from conflux.operators.marts import union_feeds
-from conflux.operators.conform import keyed_feed, resolve_keys, rollup_keys, stage, volume_measures
+from conflux.operators.conform import (
+    keyed_feed,
+    repeated_accounts,
+    resolve_keys,
+    rollup_keys,
+    stage,
+    volume_measures,
+    weighted_volumes,
+)
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table
+from conflux.sources.tables import scan
 from conflux.streaming.files import typed_stream
 
 
@@ -138,15 +147,14 @@ def stream_daily_volume(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``daily_processor_volume`` in ``report_folder``; late rows count in their day."""
-    daily = rollup_keys(
-        keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger),
-        ("date",),
-        measures=volume_measures()[:2],
-    )
+    publish_table(repeated_accounts(merchants), report_folder, "repeated_accounts")
+    repeated = scan(spark, report_folder, "repeated_accounts")
+    arriving = keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger)
+    # One row of state per processor and day.
+    daily = weighted_volumes(arriving, repeated, ("date",))
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        volumes = resolve_keys(state, merchants)
-        publish_table(reports.daily_processor_volume(volumes), report_folder, "daily_processor_volume")
+        publish_table(reports.daily_processor_volume(state), report_folder, "daily_processor_volume")
 
     return (
         daily.writeStream.outputMode("complete")

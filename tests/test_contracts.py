@@ -44,3 +44,8 @@ def test_run_models_counts_and_reruns(spark, small_dir):
     want = duck(small_dir).execute(reference_sql("run_models")).fetchall()
     assert_same_rows(first, want)
     assert_same_rows(jobs.run_models(spark, small_dir).collect(), want)
+
+
+def test_models_replace_the_previous_build(spark, small_dir, scratch):
+    counts = [jobs.run_models(spark, small_dir, scratch).collect() for _ in range(2)]
+    assert_same_rows(*counts)

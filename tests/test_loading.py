@@ -121,7 +121,7 @@ def test_check_types_reports_type_rules_only(spark, scratch):
     assert csv_feeds.check_types(spark, good).count() == 0
 
 
-def test_empty_typed_fields_load_as_null(spark, scratch):
+def test_empty_integer_and_time_fields_load_as_null(spark, scratch):
     # Made-up rows: quoted empty strings in integer, timestamp and JSON columns.
     text = STRIPE_HEADER + 'ch_1,"",usd,succeeded,card,visa,0007,a@example.com,US,acct_1,"",""\n'
     exports = {"stripe_transactions": write(scratch, "stripe.csv", text)}
@@ -129,4 +129,28 @@ def test_empty_typed_fields_load_as_null(spark, scratch):
     raw = os.path.join(scratch, "raw")
     csv_feeds.load_exports(spark, exports, raw, os.path.join(scratch, "staging"))
     row = csv_feeds.read_loaded(spark, raw, "stripe_transactions").collect()[0]
-    assert row.amount is None and row.created_at is None and row.metadata is None
+    assert row.amount is None and row.created_at is None and row.metadata == ""
+
+
+@pytest.mark.parametrize(
+    ("column", "value", "rule"),
+    [
+        ("amount", "12\n", "integer"), ("created_at", "2024-06-01 00:00:00\n", "timestamp"), ("currency", "EUR \n", "length"),
+        *(("metadata", text, "json") for text in ("{} junk", "{}{}", "{},{}", "{}] x", "[1", "")),
+        *(("metadata", text, "json") for text in ('{"a": [1, 2]}', "[]", "null", "1.50", '"text"')),
+    ],
+)
+def test_whole_fields_must_parse(spark, column, value, rule):
+    # Made-up rows: text after a complete value, and final line feeds, which patterns easily miss.
+    names = csv_feeds.text_schema("stripe_transactions").fieldNames()
+    text = spark.createDataFrame([tuple(value if n == column else None for n in names)], csv_feeds.text_schema("stripe_transactions"))
+    rejects = [(r.column_name, r.rule) for r in csv_feeds.validate(text, "stripe_transactions").first()[csv_feeds.REJECTS]]
+    valid = column == "metadata" and value in ("", '{"a": [1, 2]}', "[]", "null", "1.50", '"text"')
+    assert rejects == ([] if valid else [(column, rule)])
+
+
+def test_uuid_with_a_line_feed_is_rejected(spark):
+    names = csv_feeds.text_schema("processors").fieldNames()
+    value = "123e4567-e89b-12d3-a456-426614174000\n"
+    text = spark.createDataFrame([tuple(value if n == "id" else None for n in names)], csv_feeds.text_schema("processors"))
+    assert [r.rule for r in csv_feeds.validate(text, "processors").first()[csv_feeds.REJECTS]] == ["uuid"]

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import time
+
 import pytest
 
 from conflux import jobs
+from conflux.functions.columns import build_time
+from conflux.operators import reports
 from conflux.reference_sql import reference_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -134,3 +140,27 @@ def test_reports_from_stored_marts_match_reference(spark, odd_dir, scratch):
     for name in reporting.REPORTS:
         stored = spark.read.parquet(os.path.join(reports_dir, f"{name}.parquet")).collect()
         assert_same_rows(stored, con.execute(reference_sql(name)).fetchall())
+
+
+def test_lookups_and_build_times_ignore_the_time_zone_of_the_process(spark):
+    rows = [("2024-05-31 23:59:59",), ("2024-06-01 00:00:00",), ("2024-06-30 23:59:59",), ("2024-07-01 00:00:00",)]
+    table = spark.createDataFrame(rows, "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS created_at")
+    before, zone = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        os.environ["TZ"] = "America/Los_Angeles"
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        june = reports.time_range(dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
+        assert table.where(june).count() == 2
+        built = spark.range(1).select(build_time(dt.datetime(2024, 6, 1)).cast("double").alias("s")).first().s
+        assert built == dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc).timestamp()
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_reports_without_merchants_do_not_shuffle_by_merchant(spark, small_dir):
+    plan = jobs.daily_processor_volume(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("merchant" in line or "account" in line for line in shuffles)
