@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from conflux.llm.components import connected_components
 from conflux.llm.storage import broadcast_if_small, stored
-from conflux.llm.text_arrays import mix, slices, split_words, window_hashes
+from conflux.llm.text_arrays import mix, split_words, text_slices, window_hashes
 
 #: Characters of text whose n-grams meet in one column block.
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 8 << 20
 #: Rows of one side of a pair of row blocks.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 _COLUMNS = 4096
 
 
@@ -89,10 +89,8 @@ def _shared_counts(rows: DataFrame, size: int, blocks: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for low, high in slices(texts):
-                yield from _packed_columns(ids[low:high], *_distinct_grams(texts[low:high], size), blocks)
+        for part, texts in text_slices(batches):
+            yield from _packed_columns(part.column(0).to_numpy(zero_copy_only=False), *_distinct_grams(texts, size), blocks)
 
     def count(block: pd.DataFrame) -> pd.DataFrame:
         gram = np.concatenate([np.frombuffer(x, np.uint32) for x in block["grams"]])
@@ -169,17 +167,15 @@ def _sets(rows: DataFrame, size: int) -> DataFrame:
     """(id, n, mark, grams): the sorted n-gram hashes of each text, and a mark that equal sets share."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for low, high in slices(texts):
-                text, gram = _distinct_grams(texts[low:high], size)
-                cuts = np.searchsorted(text, np.arange(high - low + 1))
-                n = np.diff(cuts)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(gram ^ np.uint64(0xA5A5)), dtype=np.uint64)])
-                mark = mix(sums[cuts[1:]] - sums[cuts[:-1]] + n.astype(np.uint64))
-                grams = [gram[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                out = pa.table({"id": ids[low:high], "n": n.astype(np.int64), "mark": mark.view(np.int64), "grams": grams})
-                yield from out.filter(pa.array(n > 0)).to_batches()
+        for part, texts in text_slices(batches):
+            text, gram = _distinct_grams(texts, size)
+            cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+            n = np.diff(cuts)
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(gram ^ np.uint64(0xA5A5)), dtype=np.uint64)])
+            mark = mix(sums[cuts[1:]] - sums[cuts[:-1]] + n.astype(np.uint64))
+            grams = [gram[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            out = pa.table({"id": part.column(0), "n": n.astype(np.int64), "mark": mark.view(np.int64), "grams": grams})
+            yield from out.filter(pa.array(n > 0)).to_batches()
 
     return rows.mapInArrow(build, "id long, n long, mark long, grams binary")
 

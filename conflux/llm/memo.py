@@ -15,7 +15,7 @@ class PartEncoder:
     worked out once per call. So memory is bounded and results are the same at any limit.
     """
 
-    def __init__(self, encode: Callable[[list[Part]], list[bytes]], limit: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list[Part]], list[bytes]], limit: int = 200_000) -> None:
         self.encode, self.limit = encode, limit
         self.known: dict[Part, bytes] = {}
 

@@ -87,8 +87,8 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
         encode, ranks, task = _encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            for low in range(0, batch.num_rows, 1024):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(low, 1024).columns)
+            for low in range(0, batch.num_rows, 512):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(low, 512).columns)
                 rows = []
                 for doc_id, ids in zip(doc_ids, encode([(t or "").encode("utf-8", "replace").split() for t in texts])):
                     ids += end

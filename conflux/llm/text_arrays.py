@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 _IS_SEPARATOR = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SEPARATORS, np.uint8))
@@ -75,6 +76,16 @@ def slices(texts: Sequence[str | None], max_chars: int = 1 << 21) -> Iterator[tu
         yield first, len(texts)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Parts of Arrow batches whose texts (the last column) are moderate in number and size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
+            texts = part.column(part.num_columns - 1).to_pylist()
+            for low, high in slices(texts):
+                yield part.slice(low, high - low), texts[low:high]
+
+
 def split_words(texts: Sequence[str | None], fold_case: bool = False) -> Words:
     """Words of all texts; None counts as empty. ``fold_case`` makes A-Z hash as a-z."""
     encoded = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
