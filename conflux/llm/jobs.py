@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.llm import byte_bpe, exact_search, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
+from conflux.llm.storage import small_batches
 from conflux.session import new_work_folder
 from conflux.sources.tables import scan
 
@@ -67,7 +68,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document encoded to byte-level BPE ids and decoded again: number of ids, and hashes of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    ids = scan(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    ids = small_batches(scan(spark, folder, "documents")).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     return ids.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
