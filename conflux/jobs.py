@@ -15,13 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from conflux import providers, schemas
-from conflux.operators import conform, contracts, diagnostics, marts, reports
+from conflux.operators import conform, contracts, deliveries, diagnostics, marts, reports
+from conflux.operators.profile import profile
 from conflux.plans import models, reporting
 from conflux.providers import ProviderSpec
 from conflux.session import checkpoint_root, new_work_folder
 from conflux.sources import jdbc
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
-from conflux.sources.tables import read_raw, scan
+from conflux.sources.tables import read_deliveries, read_raw, scan, table_path
 
 # Parameters of the lookup jobs.
 LOOKUP_MONTH = (dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
@@ -41,12 +42,16 @@ def _volumes(spark: SparkSession, raw_folder: str, report: str) -> tuple[dict[st
     return raw, marts.transactions_volumes(raw, reports.dimensions_of(report))
 
 
+def _repeated_accounts(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+    folder = new_work_folder(spark, "lookups")
+    publish_table(conform.repeated_accounts(raw["merchants"]), folder, "repeated_accounts")
+    return scan(spark, folder, "repeated_accounts")
+
+
 def _plain_volumes(spark: SparkSession, raw_folder: str, report: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Raw tables and the fact rolled up for a ``report`` that names no merchant."""
     raw = read_raw(spark, raw_folder)
-    folder = new_work_folder(spark, "lookups")
-    publish_table(conform.repeated_accounts(raw["merchants"]), folder, "repeated_accounts")
-    return raw, marts.plain_volumes(raw, scan(spark, folder, "repeated_accounts"), reports.dimensions_of(report))
+    return raw, marts.plain_volumes(raw, _repeated_accounts(spark, raw), reports.dimensions_of(report))
 
 
 def processor_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -144,8 +149,9 @@ def approx_merchant_count_by_processor(spark: SparkSession, raw_folder: str) ->
 
 def approx_amount_percentiles_by_processor(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile amounts per processor."""
-    raw, fact = _fact(spark, raw_folder)
-    return reports.approx_amount_percentiles_by_processor(fact, raw["processors"])
+    raw = read_raw(spark, raw_folder)
+    rows = marts.fact_without_merchants(raw, _repeated_accounts(spark, raw))
+    return reports.approx_amount_percentiles_by_processor(rows, raw["processors"])
 
 
 def transactions_for_merchant_month(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -324,6 +330,16 @@ def check_length(spark: SparkSession, raw_folder: str) -> DataFrame:
     return contracts.check_length(read_raw(spark, raw_folder))
 
 
+def check_mart_length(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Longest value and violations of every string column with a declared limit in the three marts."""
+    raw = read_raw(spark, raw_folder)
+    return contracts.check_mart_length({
+        "processors": marts.processors_dimension(raw),
+        "merchants": marts.merchants_dimension(raw),
+        "transactions": marts.fact_without_merchants(raw, _repeated_accounts(spark, raw)),
+    })
+
+
 # ---------------------------------------------------------------- staging diagnostics
 
 
@@ -376,3 +392,53 @@ def publish_reports(spark: SparkSession, raw_folder: str) -> DataFrame:
     root = new_work_folder(spark, "reports")
     models.run_models(spark, read_raw(spark, raw_folder), f"{root}/marts")
     return reporting.publish_reports(spark, f"{root}/marts", f"{root}/reports")
+
+
+# ---------------------------------------------------------------- payments and stored marts
+
+
+def latest_status_per_transaction(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """One row per payment with the status of its last delivery."""
+    return deliveries.latest_status_per_transaction(read_deliveries(spark, raw_folder))
+
+
+def status_transitions(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """How payments change status from one delivery to the next, per processor."""
+    return deliveries.status_transitions(read_deliveries(spark, raw_folder))
+
+
+def publish_valid_transactions(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
+    """Build the fact, then store each payment once with its final status, and refused rows apart."""
+    folder = _mart_folder(spark, mart_folder)
+    fact = build_transactions_mart(spark, raw_folder, folder)
+    processors = read_raw(spark, raw_folder, ["processors"])["processors"]
+    return models.publish_valid_transactions(spark, fact, processors, read_deliveries(spark, raw_folder), folder)
+
+
+def reconcile_feeds_with_fact(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
+    """Compare the feeds with the fact stored in ``mart_folder``, by month; without one, build it first."""
+    if mart_folder:
+        fact = read_fact(spark, table_path(mart_folder, "transactions"))
+    else:
+        fact = build_transactions_mart(spark, raw_folder, new_work_folder(spark, "marts"))
+    return diagnostics.reconcile_feeds_with_fact(read_raw(spark, raw_folder), fact)
+
+
+# The volume summary as a user writes it against the published marts.
+SUMMARY_TEXT = (
+    "SELECT p.display_name, COUNT(*) AS count, SUM(t.amount) AS total "
+    "FROM transactions t JOIN processors p ON t.processor_id = p.id GROUP BY p.display_name"
+)
+
+
+def query_marts_by_name(spark: SparkSession, raw_folder: str, text: str = SUMMARY_TEXT) -> DataFrame:
+    """Build the marts, publish them by name and run a user's SQL text in a session that did not build them."""
+    folder = new_work_folder(spark, "marts")
+    models.run_models(spark, read_raw(spark, raw_folder), folder)
+    models.publish_names(spark, folder)
+    return spark.newSession().sql(text)
+
+
+def profile_raw_tables(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Rows, NULLs, distinct values, commonest value and text lengths of every raw column."""
+    return profile(read_raw(spark, raw_folder))

@@ -213,6 +213,13 @@ def repeated_accounts(merchants: DataFrame) -> DataFrame:
     return counted.agg(F.count("*").alias("__accounts")).where("__accounts > 1")
 
 
+def repeat_by_accounts(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of a keyed feed as often as the fact has them, without looking up any account."""
+    cond = (keyed["processor_id"] == repeated["__account_processor"]) & (keyed[MERCHANT_KEY] == repeated["__account_key"])
+    copies = F.explode(F.array_repeat(F.lit(True), F.coalesce("__accounts", F.lit(1)).cast("int")))
+    return keyed.join(repeated, cond, "left").select(*[keyed[c] for c in keyed.columns], copies.alias("__copy")).drop("__copy")
+
+
 def weighted_volumes(keyed: DataFrame, repeated: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
     """A keyed feed rolled up to (processor_id, *dims), for reports that name no merchant.
 
@@ -243,7 +250,8 @@ def apply_defaults(
     omitted columns take their declared default, and omitted columns without one are NULL.
 
     A default never replaces a NULL of a present column. ``"now"`` stands for the build time,
-    one value shared by every row and column. UUID columns are stored lower-case.
+    one value shared by every row and column, and ``"uuid"`` for a new random id per row.
+    UUID columns are stored lower-case.
     """
     present = set(df.columns)
     now = build_time(as_of)
@@ -253,7 +261,7 @@ def apply_defaults(
             value = uuid_key(f.name) if f.name in uuid_columns else F.col(f.name)
         elif f.name in defaults:
             default = defaults[f.name]
-            value = now if default == "now" else F.lit(default)
+            value = {"now": now, "uuid": random_id()}.get(default, F.lit(default))
         else:
             value = F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
@@ -269,6 +277,14 @@ def stage_processors(raw: DataFrame, as_of: dt.datetime | None = None) -> DataFr
     return apply_defaults(raw, schemas.PROCESSORS, schemas.PROCESSOR_DEFAULTS, as_of)
 
 
+def complete_merchants(accounts: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Accounts to add to the registry, completed to the 25-column merchant contract.
+
+    Accounts delivered without an ``id`` get a new random one; delivered ids stay.
+    """
+    return apply_defaults(accounts, schemas.MERCHANTS, schemas.MERCHANT_DEFAULTS, as_of, ("id", "processor_id"))
+
+
 def stage_merchants(raw: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Widen the merchant registry to the 25-column dimension.
 

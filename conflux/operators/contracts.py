@@ -211,6 +211,32 @@ def check_length(
     return union_all(frames).where((F.col("trimmed") + F.col("rejected")) > 0)
 
 
+def check_mart_length(
+    marts: Marts, limits: Mapping[str, Mapping[str, int]] = schemas.MART_LENGTH_LIMITS
+) -> DataFrame:
+    """One row per limited mart column, with or without violations.
+
+    ``longest`` is the length of the longest value. ``trimmed`` counts the values over the limit
+    whose excess is only spaces, ``rejected`` the others. One scan per table.
+    """
+    frames = []
+    for table, columns in limits.items():
+        measures = []
+        for column, limit in columns.items():
+            length, fitted = F.char_length(column), F.char_length(fit_to_length(column, limit))
+            measures.append(
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.lit(limit).alias("max_length"),
+                    F.max(length).alias("longest"),
+                    F.count_if((length > limit) & (fitted <= limit)).alias("trimmed"),
+                    F.count_if(fitted > limit).alias("rejected"),
+                )
+            )
+        frames.append(marts[table].agg(F.array(*measures).alias("m")).select(F.lit(table).alias("table_name"), F.inline("m")))
+    return union_all(frames)
+
+
 def fit_to_length(c: Column | str, limit: int) -> Column:
     """Cut a value whose excess over ``limit`` is only spaces; leave every other value alone."""
     c = F.col(c) if isinstance(c, str) else c

@@ -20,6 +20,7 @@ from conflux.operators.conform import (
     dimension_columns,
     keyed_feed,
     resolve_keys,
+    repeat_by_accounts,
     rollup_keys,
     stage,
     stage_merchants,
@@ -106,6 +107,16 @@ def plain_volumes(
     return union_feeds(weighted_volumes(keyed_feed(raw[p.source_table], raw["processors"], p), repeated, dims) for p in providers)
 
 
+def fact_without_merchants(
+    raw: Mapping[str, DataFrame], repeated: DataFrame, providers: Iterable[ProviderSpec] = PROVIDERS
+) -> DataFrame:
+    """The fact's rows with the columns that feeds fill, but for the merchant account.
+
+    ``repeated`` is the stored result of :func:`conform.repeated_accounts`.
+    """
+    return union_feeds(repeat_by_accounts(keyed_feed(raw[p.source_table], raw["processors"], p), repeated) for p in providers)
+
+
 def volumes_of_fact(fact: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
     """A stored or streamed fact rolled up to (processor_id, merchant_id, *dims)."""
     return fact.groupBy("processor_id", "merchant_id", *dimension_columns(dims)).agg(*volume_measures())

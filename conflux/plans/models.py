@@ -11,10 +11,13 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from conflux import schemas
 from conflux.functions.frames import row_counts
-from conflux.operators import marts
+from conflux.operators import acceptance, marts
 from conflux.operators.conform import ID_LATER, ID_RANDOM
+from conflux.operators.deliveries import latest_status_per_transaction
 from conflux.plans.parallel import run_all
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
@@ -68,6 +71,36 @@ def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def publish_names(spark: SparkSession, folder: str) -> None:
+    """Publish the stored marts of ``folder`` in the session catalog's current database, as processors, merchants and transactions.
+
+    Each name is a view over the mart's files, so it shows the latest build at the time of each
+    query, with the columns in contract order. Other sessions of the application find the names
+    at once; later applications do if Spark has a persistent catalog (Hive support).
+    """
+    for name in MART_NAMES:
+        columns = ", ".join(f"`{c}`" for c in schemas.MART_SCHEMAS[name].fieldNames())
+        path = table_path(folder, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def publish_valid_transactions(
+    spark: SparkSession, fact: DataFrame, processors: DataFrame, deliveries: DataFrame, folder: str
+) -> DataFrame:
+    """Write ``valid_transactions`` and ``refused_transactions`` to ``folder``, replacing the last build.
+
+    Refused rows carry the rule they break (:func:`acceptance.judge_transactions`). Returns the
+    accepted rows as stored.
+    """
+    judged = acceptance.judge_transactions(fact, processors, latest_status_per_transaction(deliveries)).persist()
+    try:
+        publish_table(judged.where(F.col(acceptance.RULE).isNull()).drop(acceptance.RULE), folder, "valid_transactions")
+        publish_table(judged.where(F.col(acceptance.RULE).isNotNull()), folder, "refused_transactions")
+    finally:
+        judged.unpersist()
+    return spark.read.schema(schemas.STAGED_TRANSACTIONS).parquet(table_path(folder, "valid_transactions"))
+
+
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(table_name, row_count)`` of the stored marts."""
     stored = read_marts(spark, folder)

@@ -103,6 +103,11 @@ RAW_LENGTH_LIMITS: dict[str, dict[str, int]] = {
     },
 }
 
+# Every row that the processors delivered, in order of arrival.
+DELIVERIES = _struct([
+    ("delivery_id", L), ("processor", S), ("transaction_id", S), ("status", S), ("exported_at", NTZ),
+])
+
 # Columns whose text must be a UUID, and columns holding JSON text.
 RAW_UUID_COLUMNS: dict[str, tuple[str, ...]] = {
     "processors": ("id",),
@@ -189,8 +194,24 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("transactions", "merchant_id", "merchants"),
 )
 
-# Declared column defaults of the processor contract. "now" is the build time.
+# Declared string limits of the marts, in characters.
+MART_LENGTH_LIMITS: dict[str, dict[str, int]] = {
+    "processors": {"name": 100, "display_name": 100, "environment": 20},
+    "merchants": {
+        "external_merchant_id": 255, "merchant_code": 100, "legal_name": 255,
+        "display_name": 255, "country": 2, "status": 50,
+    },
+    "transactions": {
+        "transaction_id": 255, "merchant_reference_number": 255, "transaction_type": 50,
+        "status": 50, "currency": 3, "payment_method_type": 50, "network": 50,
+        "customer_country": 2,
+    },
+}
+
+# Declared column defaults. "now" is the build time, "uuid" a new random id per row.
+MERCHANT_DEFAULTS: dict[str, object] = {"id": "uuid", "created_at": "now", "updated_at": "now"}
 PROCESSOR_DEFAULTS: dict[str, object] = {
+    "id": "uuid",
     "supports_partial_capture": False,
     "supports_partial_refund": True,
     "supports_recurring": False,

@@ -31,3 +31,8 @@ def read_raw(spark: SparkSession, folder: str, names: Iterable[str] = schemas.RA
     file footers, which matters when a table has many files.
     """
     return {name: spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(folder, name)) for name in names}
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that the processors delivered, numbered in order of arrival."""
+    return spark.read.schema(schemas.DELIVERIES).parquet(table_path(folder, "deliveries"))

@@ -13,7 +13,7 @@ from conflux.session import build_session
 
 RAW = (
     "processors", "merchants", "stripe_transactions", "adyen_transactions",
-    "rapyd_transactions", "checkout_transactions",
+    "rapyd_transactions", "checkout_transactions", "deliveries",
 )
 
 

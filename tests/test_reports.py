@@ -31,6 +31,12 @@ REPORTS = [
     "business_totals_by_merchant_code",
     "merchant_accounts_by_business",
     "find_by_merchant_reference",
+    "latest_status_per_transaction",
+    "status_transitions",
+    "reconcile_feeds_with_fact",
+    "check_mart_length",
+    "duplicate_transaction_ids",
+    "profile_raw_tables",
 ]
 
 
