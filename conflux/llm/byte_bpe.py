@@ -8,6 +8,7 @@ of lowest rank, found by hashed lookup of all neighbouring pairs, and the matrix
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -20,6 +21,8 @@ from conflux.llm.memo import PartEncoder
 
 #: Splits text into contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for text of ASCII characters only, which the standard library splits much faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 
 _NONE = np.int32(1 << 30)
 _CELLS = 1 << 18
@@ -34,6 +37,7 @@ class ByteBPE:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.split = regex.compile(pattern).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall if pattern == PATTERN else self.split
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -106,8 +110,11 @@ class ByteBPE:
             lowest = ranks.min(axis=1)
             done = lowest == _NONE
             if done.any():
-                for row, values in zip(rows[done], ids[done]):
-                    out[row] = values[values >= 0].astype("<u4").tobytes()
+                final = ids[done]
+                keep = final >= 0
+                data, ends = final[keep].astype("<u4").tobytes(), (np.cumsum(keep.sum(axis=1)) * 4).tolist()
+                for row, start, end in zip(rows[done].tolist(), [0, *ends], ends):
+                    out[row] = data[start:end]
                 rows, ids, ranks, lowest = rows[~done], ids[~done], ranks[~done], lowest[~done]
                 if not len(rows):
                     return
@@ -138,7 +145,7 @@ class ByteBPE:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; None counts as empty."""
         texts = list(texts)
-        groups = ([self.split(t) if t else [] for t in texts[low : low + 128]] for low in range(0, len(texts), 128))
+        groups = ([(self.split_ascii if t.isascii() else self.split)(t) if t else [] for t in texts[low : low + 128]] for low in range(0, len(texts), 128))
         return [ids for group in groups for ids in self.join(group)]
 
     def decode(self, ids: bytes) -> bytes:
