@@ -50,12 +50,11 @@ def run_pipeline(
     landing_folder: str,
     output_root: str,
     as_of: dt.datetime | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Run load, models, audit and report; returns the stored summary, busiest first."""
     layers = layer_folders(output_root)
     staging = f"{layers['staging']}/{uuid.uuid4().hex[:12]}"
-    load_exports(spark, landed_exports(landing_folder), layers["raw"], staging, mode="overwrite", multiline=multiline)
+    load_exports(spark, landed_exports(landing_folder), layers["raw"], staging, mode="overwrite")
     raw = read_raw(spark, layers["raw"])
     models.run_models(spark, raw, layers["marts"], as_of=as_of)
     stored = models.read_marts(spark, layers["marts"])

@@ -12,6 +12,9 @@ JSON must be one valid document, UUIDs must have 32 hex digits, booleans must us
 the accepted words, strings must fit their declared length (an excess made only of spaces
 is cut instead), and every line must have the header's number of fields.
 
+Each export is first read as plain lines. If no line holds an odd number of quotes, no field
+spans lines, so many tasks can parse the file; otherwise one task parses it whole.
+
 A load parses each file once into a staging copy that carries, per row, the list of broken
 rules. Only when no row of any file breaks a rule are the staged rows appended (or, for a
 rebuild, written over) the raw tables, so a bad file writes nothing to the raw layer.
@@ -20,6 +23,7 @@ rebuild, written over) the raw tables, so a bad file writes nothing to the raw l
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +79,29 @@ def text_schema(table: str) -> StructType:
     return StructType([*fields, StructField(CORRUPT, StringType(), True)])
 
 
+@dataclass(frozen=True)
+class ExportLines:
+    """Whether fields of an export span lines, and how many lines are blank if none does."""
+
+    multiline: bool
+    blank: int
+
+
+def inspect_lines(spark: SparkSession, path: str) -> ExportLines:
+    """Look through an export's lines, in as many tasks as its size calls for.
+
+    Spark's parser skips blank lines, so they are counted here. Where fields span lines, a blank
+    line may belong to a field, and none is counted.
+    """
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    odd, blank = spark.read.text(path).agg(F.count_if(quotes % 2 == 1), F.count_if(F.trim("value") == "")).first()
+    return ExportLines(odd > 0, 0 if odd else blank)
+
+
 def read_export_text(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read an export (file or folder of files) as text columns bound by position.
 
-    ``multiline`` lets quoted fields span lines; such files cannot be split, so turn it off
-    for large exports known to have no embedded newlines.
+    ``multiline`` lets quoted fields span lines; one task then parses each file.
     """
     return (
         spark.read.options(**CSV_READ_OPTIONS)
@@ -166,10 +188,22 @@ def reject_counts(validated: Mapping[str, DataFrame], rules: tuple[str, ...] | N
     return out.where(F.col("rule").isin(*rules)) if rules else out
 
 
-def check_types(spark: SparkSession, exports: Mapping[str, str], multiline: bool = True) -> DataFrame:
+def _inspect_all(spark: SparkSession, exports: Mapping[str, str]) -> dict[str, ExportLines]:
+    found: dict[str, ExportLines] = {}
+    run_all({t: (lambda t=t, p=p: found.update({t: inspect_lines(spark, p)})) for t, p in exports.items()})
+    return found
+
+
+def check_types(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
     """Fields of the exports that do not parse as their declared type, and bad lines."""
-    validated = {t: validate(read_export_text(spark, p, t, multiline), t) for t, p in exports.items()}
-    return reject_counts(validated, TYPE_RULES)
+    lines = _inspect_all(spark, exports)
+    validated = {t: validate(read_export_text(spark, p, t, lines[t].multiline), t) for t, p in exports.items()}
+    blank = [(t, "*", "field_count", found.blank) for t, found in lines.items() if found.blank]
+    rejected = reject_counts(validated, TYPE_RULES)
+    if not blank:
+        return rejected
+    both = rejected.unionByName(spark.createDataFrame(blank, "table_name string, column_name string, rule string, rejected long"))
+    return both.groupBy("table_name", "column_name", "rule").agg(F.sum("rejected").alias("rejected"))
 
 
 def load_exports(
@@ -178,7 +212,6 @@ def load_exports(
     raw_folder: str,
     staging_folder: str,
     mode: str = "append",
-    multiline: bool = True,
 ) -> DataFrame:
     """Validate every export, then write all of them to the raw tables, or none.
 
@@ -191,8 +224,10 @@ def load_exports(
         raise ValueError("mode must be 'append' or 'overwrite'")
     staged_paths = {table: table_path(staging_folder, table) for table in exports}
 
+    lines = _inspect_all(spark, exports)
+
     def stage_one(table: str) -> None:
-        parsed = validate(read_export_text(spark, exports[table], table, multiline), table)
+        parsed = validate(read_export_text(spark, exports[table], table, lines[table].multiline), table)
         parsed.write.mode("overwrite").parquet(staged_paths[table])
 
     run_all({table: (lambda t=table: stage_one(t)) for table in exports})
@@ -201,6 +236,7 @@ def load_exports(
         (r.table_name, r.column_name, r.rule, int(r.rejected))
         for r in reject_counts(staged).orderBy("table_name", "column_name", "rule").collect()
     ]
+    violations += [(t, "*", "field_count", found.blank) for t, found in lines.items() if found.blank]
     if violations:
         raise LoadRejected(violations)
     run_all(

@@ -154,3 +154,25 @@ def test_uuid_with_a_line_feed_is_rejected(spark):
     value = "123e4567-e89b-12d3-a456-426614174000\n"
     text = spark.createDataFrame([tuple(value if n == "id" else None for n in names)], csv_feeds.text_schema("processors"))
     assert [r.rule for r in csv_feeds.validate(text, "processors").first()[csv_feeds.REJECTS]] == ["uuid"]
+
+
+def test_exports_without_spanning_fields_are_split_and_blank_lines_rejected(spark, scratch):
+    # Made-up rows, enough for several splits once a split is small.
+    line = 'ch_{},1,usd,succeeded,card,visa,0007,a@example.com,US,acct_1,2024-01-01 00:00:01,"{{""a"": ""b,c""}}"\n'
+    plain = write(scratch, "plain.csv", STRIPE_HEADER + "".join(map(line.format, range(2000))))
+    spanning = write(scratch, "spanning.csv", GOOD_STRIPE)
+    assert csv_feeds.inspect_lines(spark, plain) == csv_feeds.ExportLines(False, 0)
+    assert csv_feeds.inspect_lines(spark, spanning) == csv_feeds.ExportLines(True, 0)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        split, whole = (csv_feeds.read_export_text(spark, plain, "stripe_transactions", multiline) for multiline in (False, True))
+        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert split.count() == 2000 and split.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    blank = {"stripe_transactions": write(scratch, "blank.csv", STRIPE_HEADER + line.format(1) + "\n" + line.format(2) + "  \n")}
+    assert [tuple(r) for r in csv_feeds.check_types(spark, blank).collect()] == [("stripe_transactions", "*", "field_count", 2)]
+    with pytest.raises(csv_feeds.LoadRejected):
+        csv_feeds.load_exports(spark, blank, os.path.join(scratch, "raw"), os.path.join(scratch, "staging"))
+    assert not os.path.exists(os.path.join(scratch, "raw"))
