@@ -1,10 +1,11 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one site share a template, so their article sits at the same place. Each page's
-containers are scored by the text they hold; each page votes, with that score, for the
-generalised path of its best container (tags and classes without numbers). Spark sums the
-votes per host, and every page is read again at its host's winning path. A page that lacks
-the path falls back to its own best container.
+containers are scored by the text they hold. From the best one the page climbs to the element
+that holds the whole article, its title and other sections too, and votes, with that score, for
+the element's generalised path (tags and classes without numbers). Spark sums the votes per host,
+and every page is read again at its host's winning path. A page that lacks the path falls back
+to its own article.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def _reading(tag: str, marks: tuple[tuple[str, ...], ...]) -> tuple[bool, str, f
     return hidden, ".".join([tag, *sorted(classes)]), 2.0 if tag in ("article", "main") else 1.5 if _ARTICLE.search(text) else 1.0
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     path: str
@@ -67,6 +68,8 @@ class _Element:
     blocks: list[int] = field(default_factory=list)
     text: int = 0
     linked: int = 0
+    parent: _Element | None = None
+    titled: bool = False
 
 
 class _Page:
@@ -124,6 +127,11 @@ class _Page:
         hidden, kind, hint = _reading(tag, tuple(_ATTRIBUTE.findall(attributes)) if attributes else ())
         parent = self.open[-1]
         element = _Element(tag, f"{parent.path}/{kind}" if tag in _CONTAINERS else parent.path, hidden or parent.hidden, hint)
+        around = [e for e in self.open if e.tag in _CONTAINERS or not e.tag] if tag in _CONTAINERS or tag == "h1" else []
+        element.parent = around[-1] if around else None
+        if tag == "h1" and not element.hidden:
+            for e in around:
+                e.titled = True
         self.open.append(element)
         self.links += tag == "a"
         if tag in _CONTAINERS and not element.hidden:
@@ -155,6 +163,31 @@ class _Page:
         score, i = max(scored)
         return score, self.containers[-i]
 
+    def article(self) -> tuple[float, _Element]:
+        """The element that holds the whole article around the best container, and that container's score."""
+        score, best = self.best()
+        whole = {id(e): [e.text, e.linked] for e in self.containers}
+        for e in reversed(self.containers[1:]):
+            for k in (0, 1):
+                whole[id(e.parent)][k] += whole[id(e)][k]
+
+        def adds_text(outer: _Element, inner: _Element) -> bool:
+            text, linked = (a - b for a, b in zip(whole[id(outer)], whole[id(inner)]))
+            return text > 2 * linked
+
+        around = [best]
+        while around[-1].parent is not None:
+            around.append(around[-1].parent)
+        top = next((e for e in reversed(around) if e.tag == "article"), None)
+        main = next((e for e in reversed(around) if e.tag == "main"), None)
+        if main and (top is None or adds_text(main, top)):
+            top = main
+        if top is None:
+            top = next((e for e in around[1:] if adds_text(e, best)), best)
+            # A title outside is worth the links that may stand beside it.
+            top = next((e for e in around[around.index(top) :] if e.titled), top)
+        return score, top
+
     def text_of(self, elements: list[_Element]) -> str:
         return " ".join(self.blocks[i] for i in sorted({i for e in elements for i in e.blocks}))
 
@@ -164,7 +197,7 @@ def _read(html: str | None) -> _Page:
 
 
 def _votes(htmls: pd.Series) -> pd.DataFrame:
-    best = [_read(h).best() for h in htmls]
+    best = [_read(h).article() for h in htmls]
     return pd.DataFrame({"path": [e.path for _, e in best], "score": [float(s) for s, _ in best]})
 
 
@@ -173,7 +206,7 @@ def _extract(htmls: pd.Series, paths: pd.Series) -> pd.Series:
     for html, path in zip(htmls, paths):
         page = _read(html)
         agreed = [e for e in page.containers if e.path == path and e.blocks] if isinstance(path, str) else []
-        out.append(page.text_of(agreed or [page.best()[1]]))
+        out.append(page.text_of(agreed or [page.article()[1]]))
     return pd.Series(out, dtype=object)
 
 
