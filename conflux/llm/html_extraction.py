@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from conflux.llm.storage import stored
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("head script style noscript template svg math iframe object canvas nav header footer aside form button select textarea dialog menu".split())
+_HIDDEN = frozenset("head script style noscript template svg math iframe object canvas button select textarea".split())
+#: Parts beside an article, and parts that may also be wrapped around one.
+_BESIDE, _WRAPPING = frozenset("nav footer aside dialog menu".split()), frozenset("header form".split())
 _BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
     "table caption thead tbody tfoot tr td th address details summary hr header footer nav aside form fieldset".split()
@@ -38,6 +40,11 @@ _BOILERPLATE = re.compile(
     r"comments?|respond|replies|disqus|pagination|pager|toolbar|copyright|legal|skip-link|hidden|sr-only)([\s_-]|$)",
     re.IGNORECASE,
 )
+#: Names of lists below an article, which can be longer than the article itself.
+_BELOW = re.compile(r"(^|[\s_-])(related|recommend\w*|comments?|respond|replies|disqus)([\s_-]|$)", re.IGNORECASE)
+#: Names that tell what a layout has or lacks, such as has-sidebar.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+_HEADER = re.compile(r"(?<![^\s_-])(?:header|masthead)(?![^\s_-])", re.IGNORECASE)
 _ARTICLE = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body|text)([\s_-]|$)", re.IGNORECASE)
 #: Comments, declarations, elements whose content is not markup, and tags. Unclosed ones reach to the end.
 _MARKUP = re.compile(
@@ -49,14 +56,24 @@ _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*
 
 
 @lru_cache(maxsize=4096)
-def _reading(tag: str, marks: tuple[tuple[str, ...], ...]) -> tuple[bool, str, float]:
-    """(is no part of an article, generalised name, how much its names speak for an article)."""
+def _reading(tag: str, marks: tuple[tuple[str, ...], ...], inside: bool) -> tuple[str, str, float]:
+    """(why it is no part of an article, generalised name, how much its names speak for an article).
+
+    The reason is never, beside or wrapping, or else empty. Headers ``inside`` an article belong to it.
+    """
     names = {name.lower(): unescape(a or b or c) for name, a, b, c in marks}
     text = " ".join(names.get(k, "") for k in ("class", "id", "role"))
     whole = tag in ("html", "body", "main", "article")
-    hidden = tag in _HIDDEN or "hidden" in names or not whole and bool(_BOILERPLATE.search(text))
+    named = _LAYOUT.sub(" ", text)
+    named = "" if whole else _HEADER.sub(" ", named) if inside else named
+    if tag in _HIDDEN or "hidden" in names:
+        reason = "never"
+    elif tag in _BESIDE or _BELOW.search(named):
+        reason = "beside"
+    else:
+        reason = "wrapping" if tag in _WRAPPING and not (inside and tag == "header") or _BOILERPLATE.search(named) else ""
     classes = {re.sub(r"\d+", "", c).lower() for c in names.get("class", "").split()} - {""}
-    return hidden, ".".join([tag, *sorted(classes)]), 2.0 if tag in ("article", "main") else 1.5 if _ARTICLE.search(text) else 1.0
+    return reason, ".".join([tag, *sorted(classes)]), 2.0 if tag in ("article", "main") else 1.5 if _ARTICLE.search(text) else 1.0
 
 
 @dataclass(eq=False)
@@ -70,12 +87,21 @@ class _Element:
     linked: int = 0
     parent: _Element | None = None
     titled: bool = False
+    never: bool = False
+    unlinked: int = 0
 
 
 class _Page:
-    """Reads a page once into blocks of text, and the containers that each block lies in."""
+    """Reads a page into blocks of text, and the containers that each block lies in.
 
-    def __init__(self, html: str) -> None:
+    ``shown`` has the places of elements that count as parts of the article whatever their names say.
+    """
+
+    def __init__(self, html: str, shown: frozenset[int] = frozenset()) -> None:
+        self.shown, self.place = shown, 0
+        #: Elements that are hidden by their names, with the place and the reason; and articles with the places around them.
+        self.wrappers: list[tuple[int, str, _Element]] = []
+        self.articles: list[tuple[set[int], _Element]] = []
         self.open = [_Element("", "", False, 0.0)]
         self.containers = [self.open[0]]
         self.blocks: list[str] = []
@@ -124,9 +150,17 @@ class _Page:
             self.parts.append(" ")
         if tag in _VOID:
             return
-        hidden, kind, hint = _reading(tag, tuple(_ATTRIBUTE.findall(attributes)) if attributes else ())
+        inside = any(e.tag in ("article", "main") for e in self.open)
+        reason, kind, hint = _reading(tag, tuple(_ATTRIBUTE.findall(attributes)) if attributes else (), inside)
         parent = self.open[-1]
+        self.place += 1
+        hidden = bool(reason) and self.place not in self.shown
         element = _Element(tag, f"{parent.path}/{kind}" if tag in _CONTAINERS else parent.path, hidden or parent.hidden, hint)
+        element.never = reason == "never" or parent.never
+        if tag in ("article", "main") and not element.never:
+            self.articles.append(({place for place, _, e in self.wrappers if any(e is o for o in self.open)}, element))
+        if hidden and not element.never:
+            self.wrappers.append((self.place, reason, element))
         around = [e for e in self.open if e.tag in _CONTAINERS or not e.tag] if tag in _CONTAINERS or tag == "h1" else []
         element.parent = around[-1] if around else None
         if tag == "h1" and not element.hidden:
@@ -147,16 +181,41 @@ class _Page:
                 break
 
     def data(self, data: str) -> None:
+        if self.open[-1].never:
+            return
+        size = len(data.strip())
+        if size and not self.links:
+            for element in self.open:
+                element.unlinked += size
         if self.open[-1].hidden:
             return
         self.parts.append(unescape(data))
-        size = len(data.strip())
         for element in reversed(self.open):
             if element.tag in _CONTAINERS or not element.tag:
                 element.text += size
                 element.linked += size if self.links else 0
                 break
 
+    def around_article(self) -> frozenset[int]:
+        """Places of the hidden elements that are wrapped around the article.
+
+        They hold an article or main, or most of the page's text. Beside an article that is
+        visible, another one must hold most of the text, as lists of comments and teasers use articles too.
+        """
+        most = self.open[0].unlinked / 2
+        visible = any(not around for around, _ in self.articles)
+        out = set()
+        for place, reason, wrapper in self.wrappers:
+            held = [e for around, e in self.articles if place in around and e.unlinked]
+            if any(e.tag == "main" for e in held):
+                out.add(place)
+            elif reason == "wrapping":
+                if any(e.unlinked > most for e in held) or not visible and (held or wrapper.unlinked > most):
+                    out.add(place)
+            elif not visible and wrapper.unlinked > 1.8 * most:
+                out.add(place)
+        return frozenset(out)
+
     def best(self) -> tuple[float, _Element]:
         """The container with the most text of its own, less its links, and the score."""
         scored = [(max(0, e.text - 2 * e.linked) * e.hint, -i) for i, e in enumerate(self.containers)]
@@ -193,7 +252,9 @@ class _Page:
 
 
 def _read(html: str | None) -> _Page:
-    return _Page(html if isinstance(html, str) else "")
+    page = _Page(html if isinstance(html, str) else "")
+    shown = page.around_article()
+    return _Page(html, shown) if shown else page
 
 
 def _votes(htmls: pd.Series) -> pd.DataFrame:
