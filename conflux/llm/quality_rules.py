@@ -31,8 +31,9 @@ class CompressionBands:
     """Accepted ratios of size to compressed size, by UTF-8 size of the document.
 
     ``bands`` holds (size from, lowest ratio, highest ratio). ``chunk_band`` holds the limits
-    for each full chunk of ``chunk_bytes``; a document fails when more than ``bad_chunk_share``
-    of its chunks lie outside.
+    for each full chunk of ``chunk_bytes``, the last of which ends where the text ends and may
+    overlap the one before; a document fails when more than ``bad_chunk_share`` of its chunks lie
+    outside.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -53,7 +54,10 @@ class CompressionBands:
         ratio = len(data) / len(compressor.compress(data)) if data else 0.0
         _, low, high = self.bands[bisect_right(self.bands, len(data), key=lambda band: band[0]) - 1]
         view, size = memoryview(data), self.chunk_bytes
-        chunks = [size / len(compressor.compress(view[at : at + size])) for at in range(0, len(data) - size + 1, size)]
+        starts = [*range(0, len(data) - size + 1, size)]
+        if starts and len(data) % size:
+            starts.append(len(data) - size)
+        chunks = [size / len(compressor.compress(view[at : at + size])) for at in starts]
         bad = sum(not self.chunk_band[0] <= r <= self.chunk_band[1] for r in chunks)
         return ratio, len(chunks), bad, low <= ratio <= high and bad <= self.bad_chunk_share * len(chunks)
 
