@@ -24,8 +24,19 @@ _LETTERS = r"[^\W\d_]"
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])", re.ASCII)
 _IP = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", re.ASCII)
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
-_NUMBER = re.compile(r"(?<![\w.])(?:\+|\+?\()?\d(?:[ .()-]{0,2}\d){8,18}(?!\w)", re.ASCII)
-_DATE = re.compile(r"(?:19|20)\d\d-[01]\d-[0-3]\d\b.*", re.DOTALL)
+_DATE = re.compile(r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d)", re.ASCII)
+#: Complete formats, after which another number may follow: cards, telephone numbers, and digits without spaces.
+_TELEPHONE = r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}"
+_COMPLETE = (
+    rf"(?:(?:50|5[6-8]|6\d)\d\d(?: \d{{4}}){{3}} \d{{3}}(?![.-]?\d| \d{{3}}[ -]\d{{4}}(?!\d))|\d{{4}}(?: \d{{4}}){{3}}|\d{{4}} \d{{6}} \d{{5}}"
+    rf"|(?:\+?1[ .-]{{1,2}})?(?:{_TELEPHONE}|[2-9]\d\d \d{{3}}[ -]\d{{4}})|\(?\d(?:[.()-]{{0,2}}\d){{8,18}})(?!\w|[.()-]{{1,2}}\d)"
+)
+#: Other numbers are grouped in any way, and end where a complete one or a new area code begins.
+_NUMBER = re.compile(
+    rf"(?<![\w.])(?:{_COMPLETE}|(?!\d{{1,8}} {{1,2}}{_TELEPHONE}(?!\w))(?:\+|\+?\()?\d(?:[ .()-]{{0,2}}\d){{8}}"
+    rf"(?:(?! {{1,2}}(?:{_COMPLETE}|\(?0\d(?:[ .()-]{{0,2}}\d){{7}}))[ .()-]{{0,2}}\d){{0,10}}(?!\w))",
+    re.ASCII,
+)
 #: Forms of address by gender; names follow them.
 _MALE = "Mr|Sir|Herr|Herrn|Monsieur|Señor|Sr|Signor|г-н|господин|κύριος"
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mlle|Señora|Sra|Signora|г-жа|госпожа|κυρία"
@@ -60,7 +71,8 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         found += [(*m.span(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
     found += [(*m.span(), "ip", m[0]) for m in _IP.finditer(text)]
     found += [(*m.span(), "iban", m[0].replace(" ", "")) for m in _IBAN.finditer(text)]
-    found += [(*m.span(), "number", re.sub(r"\D", "", m[0])) for m in _NUMBER.finditer(text) if not _DATE.fullmatch(m[0])]
+    undated = _DATE.sub(lambda m: "/" * len(m[0]), text)
+    found += [(*m.span(), "number", re.sub(r"\D", "", m[0])) for m in _NUMBER.finditer(undated)]
     for m in _PERSON.finditer(text):
         words = [w for w in m[3].split() if w[0].isupper()]
         for i, word in enumerate(words):
