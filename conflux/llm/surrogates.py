@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from conflux.llm.storage import stored
 
-_LETTERS = r"[^\W\d_]"
+_CAPITALS = "".join(c for c in map(chr, [*range(0x590), *range(0x1E00, 0x2000)]) if c.isupper())
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])", re.ASCII)
 _IP = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", re.ASCII)
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
@@ -40,7 +40,11 @@ _NUMBER = re.compile(
 #: Forms of address by gender; names follow them.
 _MALE = "Mr|Sir|Herr|Herrn|Monsieur|Señor|Sr|Signor|г-н|господин|κύριος"
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mlle|Señora|Sra|Signora|г-жа|госпожа|κυρία"
-_PERSON = re.compile(rf"(?<!\w)(?:({_MALE})|({_FEMALE}))\.? ({_LETTERS}[\w'’-]+(?: {_LETTERS}[\w'’-]+)?)")
+#: Initials and capitalised words, which may begin with a short article as in al-Masri; and words that link parts of a name.
+_NAME = rf"(?!(?:{_MALE}|{_FEMALE})(?!\w))(?:[{_CAPITALS}]\.|(?:[a-z]{{1,2}}['’-])?[{_CAPITALS}][\w'’-]*)"
+_LINKS = "(?:(?:van|von|vom|der|den|de|del|della|di|da|dos|das|do|du|la|le|ter|ten|zu|zum|zur|bin|ibn|al|el|af|av|y) )*"
+_PERSON = re.compile(rf"(?<!\w)(?:({_MALE})|({_FEMALE}))\.? ({_LINKS}{_NAME}(?:(?: |(?<=\.)){_LINKS}{_NAME})*)")
+_NAMES = re.compile(rf"(?<![\w'’-]){_NAME}")
 
 #: Syllables and gendered endings of made-up names, by script.
 _SYLLABLES = {
@@ -64,7 +68,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
 
     Values are normalised so that spellings of one entity agree: addresses in lower case, numbers
     as digits. Given and family names are separate entities, so a family name on its own keeps its
-    surrogate.
+    surrogate. The family name is the last of the names that follow a form of address.
     """
     found, names = [], {}
     if "@" in text:
@@ -74,7 +78,9 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     undated = _DATE.sub(lambda m: "/" * len(m[0]), text)
     found += [(*m.span(), "number", re.sub(r"\D", "", m[0])) for m in _NUMBER.finditer(undated)]
     for m in _PERSON.finditer(text):
-        words = [w for w in m[3].split() if w[0].isupper()]
+        parts = [(n.start() + m.start(3), re.sub("['’]s?$", "", n[0].rstrip("."))) for n in _NAMES.finditer(m[3])]
+        found += [(at, at + 1, "initial", word.lower()) for at, word in parts if len(word) == 1]
+        words = [word for _, word in parts if len(word) > 1]
         for i, word in enumerate(words):
             names[word] = names[word.upper()] = "family" if i == len(words) - 1 else "male" if m[1] else "female"
     if names:
@@ -116,6 +122,8 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
         return digits
     script = "cyrillic" if re.match("[а-яё]", value) else "greek" if re.match("[α-ωά-ώ]", value) else "latin"
     syllables, male, female = _SYLLABLES[script]
+    if kind == "initial":
+        return pick([x[0] for x in syllables if x[0] != value])
     return "".join(pick(syllables) for _ in range(3 + draw // 4)) + {"male": male, "female": female}.get(kind, "")
 
 
@@ -165,8 +173,9 @@ def replaced(docs: DataFrame, key: bytes, text_col: str = "text", name: str = "c
     reverse them. NULL stays NULL with a count of 0; texts without entities stay as they are.
     Existing columns called ``name`` or ``count`` are replaced.
     """
+    # There are too few letters for every initial to get one of its own.
     def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({(k, v) for _, _, k, v in entities(t)}) if isinstance(t, str) else [] for t in texts])
+        return pd.Series([sorted({(k, v) for _, _, k, v in entities(t) if k != "initial"}) if isinstance(t, str) else [] for t in texts])
 
     mention = F.explode(F.pandas_udf(find, "array<struct<kind: string, value: string>>")(text_col)).alias("e")
     mentions = stored(docs.select(F.xxhash64(text_col).alias("_of"), mention).select("_of", "e.*").distinct(), "entities")
