@@ -2,8 +2,9 @@
 
 Random keys spread evenly over their alphabet. A window slides over each candidate string and
 its Shannon entropy is kept up to date from character counts; strings with a window near the
-entropy that random text of that alphabet would have are reported. Strings on the allow list
-(identifiers, paths, sequences of the alphabet, plain words) are left alone.
+entropy that random text of that alphabet would have are reported. Credentials of known formats
+and harmless parts (identifiers, dates, sequences of the alphabet) are cut out first, so that a key
+joined to one of them is still found. What is left is passed over if it is plain words or a path.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_JOINTS = "-_/="
 
 
 @dataclass(frozen=True)
@@ -33,15 +35,18 @@ class EntropyRules:
     A window's class is the smallest that holds it: ``hex`` (0-9 and one case of a-f), ``upper``
     or ``lower`` (one case of letters with digits), or ``mixed`` (both cases with digits, and the
     signs of Base64). Windows without both letters and digits have no class and never count.
+    ``allowed`` has patterns of whole strings, ``allowed_parts`` of parts that are cut out of them.
     """
 
     window: int = 20
     limits: dict[str, float] = field(default_factory=lambda: {"hex": 3.0, "lower": 3.6, "upper": 3.6, "mixed": 3.8})
     allowed: tuple[str, ...] = (
-        r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",  # UUID
         r"[A-Za-z]+([-_/][A-Za-z]+)*([-_/]?[0-9]{1,4})?",  # words, slugs and paths, perhaps numbered
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*",  # dates
-        r".*(0123456789|abcdefghij|ABCDEFGHIJ).*",  # alphabets and counters
+    )
+    allowed_parts: tuple[str, ...] = (
+        r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![0-9A-Za-z])",  # UUID
+        r"(?<![0-9A-Za-z])[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-]?[0-9]{2}([-_]?[0-9]{2}){1,2}Z?(?![0-9A-Za-z]))?",  # dates, perhaps with a time
+        r"0123456789|abcdefghijk?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|ABCDEFGHIJK?L?M?N?O?P?Q?R?S?T?U?V?W?X?Y?Z?",  # counters and alphabets
     )
 
 
@@ -54,7 +59,7 @@ def secrets(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
     """
 
     def scan(texts: pd.Series) -> pd.Series:
-        allowed = re.compile("|".join(rules.allowed))
+        allowed = _patterns(rules)
         return pd.Series([_spans(t, rules, allowed) if isinstance(t, str) else [] for t in texts])
 
     return F.pandas_udf(scan, SPANS)(text)
@@ -64,12 +69,17 @@ def redact(text: Column, rules: EntropyRules = EntropyRules(), marker: str = "[s
     """Each text with its secrets replaced by ``marker``; of a named credential, the name goes too. NULL stays NULL."""
 
     def clean(texts: pd.Series) -> pd.Series:
-        allowed = re.compile("|".join(rules.allowed))
+        allowed = _patterns(rules)
         return pd.Series([_without(t, _spans(t, rules, allowed), marker) if isinstance(t, str) else None for t in texts], dtype=object)
 
     return F.pandas_udf(clean, "string")(text)
 
 
+def _patterns(rules: EntropyRules) -> tuple[re.Pattern, re.Pattern]:
+    """Patterns of allowed strings and of allowed parts; an empty list allows nothing."""
+    return re.compile("|".join(rules.allowed) or r"(?!)"), re.compile("|".join(rules.allowed_parts) or r"(?!)")
+
+
 def _without(text: str, spans: list[dict], marker: str) -> str:
     parts, at = [], 0
     for span in spans:
@@ -79,25 +89,42 @@ def _without(text: str, spans: list[dict], marker: str) -> str:
     return "".join([*parts, text[at:]])
 
 
-def _spans(text: str, rules: EntropyRules, allowed: re.Pattern) -> list[dict]:
+def _spans(text: str, rules: EntropyRules, allowed: tuple[re.Pattern, re.Pattern]) -> list[dict]:
     found = [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if _ASSIGN_HINT.search(text.lower()):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found.sort()
-    taken, k = found, 0
-    random = []
+    (whole, parts), k, random = allowed, 0, []
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        while k < len(taken) and taken[k][2] <= start:
+        while k < len(found) and found[k][2] <= start:
             k += 1
-        if any(s < end and start < e for s, _, e in taken[k : k + 3]) or allowed.fullmatch(m[0]):
-            continue
-        random += [(start + a, 3, start + b) for a, b in _random_stretches(m[0], rules)]
+        cuts = [(start + p.start(), start + p.end()) for p in parts.finditer(m[0])]
+        at = k
+        while at < len(found) and found[at][0] < end:
+            cuts.append((found[at][0], found[at][2]))
+            at += 1
+        for low, high in _between(start, end, cuts):
+            # The sign that joins a stretch to what was cut out is part of neither.
+            low += low > start and text[low] in _JOINTS
+            high -= high < end and text[high - 1] in _JOINTS
+            if high - low >= rules.window and not whole.fullmatch(text, low, high):
+                random += [(low + a, 3, low + b) for a, b in _random_stretches(text[low:high], rules)]
     return [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(found + random)]
 
 
+def _between(start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches from ``start`` to ``end`` that no cut covers."""
+    out = []
+    for low, high in sorted(cuts):
+        if low > start:
+            out.append((start, low))
+        start = max(start, high)
+    return [*out, (start, end)] if start < end else out
+
+
 def _classes(chars: dict[str, int]) -> str | None:
     present = "".join(c for c, n in chars.items() if n)
     if not any(c.isdigit() for c in present) or not any(c.isalpha() for c in present):
