@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflux.llm import byte_bpe, exact_search, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
+from conflux.llm import byte_bpe, exact_search, filter_audit, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
 from conflux.llm.storage import small_batches
 from conflux.session import new_work_folder
 from conflux.sources.tables import scan
@@ -107,3 +107,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to every hundredth vector."""
     vectors = scan(spark, folder, "embeddings")
     return exact_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of every order of applying them."""
+    return filter_audit.audited(scan(spark, folder, "documents"), scan(spark, folder, "labels"))
