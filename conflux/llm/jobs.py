@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflux.llm import byte_bpe, exact_search, filter_audit, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
+from conflux.llm import byte_bpe, conversation_trie, exact_search, filter_audit, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
 from conflux.llm.storage import small_batches
 from conflux.session import new_work_folder
 from conflux.sources.tables import scan
@@ -112,3 +112,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source, at each step of every order of applying them."""
     return filter_audit.audited(scan(spark, folder, "documents"), scan(spark, folder, "labels"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that conversations share or end with: its size, its children and the words that sharing saves."""
+    return conversation_trie.prefix_nodes(scan(spark, folder, "conversations"))
