@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflux.llm import byte_bpe, conversation_trie, exact_search, filter_audit, html_extraction, jaccard_join, language_model, packing, quality_rules, secret_scan, sharding, surrogates
+from conflux.llm import byte_bpe, conversation_trie, exact_search, filter_audit, html_extraction, jaccard_join, language_model, packing, quality_rules, repeated_bytes, secret_scan, sharding, surrogates
 from conflux.llm.storage import small_batches
 from conflux.session import new_work_folder
 from conflux.sources.tables import scan
@@ -117,3 +117,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Every beginning that conversations share or end with: its size, its children and the words that sharing saves."""
     return conversation_trie.prefix_nodes(scan(spark, folder, "conversations"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in passages of 200 bytes or more, and a hash of the rest."""
+    found = repeated_bytes.deduplicated(scan(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
