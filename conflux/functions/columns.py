@@ -74,22 +74,29 @@ def is_mapped_status(c: Column | str, status_map: Mapping[str, str]) -> Column:
     return col_of(c).isin(list(status_map))
 
 
+# JSON text up to and including its next number; \\G starts where the last match ended, never inside a string.
+_UP_TO_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'''
+# Numbers that the JSON parser would write differently, such as 1.50 and 1e3.
+_REWRITTEN_NUMBER = r"-0|[0-9][.eE]"
+# A private-use character that marks a number kept as text.
+_NUMBER_MARK = "\ue000"
+
+
 def json_text(c: Column | str, key: str) -> Column:
     """Text of a top-level key of a JSON object.
 
     A string comes back without quotes, a number as written, a nested value as compact
     JSON. A missing key, a JSON null, a non-object document or NULL input gives NULL. When
     the key repeats, the last value wins.
-    """
-    return F.from_json(col_of(c), f"`{key}` STRING").getField(key)
 
-
-def cut_excess_spaces(c: Column | str, length: int) -> Column:
-    """Remove spaces found beyond the first ``length`` characters (``'EUR  '`` -> ``'EUR'``)."""
+    The parser reads a fraction as a floating-point number and drops how it was written. So
+    in documents that may hold one, numbers are first turned into marked strings.
+    """
     c = col_of(c)
-    head = F.substring(c, 1, length)
-    tail = F.substring(c, length + 1, 2**31 - 1)
-    return F.when(F.char_length(c) > length, F.concat(head, F.regexp_replace(tail, " ", ""))).otherwise(c)
+    kept = F.when(c.rlike(_REWRITTEN_NUMBER), F.regexp_replace(c, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(c)
+    value = F.from_json(kept, f"`{key}` STRING").getField(key)
+    marked = value.contains(_NUMBER_MARK)
+    return F.when(marked, F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")).otherwise(value)
 
 
 def widen_amount(c: Column | str) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from conflux import schemas
 from conflux.functions.columns import (
     build_time,
-    cut_excess_spaces,
     json_text,
     normalize_status,
     random_id,
@@ -27,6 +26,7 @@ from conflux.functions.columns import (
     uuid_key,
     widen_amount,
 )
+from conflux.operators.contracts import fit_to_length
 from conflux.operators.joins import left_join_on_key
 from conflux.providers import ProviderSpec
 
@@ -73,7 +73,7 @@ def conform_columns(raw: DataFrame, spec: ProviderSpec) -> list[Column]:
         F.lit("payment").alias("transaction_type"),
         normalize_status(spec.raw_column("status"), spec.status_map, spec.unmapped_status).alias("status"),
         widen_amount(spec.raw_column("amount")).alias("amount"),
-        cut_excess_spaces(spec.raw_column("currency"), 3).alias("currency"),
+        fit_to_length(spec.raw_column("currency"), 3).alias("currency"),
         F.col(spec.raw_column("payment_method_type")).alias("payment_method_type"),
         F.col(spec.raw_column("network")).alias("network"),
         F.col(spec.raw_column("customer_country")).alias("customer_country"),

@@ -63,18 +63,6 @@ class ProviderSpec:
     def raw_column(self, conformed: str) -> str:
         return self.columns[conformed]
 
-    def with_processor(self, processor_name: str) -> ProviderSpec:
-        """The same mapping delivered under another processor registry name."""
-        return ProviderSpec(
-            processor_name=processor_name,
-            source_table=self.source_table,
-            columns=dict(self.columns),
-            merchant_key=self.merchant_key,
-            status_map=dict(self.status_map),
-            unmapped_status=self.unmapped_status,
-            reference_json_key=self.reference_json_key,
-        )
-
     @classmethod
     def from_dict(cls, data: Mapping[str, object]) -> ProviderSpec:
         """Build a spec from plain data, e.g. a parsed JSON or YAML document."""

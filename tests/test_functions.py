@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from conflux.functions.columns import canonical_uuid, cut_excess_spaces, normalize_status
+from conflux.functions.columns import canonical_uuid, json_text, normalize_status
+from conflux.operators.contracts import fit_to_length
 from conflux.operators.reports import month_filter
 from conflux.providers import ADYEN, ProviderSpec
 
@@ -23,8 +24,8 @@ def test_spec_round_trips_through_plain_data():
 
 def test_currency_cut_and_uuid_canonical_form(spark):
     rows = spark.createDataFrame([("EUR  ",), ("usd",), ("USD X",), ("",), (None,)], "c string")
-    got = [r[0] for r in rows.select(cut_excess_spaces("c", 3)).collect()]
-    assert got == ["EUR", "usd", "USDX", "", None]
+    got = [r[0] for r in rows.select(fit_to_length("c", 3)).collect()]
+    assert got == ["EUR", "usd", "USD X", "", None]
     ids = spark.createDataFrame([("61C112B495FC49BAA99BFFFF00000001",), ("not-a-uuid",)], "u string")
     assert [r[0] for r in ids.select(canonical_uuid("u")).collect()] == [
         "61c112b4-95fc-49ba-a99b-ffff00000001",
@@ -32,6 +33,21 @@ def test_currency_cut_and_uuid_canonical_form(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("document", "text"),
+    [
+        # Made-up documents.
+        ('{"k": 1.50}', "1.50"), ('{"k":1e3, "a": 2.0}', "1e3"), ('{"k": -0.10}', "-0.10"), ('{"k": -0}', "-0"), ('{"k": 12}', "12"),
+        ('{"k": 12345678901234567890.10}', "12345678901234567890.10"), ('{"k": 1.0, "k": 2.50}', "2.50"), ('{"a": {"k": 3.0}, "k": 4.0}', "4.0"),
+        ('{"a": {"k": 3.0}}', None), ('{"k": "1.50"}', "1.50"), ('{"a": "x \\" 1.5", "k": "say \\"2.50\\" 7"}', 'say "2.50" 7'),
+        ('{"k": {"a": 1.50, "b": ["2e1", 2e1]}}', '{"a":1.50,"b":["2e1",2e1]}'), ('{"a": 1.5, "k": null}', None), ("[1.50]", None), ("1.50", None), (None, None),
+        ('{"a": "' + '\\n' * 50_000 + '", "k": 1.50}', "1.50"), ('{"a": [' + '"1.5 x", ' * 20_000 + '"y"], "k": 1.50}', "1.50"),
+    ],
+)
+def test_json_values_come_back_as_written(spark, document, text):
+    assert spark.createDataFrame([(document,)], "j string").select(json_text("j", "k")).first()[0] == text
+
+
 def test_status_mapping_keeps_or_lowercases_other_words(spark):
     words = spark.createDataFrame([("Authorised",), ("AUTHORISED",), (None,)], "s string")
     kept = [r[0] for r in words.select(normalize_status("s", ADYEN.status_map, "keep")).collect()]
