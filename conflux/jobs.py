@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from conflux.providers import ProviderSpec
 from conflux.session import checkpoint_root, new_work_folder
 from conflux.sources import jdbc
 from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
-from conflux.sources.tables import read_deliveries, read_raw, scan, table_path
+from conflux.sources.tables import read_deliveries, read_marts, read_raw, scan
+from conflux.sources.versions import history
 
 # Parameters of the lookup jobs.
 LOOKUP_MONTH = (dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
@@ -232,35 +234,36 @@ def stage_custom_provider(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _stage_job(spark, raw_folder, ProviderSpec.from_dict(NOVAPAY_SPEC))
 
 
-def _mart_folder(spark: SparkSession, folder: str | None) -> str:
-    """Where marts are published: always the same place, so that each build replaces the last."""
-    return folder or f"{checkpoint_root(spark).rstrip('/')}/conflux/marts"
+def _mart_folder(spark: SparkSession, raw_folder: str, folder: str | None) -> str:
+    """Where marts are published: always the same place for the same raw tables, so that each build replaces the last."""
+    source = hashlib.sha256(raw_folder.rstrip("/").encode()).hexdigest()[:16]
+    return folder or f"{checkpoint_root(spark).rstrip('/')}/conflux/marts-{source}"
 
 
 def build_transactions_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the fact (replacing any previous build) and return it read back."""
-    folder = _mart_folder(spark, mart_folder)
+    folder = _mart_folder(spark, raw_folder, mart_folder)
     path = models.build_transactions_mart(read_raw(spark, raw_folder), folder)
     return read_fact(spark, path)
 
 
 def build_processors_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the 18-column processor dimension (replacing any previous build)."""
-    folder = _mart_folder(spark, mart_folder)
+    folder = _mart_folder(spark, raw_folder, mart_folder)
     path = models.build_processors_mart(read_raw(spark, raw_folder, ["processors"]), folder)
     return spark.read.parquet(path)
 
 
 def build_merchants_mart(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build and store the 25-column merchant dimension (replacing any previous build)."""
-    folder = _mart_folder(spark, mart_folder)
+    folder = _mart_folder(spark, raw_folder, mart_folder)
     path = models.build_merchants_mart(read_raw(spark, raw_folder, ["merchants"]), folder)
     return spark.read.parquet(path)
 
 
 def run_models(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """All staging models, then the three stored marts; returns the stored row counts."""
-    folder = _mart_folder(spark, mart_folder)
+    folder = _mart_folder(spark, raw_folder, mart_folder)
     return models.run_models(spark, read_raw(spark, raw_folder), folder)
 
 
@@ -322,7 +325,7 @@ def audit_marts(spark: SparkSession, raw_folder: str) -> DataFrame:
     """
     folder = new_work_folder(spark, "marts")
     models.run_models(spark, read_raw(spark, raw_folder), folder)
-    return contracts.audit(models.read_marts(spark, folder))
+    return contracts.audit(read_marts(spark, folder))
 
 
 def check_length(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -409,19 +412,18 @@ def status_transitions(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def publish_valid_transactions(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
     """Build the fact, then store each payment once with its final status, and refused rows apart."""
-    folder = _mart_folder(spark, mart_folder)
+    folder = _mart_folder(spark, raw_folder, mart_folder)
     fact = build_transactions_mart(spark, raw_folder, folder)
     processors = read_raw(spark, raw_folder, ["processors"])["processors"]
     return models.publish_valid_transactions(spark, fact, processors, read_deliveries(spark, raw_folder), folder)
 
 
 def reconcile_feeds_with_fact(spark: SparkSession, raw_folder: str, mart_folder: str | None = None) -> DataFrame:
-    """Compare the feeds with the fact stored in ``mart_folder``, by month; without one, build it first."""
-    if mart_folder:
-        fact = read_fact(spark, table_path(mart_folder, "transactions"))
-    else:
-        fact = build_transactions_mart(spark, raw_folder, new_work_folder(spark, "marts"))
-    return diagnostics.reconcile_feeds_with_fact(read_raw(spark, raw_folder), fact)
+    """Compare the feeds with the fact as it is stored, by month; only where none is stored yet, it is built first."""
+    folder = _mart_folder(spark, raw_folder, mart_folder)
+    if "transactions" not in history(spark, folder).live:
+        build_transactions_mart(spark, raw_folder, folder)
+    return diagnostics.reconcile_feeds_with_fact(read_raw(spark, raw_folder), scan(spark, folder, "transactions", schemas.TRANSACTIONS))
 
 
 # The volume summary as a user writes it against the published marts.
@@ -431,10 +433,14 @@ SUMMARY_TEXT = (
 )
 
 
-def query_marts_by_name(spark: SparkSession, raw_folder: str, text: str = SUMMARY_TEXT) -> DataFrame:
-    """Build the marts, publish them by name and run a user's SQL text in a session that did not build them."""
-    folder = new_work_folder(spark, "marts")
-    models.run_models(spark, read_raw(spark, raw_folder), folder)
+def query_marts_by_name(spark: SparkSession, raw_folder: str, text: str = SUMMARY_TEXT, mart_folder: str | None = None) -> DataFrame:
+    """Publish the stored marts by name and run a user's SQL text in a session that did not build them.
+
+    Marts are built only where some are not stored yet; later builds show under the same names.
+    """
+    folder = _mart_folder(spark, raw_folder, mart_folder)
+    if not set(models.MART_NAMES) <= history(spark, folder).live.keys():
+        models.run_models(spark, read_raw(spark, raw_folder), folder)
     models.publish_names(spark, folder)
     return spark.newSession().sql(text)
 

@@ -30,7 +30,7 @@ from conflux.plans import models
 from conflux.plans.parallel import run_all
 from conflux.sources.csv_feeds import load_exports
 from conflux.sources.sinks import publish_table
-from conflux.sources.tables import read_raw, table_path
+from conflux.sources.tables import read_marts, read_raw, table_path
 
 EXPORT_SUFFIX = ".csv"
 
@@ -57,7 +57,7 @@ def run_pipeline(
     load_exports(spark, landed_exports(landing_folder), layers["raw"], staging, mode="overwrite")
     raw = read_raw(spark, layers["raw"])
     models.run_models(spark, raw, layers["marts"], as_of=as_of)
-    stored = models.read_marts(spark, layers["marts"])
+    stored = read_marts(spark, layers["marts"])
     summary = reports.processor_summary(volumes_of_fact(stored["transactions"]), stored["processors"])
     run_all(
         {

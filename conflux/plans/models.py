@@ -2,7 +2,8 @@
 
 Staging results stay lazy (views); only the marts are written, side by side. Each mart is
 a full rebuild that replaces the previous one, so running the models twice leaves the same
-tables. Any failing model raises and fails the run.
+tables. A run replaces all three in one step once all are written: readers find the marts of one
+run, also while the next one works. Any failing model raises and leaves the last build in place.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from conflux.operators.conform import ID_LATER, ID_RANDOM
 from conflux.operators.deliveries import latest_status_per_transaction
 from conflux.plans.parallel import run_all
 from conflux.providers import PROVIDERS, ProviderSpec
-from conflux.sources.sinks import publish_table, publish_view, read_fact, write_fact
-from conflux.sources.tables import scan, table_path
+from conflux.sources.sinks import publish_view, write_fact
+from conflux.sources.tables import read_marts, scan
+from conflux.sources.versions import PART, commit, history, write_part
 
 MART_NAMES = ("processors", "merchants", "transactions")
 
@@ -45,12 +47,28 @@ def stage_views(
     return views
 
 
+def _publish(spark: SparkSession, folder: str, parts: Mapping[str, str]) -> None:
+    """Let the written marts replace the last build, under their published names too."""
+    commit(spark, folder, parts, replace=True)
+    for name in parts:
+        if name in MART_NAMES and _published_from(spark, name, folder):
+            _publish_name(spark, folder, name)
+
+
 def build_processors_mart(raw: Mapping[str, DataFrame], folder: str, as_of: dt.datetime | None = None) -> str:
-    return publish_table(marts.processors_dimension(raw, as_of), folder, "processors")
+    """Replace the processor dimension; returns the path of the new build."""
+    df = marts.processors_dimension(raw, as_of)
+    path = write_part(df, folder, "processors")
+    _publish(df.sparkSession, folder, {"processors": path})
+    return path
 
 
 def build_merchants_mart(raw: Mapping[str, DataFrame], folder: str, as_of: dt.datetime | None = None) -> str:
-    return publish_table(marts.merchants_dimension(raw, as_of), folder, "merchants")
+    """Replace the merchant dimension; returns the path of the new build."""
+    df = marts.merchants_dimension(raw, as_of)
+    path = write_part(df, folder, "merchants")
+    _publish(df.sparkSession, folder, {"merchants": path})
+    return path
 
 
 def build_transactions_mart(
@@ -59,29 +77,38 @@ def build_transactions_mart(
     providers: Iterable[ProviderSpec] = PROVIDERS,
     id_mode: str = ID_RANDOM,
 ) -> str:
-    """Write the fact once, so its ids are fixed from then on, laid out by (year, month)."""
-    return write_fact(marts.transactions_fact(raw, providers, id_mode), folder)
+    """Write the fact once, so its ids are fixed from then on, laid out by (year, month); returns the path of the new build."""
+    fact = marts.transactions_fact(raw, providers, id_mode)
+    path = write_fact(fact, folder)
+    _publish(fact.sparkSession, folder, {"transactions": path})
+    return path
+
 
+def _publish_name(spark: SparkSession, folder: str, name: str) -> None:
+    base, parts = f"{folder.rstrip('/')}/{name}", history(spark, folder).live[name]
+    columns = ", ".join(f"`{c}`" for c in schemas.MART_SCHEMAS[name].fieldNames())
+    files = ["parquet.`" + f"{base}/{PART}={p}".replace("`", "``") + "`" for p in parts]
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS " + " UNION ALL ".join(f"SELECT {columns} FROM {f}" for f in files))
 
-def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {
-        "processors": scan(spark, folder, "processors"),
-        "merchants": scan(spark, folder, "merchants"),
-        "transactions": read_fact(spark, table_path(folder, "transactions")),
-    }
+
+def _published_from(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether the catalog has ``name`` as a view of the mart in ``folder``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    text = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect()}.get("View Text")
+    return f"{folder.rstrip('/')}/{name}/{PART}=".replace("`", "``") in (text or "")
 
 
 def publish_names(spark: SparkSession, folder: str) -> None:
     """Publish the stored marts of ``folder`` in the session catalog's current database, as processors, merchants and transactions.
 
-    Each name is a view over the mart's files, so it shows the latest build at the time of each
-    query, with the columns in contract order. Other sessions of the application find the names
-    at once; later applications do if Spark has a persistent catalog (Hive support).
+    Each name is a view over the mart's files, with the columns in contract order; later builds in
+    the same folder replace it. Other sessions of the application find the names at once; later
+    applications do if Spark has a persistent catalog (Hive support), or after calling this again,
+    which rebuilds nothing.
     """
     for name in MART_NAMES:
-        columns = ", ".join(f"`{c}`" for c in schemas.MART_SCHEMAS[name].fieldNames())
-        path = table_path(folder, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
+        _publish_name(spark, folder, name)
 
 
 def publish_valid_transactions(
@@ -94,11 +121,14 @@ def publish_valid_transactions(
     """
     judged = acceptance.judge_transactions(fact, processors, latest_status_per_transaction(deliveries)).persist()
     try:
-        publish_table(judged.where(F.col(acceptance.RULE).isNull()).drop(acceptance.RULE), folder, "valid_transactions")
-        publish_table(judged.where(F.col(acceptance.RULE).isNotNull()), folder, "refused_transactions")
+        parts = {
+            "valid_transactions": write_part(judged.where(F.col(acceptance.RULE).isNull()).drop(acceptance.RULE), folder, "valid_transactions"),
+            "refused_transactions": write_part(judged.where(F.col(acceptance.RULE).isNotNull()), folder, "refused_transactions"),
+        }
     finally:
         judged.unpersist()
-    return spark.read.schema(schemas.STAGED_TRANSACTIONS).parquet(table_path(folder, "valid_transactions"))
+    _publish(spark, folder, parts)
+    return scan(spark, folder, "valid_transactions", schemas.STAGED_TRANSACTIONS)
 
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,11 +150,12 @@ def run_models(
     """
     when = as_of or dt.datetime.now(dt.timezone.utc)
     stage_views(raw, providers, when)
-    run_all(
+    parts = run_all(
         {
-            "processors": lambda: build_processors_mart(raw, folder, when),
-            "merchants": lambda: build_merchants_mart(raw, folder, when),
-            "transactions": lambda: build_transactions_mart(raw, folder, providers),
+            "processors": lambda: write_part(marts.processors_dimension(raw, when), folder, "processors"),
+            "merchants": lambda: write_part(marts.merchants_dimension(raw, when), folder, "merchants"),
+            "transactions": lambda: write_fact(marts.transactions_fact(raw, providers), folder),
         }
     )
+    _publish(spark, folder, parts)
     return mart_row_counts(spark, folder)

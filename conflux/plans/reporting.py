@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from conflux.functions.frames import row_counts
 from conflux.operators import reports
 from conflux.operators.marts import volumes_of_fact
-from conflux.plans.models import read_marts
 from conflux.plans.parallel import run_all
 from conflux.sources.sinks import publish_table
-from conflux.sources.tables import scan
+from conflux.sources.tables import read_marts, scan
 
 Marts = Mapping[str, DataFrame]
 

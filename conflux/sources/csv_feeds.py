@@ -40,7 +40,8 @@ from conflux.functions.columns import (
 from conflux.functions.frames import row_counts, union_all
 from conflux.operators.contracts import fit_to_length
 from conflux.plans.parallel import run_all
-from conflux.sources.tables import table_path
+from conflux.sources.tables import read_raw, table_path
+from conflux.sources.versions import commit, write_part
 
 CORRUPT = "_corrupt_record"
 REJECTS = "__rejects"
@@ -212,6 +213,7 @@ def load_exports(
     raw_folder: str,
     staging_folder: str,
     mode: str = "append",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Validate every export, then write all of them to the raw tables, or none.
 
@@ -219,6 +221,10 @@ def load_exports(
     rows, loading twice adds them twice) or ``"overwrite"`` (the load replaces the tables).
     Returns ``(table_name, row_count)``: the rows written per table. Raises
     :class:`LoadRejected` when any field breaks a rule; the raw tables are then untouched.
+
+    All tables change in one commit, so a load that fails or is stopped at any point adds nothing,
+    and can be repeated. With a ``load_id``, a load that was already committed under it is not added
+    again, which makes it safe to repeat a load whose outcome is unknown.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
@@ -239,16 +245,11 @@ def load_exports(
     violations += [(t, "*", "field_count", found.blank) for t, found in lines.items() if found.blank]
     if violations:
         raise LoadRejected(violations)
-    run_all(
-        {
-            table: (lambda t=table, df=df: df.drop(REJECTS).write.mode(mode).parquet(table_path(raw_folder, t)))
-            for table, df in staged.items()
-        }
-    )
+    parts = run_all({t: (lambda t=t, df=df: write_part(df.drop(REJECTS), raw_folder, t)) for t, df in staged.items()})
+    commit(spark, raw_folder, parts, replace=mode == "overwrite", label=load_id)
     return row_counts(staged)
 
 
 def read_loaded(spark: SparkSession, raw_folder: str, table: str) -> DataFrame:
     """A raw table as loaded, with its declared column order and types."""
-    df = spark.read.parquet(table_path(raw_folder, table))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_SCHEMAS[table].fields])
+    return read_raw(spark, raw_folder, [table])[table]

@@ -1,7 +1,8 @@
 """Publishing results: views recomputed on read, replaced tables and the laid-out fact.
 
-Tables are Parquet folders named ``<folder>/<name>.parquet``. Marts are full rebuilds: a
-write replaces the previous build of that table (Spark's overwrite of the target folder).
+Marts are full rebuilds: each is written to a new place and replaces the build before it in one
+step (:mod:`conflux.sources.versions`), so readers always find a whole table. Reports are small
+Parquet folders named ``<folder>/<name>.parquet``, overwritten in place.
 
 The fact is laid out for the lookups reports make: one directory per (year, month), so a
 month filter reads one partition, and rows inside each file ordered by processor, merchant,
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux import schemas
+from conflux.sources import versions
 from conflux.sources.tables import table_path
 
 FACT_PARTITION_BY = ("year", "month")
@@ -25,20 +27,20 @@ FACT_SORT_BY = ("processor_id", "merchant_id", "status", "created_at")
 def create_layers(spark: SparkSession, raw_folder: str, mart_folder: str) -> dict[str, str]:
     """Create every raw table and mart as an empty table with its declared schema.
 
-    Returns the paths keyed ``"raw.<name>"`` and ``"marts.<name>"``.
+    Returns the tables' folders keyed ``"raw.<name>"`` and ``"marts.<name>"``.
     Existing tables are left untouched, so this is safe to run before every load.
     """
     paths = {}
     layers = (("raw", raw_folder, schemas.RAW_SCHEMAS), ("marts", mart_folder, schemas.MART_SCHEMAS))
     for layer, folder, tables in layers:
+        live, made = versions.history(spark, folder).live, {}
         for name, schema in tables.items():
-            path = table_path(folder, name)
-            empty = spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
-            if name == "transactions":
-                writer = writer.partitionBy(*FACT_PARTITION_BY)
-            writer.parquet(path)
-            paths[f"{layer}.{name}"] = path
+            if name not in live:
+                made[name] = versions.new_part(folder, name)
+                spark.createDataFrame([], schema).write.parquet(made[name])
+            paths[f"{layer}.{name}"] = f"{folder.rstrip('/')}/{name}"
+        if made:
+            versions.commit(spark, folder, made)
     return paths
 
 
@@ -108,7 +110,8 @@ def write_clustered(
 
 
 def write_fact(fact: DataFrame, folder: str, name: str = "transactions", balance: str = LAYOUT_RANGE) -> str:
-    return write_clustered(fact, table_path(folder, name), balance=balance)
+    """Write the fact as a new part of table ``name``, to be committed by the caller; returns its path."""
+    return write_clustered(fact, versions.new_part(folder, name), balance=balance)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Each processor's landing folder is read as a file stream, validated and conformed exactly
 as batch staging does (the registries are read as static tables). Three jobs build on it:
 
-* appending conformed rows to the stored fact, partitioned by (year, month); the file
-  sink's commit log makes each micro-batch land exactly once, and ids are assigned when a
-  batch is written, never changed afterwards;
+* appending conformed rows to the stored fact, partitioned by (year, month); each micro-batch
+  is one commit that is made once, and ids are assigned when a batch is written, never changed
+  afterwards;
 * keeping the per-processor summary and daily volume current: a streaming aggregation per
   (processor, raw merchant key[, day]) holds running counts and sums, so arriving rows are
   never joined one by one; after each micro-batch that state is resolved to merchant
@@ -38,6 +38,7 @@ from conflux.operators.conform import (
 from conflux.providers import PROVIDERS, ProviderSpec
 from conflux.sources.sinks import publish_table
 from conflux.sources.tables import scan
+from conflux.sources.versions import commit, new_part
 from conflux.streaming.files import typed_stream
 
 
@@ -90,20 +91,29 @@ def stream_stage_transactions(
     landing: Mapping[str, str],
     processors: DataFrame,
     merchants: DataFrame,
-    fact_path: str,
+    mart_folder: str,
     checkpoint: str,
     multiline: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append conformed rows of every new file to the fact at ``fact_path``; stops when done."""
+    """Append conformed rows of every new file to the fact stored in ``mart_folder``; stops when done.
+
+    A micro-batch that is repeated after a crash has the same number and is not added again.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        part = new_part(mart_folder, "transactions")
+        batch.write.partitionBy("year", "month").parquet(part)
+        commit(batch.sparkSession, mart_folder, {"transactions": part}, label=f"{query}/{batch_id}")
+
     return (
         conformed_stream(spark, landing, processors, merchants, PROVIDERS, multiline, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .partitionBy("year", "month")
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(fact_path)
+        .start()
     )
 
 

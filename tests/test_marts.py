@@ -13,7 +13,8 @@ from conflux.operators import conform, marts
 from conflux.reference_sql import reference_sql
 from conflux.operators.reports import month_filter
 from conflux.sources.sinks import read_fact, write_fact
-from conflux.sources.tables import read_raw
+from conflux.sources.tables import read_marts, read_raw
+from conflux.sources.versions import history
 from tests.conftest import assert_same_rows, duck
 
 
@@ -101,9 +102,10 @@ def test_create_layers_makes_typed_empty_tables(spark, scratch):
     raw, marts_dir = os.path.join(scratch, "raw"), os.path.join(scratch, "marts")
     paths = create_layers(spark, raw, marts_dir)
     assert len(paths) == 9
-    for name, schema in schemas.RAW_SCHEMAS.items():
-        df = spark.read.parquet(paths[f"raw.{name}"])
-        assert df.count() == 0 and names_and_types(df.schema) == names_and_types(schema)
-    fact = read_fact(spark, paths["marts.transactions"])
-    assert fact.count() == 0 and names_and_types(fact.schema) == names_and_types(schemas.TRANSACTIONS)
+    for name, df in read_raw(spark, raw).items():
+        assert df.count() == 0 and names_and_types(df.schema) == names_and_types(schemas.RAW_SCHEMAS[name])
+    for name, df in read_marts(spark, marts_dir).items():
+        assert df.count() == 0 and names_and_types(df.schema) == names_and_types(schemas.MART_SCHEMAS[name])
+    before = history(spark, marts_dir).live
     create_layers(spark, raw, marts_dir)
+    assert history(spark, marts_dir).live == before

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 
 import pytest
@@ -13,6 +12,7 @@ from conflux.operators.deliveries import latest_status_per_transaction, status_t
 from conflux.operators.profile import profile
 from conflux.plans import models
 from conflux.reference_sql import reference_sql
+from conflux.sources.tables import scan
 from tests.conftest import assert_same_rows, duck
 
 # All rows below are made up for the tests.
@@ -25,9 +25,9 @@ def test_valid_transactions_match_reference(spark, request, scratch, folder):
     cursor = duck(path).execute(reference_sql("valid_transactions"))
     assert_same_rows(got.select([d[0] for d in cursor.description]).collect(), cursor.fetchall())
     assert got.columns == schemas.STAGED_TRANSACTIONS.fieldNames()
-    refused = spark.read.parquet(os.path.join(scratch, "refused_transactions.parquet"))
+    refused = scan(spark, scratch, "refused_transactions")
     assert refused.where("broken_rule IS NULL").count() == 0
-    different = spark.read.parquet(os.path.join(scratch, "transactions.parquet")).drop("id", "year", "month", "day").distinct().count()
+    different = scan(spark, scratch, "transactions").drop("id", "year", "month", "day").distinct().count()
     assert got.count() + refused.count() == different
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from conflux import jobs, schemas
 from conflux.operators.contracts import fit_to_length
 from conflux.providers import PROVIDERS
-from conflux.sources.sinks import read_fact
-from conflux.sources.tables import read_raw
+from conflux.sources.tables import read_raw, scan
 from conflux.streaming import files, live
 from tests.conftest import assert_same_rows
 from tests.landing import export, raw_table
@@ -68,13 +67,13 @@ def test_live_summary_and_daily_volume_match_batch(spark, small_dir, scratch):
 
 def test_live_fact_matches_batch_fact(spark, small_dir, scratch):
     registries = read_raw(spark, small_dir, ["processors", "merchants"])
-    fact_path, ckpt = os.path.join(scratch, "fact"), os.path.join(scratch, "ckpt")
+    folder, ckpt = os.path.join(scratch, "marts"), os.path.join(scratch, "ckpt")
     landing = _land_feeds(spark, small_dir, scratch, 0)
-    live.stream_stage_transactions(spark, landing, registries["processors"], registries["merchants"], fact_path, ckpt).awaitTermination()
-    ids_before = {r.id for r in read_fact(spark, fact_path).select("id").collect()}
+    live.stream_stage_transactions(spark, landing, registries["processors"], registries["merchants"], folder, ckpt).awaitTermination()
+    ids_before = {r.id for r in scan(spark, folder, "transactions", schemas.TRANSACTIONS).select("id").collect()}
     _land_feeds(spark, small_dir, scratch, 1)
-    live.stream_stage_transactions(spark, landing, registries["processors"], registries["merchants"], fact_path, ckpt).awaitTermination()
-    stored = read_fact(spark, fact_path)
+    live.stream_stage_transactions(spark, landing, registries["processors"], registries["merchants"], folder, ckpt).awaitTermination()
+    stored = scan(spark, folder, "transactions", schemas.TRANSACTIONS)
     assert ids_before <= {r.id for r in stored.select("id").collect()}
     cols = [c for c in schemas.TRANSACTIONS.fieldNames() if c != "id"]
     batch = jobs.build_transactions_mart(spark, small_dir).select(*cols)
