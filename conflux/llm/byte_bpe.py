@@ -162,13 +162,14 @@ def load(path: str, pattern: str = PATTERN) -> ByteBPE:
 def encode(text: Column, ranks_path: str, pattern: str = PATTERN) -> Column:
     """Each text's token ids as binary, little-endian unsigned 32-bit; NULL and empty texts have none.
 
-    Special tokens are not recognised: their strings are ordinary text.
+    Special tokens are not recognised: their strings are ordinary text. Spark may copy the call of a
+    deterministic function into each expression that uses its result; this one runs once a text.
     """
 
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(load(ranks_path, pattern).encode([t if isinstance(t, str) else None for t in texts]), dtype=object)
 
-    return F.pandas_udf(run, "binary")(text)
+    return F.pandas_udf(run, "binary").asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
