@@ -14,6 +14,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 from conflux.llm.memo import PartEncoder
 from conflux.llm.storage import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 CAPACITY = 4096
+#: Signs that may follow a word; the tokenizer takes a run of them as one part.
+_SIGNS = b"""!"#$%&'()*+,-./:;<=>?@[]^_`{|}~\\"""
 _PIECES = "doc_id long, start long, length int, doc_tokens long, task int, rank long, ids binary"
 
 
@@ -90,7 +96,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
             for low in range(0, batch.num_rows, 512):
                 doc_ids, texts = (column.to_pylist() for column in batch.slice(low, 512).columns)
                 rows = []
-                for doc_id, ids in zip(doc_ids, encode([(t or "").encode("utf-8", "replace").split() for t in texts])):
+                for doc_id, ids in zip(doc_ids, encode([(t or "").encode("utf-8", "replace").lower().split() for t in texts])):
                     ids += end
                     tokens = len(ids) // 4
                     for start in range(0, tokens, capacity):
@@ -110,27 +116,40 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 @cache
 def _encoder(path: str) -> PartEncoder:
-    """Token ids of whole texts from their words; loaded once per process.
+    """Token ids of whole lower-case texts from their words; loaded once per process.
 
     The tokenizer drops white space and never merges across it, so the tokens of a text are
-    those of its words one after the other.
+    those of its words one after the other. It takes letters and the signs after them apart, and
+    words of ASCII letters need none of its other preparations.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    whole, letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    whole.encode_special_tokens = letters.encode_special_tokens = True
+    letters.normalizer, letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+    ends_word = np.zeros(whole.get_vocab_size(), bool)
+    ends_word[[i for token, i in whole.get_vocab().items() if token.endswith(whole.model.end_of_word_suffix)]] = True
+
+    def encoded(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[list[bytes], Encoding]]:
+        groups = [words[low : low + 256] for low in range(0, len(words), 256)]
+        return zip(groups, tokenizer.encode_batch([b" ".join(g).decode() for g in groups], add_special_tokens=False))
 
     def encode(words: list[bytes]) -> list[bytes]:
-        # Many words per call; each token belongs to the word that its first character lies in.
-        texts, out = [w.decode() for w in words], []
-        groups = [texts[low : low + 256] for low in range(0, len(texts), 256)]
-        for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ends = np.cumsum([len(w) + 1 for w in group])
+        stems = [stem if (stem := w.rstrip(_SIGNS)).isalpha() else w for w in words]
+        codes, distinct = {b"": b""}, {*stems, *(w[len(s) :] for w, s in zip(words, stems))} - {b""}
+        plain = list(filter(bytes.isalpha, distinct))
+        for group, found in encoded(letters, plain):
+            ids = np.array(found.ids, dtype="<u4")
+            cuts, data = ((np.flatnonzero(ends_word[ids]) + 1) * 4).tolist(), ids.tobytes()
+            codes.update(zip(group, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+        for group, found in encoded(whole, list(distinct.difference(plain))):
+            # A word may be several parts to the tokenizer; each token belongs to the word that its first character lies in.
+            ends = np.cumsum([len(w.decode()) + 1 for w in group])
             word = np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
-            cuts, ids = (np.searchsorted(word, np.arange(len(group) + 1)) * 4).tolist(), np.array(found.ids, dtype="<u4").tobytes()
-            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        return out
+            cuts, data = (np.searchsorted(word, np.arange(len(group) + 1)) * 4).tolist(), np.array(found.ids, dtype="<u4").tobytes()
+            codes.update(zip(group, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        return [codes[stem] + codes[word[len(stem) :]] for word, stem in zip(words, stems)]
 
     return PartEncoder(encode)
 
