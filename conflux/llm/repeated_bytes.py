@@ -94,7 +94,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(pieces: DataFrame) -> DataFrame:
     """The pieces whose anchor occurs more than once."""
-    return pieces.join(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
+    # Stored first: Spark splits a very common key only in joins whose sides are both plain shuffles.
+    often = stored(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
+    return pieces.join(often, "anchor")
 
 
 def _with_lists(texts: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
