@@ -283,38 +283,46 @@ def apply_defaults(spark: SparkSession, raw_folder: str) -> DataFrame:
 # ---------------------------------------------------------------- contract audits
 
 
-def _lazy_marts(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
-    raw = read_raw(spark, raw_folder)
-    return {
-        "processors": marts.processors_dimension(raw),
-        "merchants": marts.merchants_dimension(raw),
-        "transactions": marts.transactions_fact(raw),
-    }
+def _dimensions(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"processors": marts.processors_dimension(raw), "merchants": marts.merchants_dimension(raw)}
+
+
+def _marts_without_accounts(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts, with the fact's rows as often as it has them but no merchant looked up for each."""
+    return _dimensions(raw) | {"transactions": marts.fact_without_merchants(raw, _repeated_accounts(spark, raw))}
 
 
 def check_not_null(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """NULL counts in the columns the contract requires, over the three marts."""
-    return contracts.check_not_null(_lazy_marts(spark, raw_folder))
+    """NULL counts in the columns the contract requires, over the three marts.
+
+    Missing merchants are counted from the volumes per account, so no transaction is joined.
+    """
+    raw = read_raw(spark, raw_folder)
+    own = {**schemas.REQUIRED_COLUMNS, "transactions": tuple(c for c in schemas.REQUIRED_COLUMNS["transactions"] if c != "merchant_id")}
+    accounts = contracts.check_not_null({"transactions": marts.transactions_volumes(raw)}, {"transactions": ("merchant_id",)})
+    return contracts.check_not_null(_marts_without_accounts(spark, raw), own).unionByName(accounts)
 
 
 def check_primary_key(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Ids that are NULL or repeated in each mart."""
-    return contracts.check_primary_key(_lazy_marts(spark, raw_folder))
+    tables = _marts_without_accounts(spark, read_raw(spark, raw_folder))
+    return contracts.check_primary_key(tables | {"transactions": conform.assign_ids(tables["transactions"])})
 
 
 def check_unique(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Repeated processor names and merchant codes."""
-    return contracts.check_unique(_lazy_marts(spark, raw_folder))
+    return contracts.check_unique(_dimensions(read_raw(spark, raw_folder, ["processors", "merchants"])))
 
 
 def check_natural_key(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Merchant accounts and transactions whose natural key repeats within one processor."""
-    return contracts.check_natural_key(_lazy_marts(spark, raw_folder))
+    return contracts.check_natural_key(_marts_without_accounts(spark, read_raw(spark, raw_folder)))
 
 
 def check_foreign_key(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """References to processors or merchant accounts that do not exist."""
-    return contracts.check_foreign_key(_lazy_marts(spark, raw_folder))
+    """References to processors or merchant accounts that do not exist, found from the volumes per account."""
+    raw = read_raw(spark, raw_folder)
+    return contracts.check_foreign_key(_dimensions(raw) | {"transactions": marts.transactions_volumes(raw)})
 
 
 def audit_marts(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ checked by Spark jobs over whole tables. Each check returns the violations as ro
 Every check aggregates before it compares: key checks group by the key (partial
 aggregation collapses a hot key on the map side), and the foreign-key check reduces the
 child to its distinct values before the anti-join with the parent ids.
+
+The NOT NULL and foreign-key checks also take a table that was rolled up before: its column ``rows``
+then says how many rows each of its rows stands for.
 """
 
 from __future__ import annotations
@@ -30,12 +33,16 @@ def _stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Co
     )
 
 
+def _rows(df: DataFrame) -> Column:
+    return F.col("rows") if "rows" in df.columns else F.lit(1)
+
+
 def check_not_null(marts: Marts, required: Mapping[str, tuple[str, ...]] = schemas.REQUIRED_COLUMNS) -> DataFrame:
     """NULL counts of the required columns; one scan per table, columns without NULLs omitted."""
     frames = []
     for table, columns in required.items():
         counts = marts[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+            *[F.sum(F.when(F.col(c).isNull(), _rows(marts[table]))).alias(c) for c in columns]
         )
         stacked = counts.select(_stack([(c, F.col(c)) for c in columns], "column_name", "violations").alias("s"))
         frames.append(
@@ -123,11 +130,11 @@ def check_foreign_key(
         refs = [(column, parent) for c, column, parent in references if c == child]
         values = (
             marts[child]
-            .select(_stack([(column, uuid_key(column)) for column, _ in refs], "column_name", "value").alias("s"))
-            .select("s.column_name", "s.value")
+            .select(_stack([(column, uuid_key(column)) for column, _ in refs], "column_name", "value").alias("s"), _rows(marts[child]).alias("n"))
+            .select("s.column_name", "s.value", "n")
             .where(F.col("value").isNotNull())
             .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("row_count"))
+            .agg(F.sum("n").cast("bigint").alias("row_count"))
         )
         parents = union_all(
             [

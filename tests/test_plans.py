@@ -144,3 +144,14 @@ def test_report_rollup_collapses_a_hot_account_before_the_join(spark, scratch):
     # The hot key matches two accounts, so its 3,000 rows count twice, as in the fact.
     assert summary.transaction_count == 9_000 + 3_000
     assert summary.merchant_count == 52
+
+
+@pytest.mark.parametrize("name", ["check_primary_key", "check_natural_key", "check_not_null", "check_foreign_key"])
+def test_audits_read_account_ids_only_for_rolled_up_keys(spark, small_dir, capsys, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir), capsys)
+    tree = text.split("\n\n")[0].splitlines()
+    joins = [i for i, line in enumerate(tree) if "LeftOuter" in line]
+    # Single transactions meet only the short list of repeated accounts, one join a feed; one more resolves all rollups.
+    assert len(joins) == {"check_foreign_key": 1, "check_not_null": 5}.get(name, 4)
+    if name in ("check_foreign_key", "check_not_null"):
+        assert any("Union" in tree[i + 1] for i in joins)
