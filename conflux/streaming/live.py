@@ -6,12 +6,11 @@ as batch staging does (the registries are read as static tables). Three jobs bui
 * appending conformed rows to the stored fact, partitioned by (year, month); each micro-batch
   is one commit that is made once, and ids are assigned when a batch is written, never changed
   afterwards;
-* keeping the per-processor summary and daily volume current: a streaming aggregation per
-  (processor, raw merchant key[, day]) holds running counts and sums, so arriving rows are
-  never joined one by one; after each micro-batch that state is resolved to merchant
-  accounts (a join over distinct keys), the batch report is computed from it and the
-  published table replaced. No watermark is used: a row that arrives weeks late still
-  counts in its own day.
+* keeping the per-processor summary current: each micro-batch is rolled up to its merchant keys
+  and added to stored running totals, in one commit;
+* keeping daily volume current: a streaming aggregation holds counts and sums per processor and
+  day, and the published table is replaced after each micro-batch. No watermark is used: a row
+  that arrives weeks late still counts in its own day.
 
 All progress and state live in the checkpoint folder, so a restart resumes without
 counting any row twice.
@@ -29,10 +28,7 @@ from conflux.operators.marts import union_feeds
 from conflux.operators.conform import (
     keyed_feed,
     repeated_accounts,
-    resolve_keys,
-    rollup_keys,
     stage,
-    volume_measures,
     weighted_volumes,
 )
 from conflux.providers import PROVIDERS, ProviderSpec
@@ -40,6 +36,7 @@ from conflux.sources.sinks import publish_table
 from conflux.sources.tables import scan
 from conflux.sources.versions import commit, new_part
 from conflux.streaming.files import typed_stream
+from conflux.streaming.running_summary import add_batch, registry_state
 
 
 def conformed_stream(
@@ -127,20 +124,23 @@ def stream_processor_summary(
     multiline: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain ``processor_summary`` in ``report_folder`` while files arrive."""
-    per_key = rollup_keys(
-        keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger),
-        measures=volume_measures()[:3],
-    )
+    """Maintain ``processor_summary`` in ``report_folder`` while files arrive.
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        volumes = resolve_keys(state, merchants)
-        publish_table(reports.processor_summary(volumes, processors), report_folder, "processor_summary")
+    Each micro-batch changes the running totals by its own rows (:mod:`conflux.streaming.running_summary`).
+    After a registry has changed, the next micro-batch resolves all merchants again. Read the report
+    with :func:`conflux.sources.tables.scan`.
+    """
+    registry = registry_state(processors, merchants)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_batch(batch, processors, merchants, report_folder, registry, f"{query}/{batch_id}")
 
     return (
-        per_key.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        keyed_stream(spark, landing, processors, PROVIDERS, multiline, max_files_per_trigger)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

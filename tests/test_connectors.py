@@ -54,6 +54,34 @@ def test_round_trip_with_many_ranges(spark):
     assert sorted(r.id for r in back.collect()) == sorted(ids)
 
 
+def test_a_write_replaces_all_rows_or_none(spark, monkeypatch):
+    # Made-up rows for the test; one of the second write fails on its way.
+    url = jobs.private_database_url()
+    rows = spark.range(20).selectExpr("CAST(id AS string) AS k", "id AS n")
+    jdbc.write_jdbc(rows, url, "t", column_types="k VARCHAR(8)")
+    bad = rows.repartition(4).selectExpr("k", "IF(n = 13, raise_error('lost'), n + 100) AS n")
+
+    def stored():
+        return sorted(r.n for r in spark.read.jdbc(url, "t").collect())
+
+    with pytest.raises(Exception, match="lost"):
+        jdbc.write_jdbc(bad, url, "t")
+    assert stored() == list(range(20))
+
+    class Fewer(jdbc.Observation):
+        get = {"rows": 3}
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jdbc, "Observation", Fewer)
+        with pytest.raises(jdbc.IncompleteWrite):
+            jdbc.write_jdbc(rows.where("n < 5"), url, "t")
+    assert stored() == list(range(20))
+    jdbc.write_jdbc(rows.where("n < 5"), url, "t")
+    assert stored() == list(range(5))
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS names")
+    assert [r[0] for r in tables.collect()] == ["T"]
+
+
 def _land(spark, folder, landing):
     for table, path in landed_exports(landing).items():
         export(raw_table(spark, folder, table), path)

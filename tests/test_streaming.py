@@ -7,10 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from conflux import jobs, schemas
+from conflux.operators import reports
+from conflux.operators.conform import MERCHANT_KEY, resolve_keys, rollup_keys
 from conflux.operators.contracts import fit_to_length
 from conflux.providers import PROVIDERS
 from conflux.sources.tables import read_raw, scan
-from conflux.streaming import files, live
+from conflux.streaming import files, live, running_summary
 from tests.conftest import assert_same_rows
 from tests.landing import export, raw_table
 
@@ -59,12 +61,58 @@ def test_live_summary_and_daily_volume_match_batch(spark, small_dir, scratch):
     _land_feeds(spark, small_dir, scratch, 0)
     run()
     run()
-    summary = spark.read.parquet(os.path.join(reports_dir, "processor_summary.parquet"))
+    summary = scan(spark, reports_dir, "processor_summary")
     assert_same_rows(summary.collect(), [tuple(r) for r in jobs.processor_summary(spark, small_dir).collect()])
     daily = spark.read.parquet(os.path.join(reports_dir, "daily_processor_volume.parquet"))
     assert_same_rows(daily.collect(), [tuple(r) for r in jobs.daily_processor_volume(spark, small_dir).collect()])
 
 
+def test_running_summary_adds_each_batch_once_and_follows_the_registry(spark, scratch, monkeypatch):
+    # Made-up accounts and payments: two processors share a display name, one account has two keys.
+    monkeypatch.setattr(running_summary, "MERGE_AT", 2)
+    schema = "id string, name string, display_name string, is_active boolean"
+    processors = spark.createDataFrame([("p1", "one", "Cards", True), ("p2", "two", "Cards", True), ("p3", "three", None, True)], schema)
+    accounts = [("m1", "p1", "a"), ("m1", "p1", "b"), ("m1", "p2", "c"), ("m2", "p2", "d"), ("m3", "p3", "a")]
+    late = [("m4", "p1", "late"), ("m5", "p1", "late")]
+    rows = [("p1", "a", 5), ("p1", "b", None), ("p2", "c", 7), ("p1", "late", 10), ("p3", "a", 1), ("p2", "d", 2), ("p1", None, 3), ("p1", "a", 4)]
+
+    def frames(accounts, rows):
+        keyed = spark.createDataFrame([(*r, None) for r in rows], f"processor_id string, {MERCHANT_KEY} string, amount long, created_at timestamp_ntz")
+        return keyed, spark.createDataFrame(accounts, "id string, processor_id string, external_merchant_id string")
+
+    def check(accounts, so_far):
+        keyed, merchants = frames(accounts, so_far)
+        want = reports.processor_summary(resolve_keys(rollup_keys(keyed), merchants), processors)
+        assert_same_rows(scan(spark, scratch, "processor_summary").collect(), [tuple(r) for r in want.collect()])
+
+    for i in range(0, len(rows), 2):
+        known = accounts if i < 6 else accounts + late
+        keyed, merchants = frames(known, rows[i : i + 2])
+        state = running_summary.registry_state(processors, merchants)
+        assert running_summary.add_batch(keyed, processors, merchants, scratch, state, f"batch {i}")
+        assert not running_summary.add_batch(keyed, processors, merchants, scratch, state, f"batch {i}")
+        check(known, rows[: i + 2])
+
+
+def test_running_summary_reads_earlier_volumes_only_after_a_registry_change(spark, scratch, monkeypatch):
+    # Made-up rows for the test.
+    processors = spark.createDataFrame([("p1", "one", "Cards", True)], "id string, name string, display_name string, is_active boolean")
+    merchants = spark.createDataFrame([("m1", "p1", "a")], "id string, processor_id string, external_merchant_id string")
+    keyed = spark.createDataFrame([("p1", "a", 5, None)], f"processor_id string, {MERCHANT_KEY} string, amount long, created_at timestamp_ntz")
+    read, plain = [], running_summary.read_parts
+
+    def noted(spark, folder, name, *rest):
+        read.append(name)
+        return plain(spark, folder, name, *rest)
+
+    monkeypatch.setattr(running_summary, "read_parts", noted)
+    for label, registry in (("1", "old"), ("2", "old"), ("3", "new")):
+        read.clear()
+        running_summary.add_batch(keyed, processors, merchants, scratch, registry, label)
+        assert ("merchant_volumes" in read) == (registry == "new")
+    assert [tuple(r) for r in scan(spark, scratch, "processor_summary").collect()] == [("Cards", 3, 15, 5.0, 1)]
+
+
 def test_live_fact_matches_batch_fact(spark, small_dir, scratch):
     registries = read_raw(spark, small_dir, ["processors", "merchants"])
     folder, ckpt = os.path.join(scratch, "marts"), os.path.join(scratch, "ckpt")
