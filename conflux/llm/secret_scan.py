@@ -4,7 +4,8 @@ Random keys spread evenly over their alphabet. A window slides over each candida
 its Shannon entropy is kept up to date from character counts; strings with a window near the
 entropy that random text of that alphabet would have are reported. Credentials of known formats
 and harmless parts (identifiers, dates, sequences of the alphabet) are cut out first, so that a key
-joined to one of them is still found. What is left is passed over if it is plain words or a path.
+joined to one of them is still found. What is left is passed over if it is plain words, an
+identifier or a path, part by part.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _JOINTS = "-_/="
+#: Words, acronyms and numbers that make up an identifier such as getElementById2.
+_PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_SIZE = re.compile(r"[0-9]+x[0-9]+")
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,12 @@ class EntropyRules:
     or ``lower`` (one case of letters with digits), or ``mixed`` (both cases with digits, and the
     signs of Base64). Windows without both letters and digits have no class and never count.
     ``allowed`` has patterns of whole strings, ``allowed_parts`` of parts that are cut out of them.
+    Names and paths are made of words and numbers of at least ``word_length`` characters on average.
     """
 
     window: int = 20
     limits: dict[str, float] = field(default_factory=lambda: {"hex": 3.0, "lower": 3.6, "upper": 3.6, "mixed": 3.8})
+    word_length: float = 3.5
     allowed: tuple[str, ...] = (
         r"[A-Za-z]+([-_/][A-Za-z]+)*([-_/]?[0-9]{1,4})?",  # words, slugs and paths, perhaps numbered
     )
@@ -110,11 +116,26 @@ def _spans(text: str, rules: EntropyRules, allowed: tuple[re.Pattern, re.Pattern
             # The sign that joins a stretch to what was cut out is part of neither.
             low += low > start and text[low] in _JOINTS
             high -= high < end and text[high - 1] in _JOINTS
-            if high - low >= rules.window and not whole.fullmatch(text, low, high):
+            if high - low >= rules.window and not whole.fullmatch(text, low, high) and not _is_name(text[low:high], rules.word_length):
                 random += [(low + a, 3, low + b) for a, b in _random_stretches(text[low:high], rules)]
     return [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(found + random)]
 
 
+def _is_name(candidate: str, word_length: float) -> bool:
+    """Whether every part of a string is words with at most one number, or a size such as 1024x768.
+
+    Random text changes between capitals, small letters and digits every two characters or so. In a
+    long part without capitals in between, a number hardly ever belongs to a name.
+    """
+    parts = [p for p in re.split(r"[-_/=+]+", candidate) if p]
+    pieces = [[p] if _SIZE.fullmatch(p) else _PIECE.findall(p) for p in parts]
+    for part, words in zip(parts, pieces):
+        numbers = sum(w[0].isdigit() for w in words)
+        if numbers > 1 or numbers and 1 < len(words) < 4 and len(part) > 15:
+            return False
+    return sum(map(len, parts)) >= word_length * sum(map(len, pieces))
+
+
 def _between(start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The stretches from ``start`` to ``end`` that no cut covers."""
     out = []
