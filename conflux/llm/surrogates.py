@@ -40,12 +40,19 @@ _NUMBER = re.compile(
 #: Forms of address by gender; names follow them.
 _MALE = "Mr|Sir|Herr|Herrn|Monsieur|Señor|Sr|Signor|г-н|господин|κύριος"
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mlle|Señora|Sra|Signora|г-жа|госпожа|κυρία"
+#: Titles that say nothing about gender; they may also follow another form of address, as in Frau Dr. Weiss.
+_TITLE = "Dr|Prof|Professor|Doktor|Doctor|Dra|Dott|Rev|Judge|Senator|President|д-р|проф|профессор|δρ"
+#: Between a form of address and a name, and between names: spaces of any kind, with one line break at most.
+_GAP = r"(?:[^\S\n]{0,3}\n[^\S\n]{0,3}|[^\S\n]{1,3})"
 #: Initials and capitalised words, which may begin with a short article as in al-Masri; and words that link parts of a name.
-_NAME = rf"(?!(?:{_MALE}|{_FEMALE})(?!\w))(?:[{_CAPITALS}]\.|(?:[a-z]{{1,2}}['’-])?[{_CAPITALS}][\w'’-]*)"
+_NAME = rf"(?!(?:{_MALE}|{_FEMALE}|{_TITLE})(?!\w))(?:[{_CAPITALS}]\.|(?:[a-z]{{1,2}}['’-])?[{_CAPITALS}][\w'’-]*)"
 _LINKS = "(?:(?:van|von|vom|der|den|de|del|della|di|da|dos|das|do|du|la|le|ter|ten|zu|zum|zur|bin|ibn|al|el|af|av|y) )*"
-_PERSON = re.compile(rf"(?<!\w)(?:({_MALE})|({_FEMALE}))\.? ({_LINKS}{_NAME}(?:(?: |(?<=\.)){_LINKS}{_NAME})*)")
+_PERSON = re.compile(rf"(?<!\w)(?:({_MALE})|({_FEMALE})|(?:{_TITLE}))\.?{_GAP}(?:(?:{_TITLE})\.?{_GAP})*({_LINKS}{_NAME}(?:(?: |(?<=\.)){_LINKS}{_NAME})*)")
 _NAMES = re.compile(rf"(?<![\w'’-]){_NAME}")
 
+#: How often a surrogate is drawn again. Each time, a free one is found for all but the share of its format that is taken.
+DRAWS = 64
+
 #: Syllables and gendered endings of made-up names, by script.
 _SYLLABLES = {
     "latin": ("ba be bo da de do fa fe ga go ha ka ke la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se so ta te ti to va ve vi".split(), "n", "na"),
@@ -82,7 +89,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         found += [(at, at + 1, "initial", word.lower()) for at, word in parts if len(word) == 1]
         words = [word for _, word in parts if len(word) > 1]
         for i, word in enumerate(words):
-            names[word] = names[word.upper()] = "family" if i == len(words) - 1 else "male" if m[1] else "female"
+            names[word] = names[word.upper()] = "family" if i == len(words) - 1 else "male" if m[1] else "female" if m[2] else names.get(word, "given")
     if names:
         # Later mentions without a form of address belong to the same person.
         again = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")(?!\w)")
@@ -115,8 +122,9 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     if kind == "iban":
         return value[:2] + "".join(str(next(numbers) % 10) if c.isdigit() else pick("ABCDEFGHJKLMNPQRSTUVWXYZ") for c in value[2:])
     if kind == "number":
-        # Country and first digits stay, so that the number remains one of its kind.
-        digits = value[0] + "".join(str(next(numbers) % 10) for _ in value[1:])
+        # The first digit stays while there is room, so that the number remains one of its kind.
+        first = value[0] if draw < 8 else str(1 + next(numbers) % 9)
+        digits = first + "".join(str(next(numbers) % 10) for _ in value[1:])
         if len(value) >= 13 and _luhn("0" + value) == 0:
             digits = next(d for d in (digits[:-1] + str(n) for n in range(10)) if _luhn("0" + d) == 0)
         return digits
@@ -139,7 +147,7 @@ def _styled(surrogate_: str, kind: str, original: str) -> str:
         return "".join(next(chars) if c.isalnum() else c for c in original)
     if original.isupper():
         return surrogate_.upper()
-    return surrogate_.capitalize() if kind in ("male", "female", "family") and original[:1].isupper() else surrogate_
+    return surrogate_.capitalize() if kind in ("male", "female", "given", "family") and original[:1].isupper() else surrogate_
 
 
 def _clashing_draws(found: DataFrame, key: bytes) -> DataFrame:
@@ -162,6 +170,9 @@ def _clashing_draws(found: DataFrame, key: bytes) -> DataFrame:
         waiting = stored(drawn.join(kept, ["kind", "value"], "left_anti").select("kind", "value"), "surrogates")
         if waiting.isEmpty():
             return kept.where("draw > 0").select("kind", "value", "draw")
+        if number == DRAWS:
+            kinds = ", ".join(r.kind for r in waiting.select("kind").distinct().collect())
+            raise ValueError(f"no free surrogates: the texts hold most values of some format ({kinds})")
         number += 1
 
 
@@ -169,7 +180,8 @@ def replaced(docs: DataFrame, key: bytes, text_col: str = "text", name: str = "c
     """All columns of ``docs``, with the text free of personal data as ``name`` and the replacements as ``count``.
 
     Detected: e-mail and IP addresses, IBANs, telephone, card and other numbers of 9 to 19 digits,
-    and names after a form of address. Whoever holds ``key`` can repeat the surrogates but not
+    and names after a form of address or a title. ValueError is raised if the texts hold so many values of
+    one format that no free surrogates are left. Whoever holds ``key`` can repeat the surrogates but not
     reverse them. NULL stays NULL with a count of 0; texts without entities stay as they are.
     Existing columns called ``name`` or ``count`` are replaced.
     """
