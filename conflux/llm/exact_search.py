@@ -20,19 +20,32 @@ from conflux.llm.storage import stored
 
 #: Vectors in a block of candidates, and in a block of queries.
 CANDIDATE_ROWS, QUERY_ROWS = 8192, 1024
+#: Bytes of query blocks up to which every task gets them all.
+BROADCAST_BYTES = 32 << 20
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """(query_id, rank, id, score): the k highest inner products for each row of ``queries``.
 
     Components become floor(scale * component) and scores are exact integers, which must fit 64
     bits. Equal scores go to the smaller id. A query is not its own candidate. Rows whose id or
     vector is NULL, or whose vector is empty or holds NULL or non-finite components, take no
     part; vectors are compared with those of the same length only. Fewer than k candidates are
-    all returned; repeated rows each take a rank. Other columns are ignored.
+    all returned; repeated rows each take a rank. Without vectors or queries the result is empty.
+    Other columns are ignored. Queries of more than ``broadcast_bytes`` are shuffled, not broadcast.
     """
-    right = _blocks(_whole(vectors, scale, id_col, vector_col), CANDIDATE_ROWS).select("dims", F.col("ids").alias("ids"), F.col("data").alias("data"))
-    left = stored(_blocks(_whole(queries, scale, id_col, vector_col), QUERY_ROWS), "query-blocks").select("dims", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    right = _blocks(_whole(vectors, scale, id_col, vector_col), CANDIDATE_ROWS)
+    left = stored(_blocks(_whole(queries, scale, id_col, vector_col), QUERY_ROWS), "query-blocks")
+    left = left.select("dims", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    if left.agg(F.coalesce(F.sum(F.length("q_ids") + F.length("q_data")), F.lit(0))).first()[0] <= broadcast_bytes:
+        pairs = right.join(F.broadcast(left), "dims")
+    else:
+        # Vectors mostly have one length, so candidates are dealt to parts and queries copied to each of them.
+        parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = left.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        pairs = right.withColumn("part", F.pmod(F.hash("ids"), F.lit(parts))).join(copies, ["dims", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists: dict[bytes, _SortedLists] = {}
@@ -45,7 +58,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 10
                 yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
     # Every block of queries meets every block of candidates: one row per pair of blocks.
-    found = right.join(left, "dims").select("dims", "ids", "data", "q_ids", "q_data").mapInArrow(search, "query_id long, id long, score long")
+    found = pairs.select("dims", "ids", "data", "q_ids", "q_data").mapInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
