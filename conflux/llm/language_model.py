@@ -6,7 +6,8 @@ next word, then the member within the class. A member is one frequent word, or a
 with the same ending; among those, a word's share follows its count in the corpus.
 
 Training makes one pass over the corpus. Every task takes gradient steps over its own documents
-and returns its weights and how often it saw each row; rows are averaged by that. Word counts
+and returns its weights and how often it saw each row; rows are averaged by that, in steps, so that
+no task gathers from all others. Word counts
 are exact: the most frequent words travel with the scoring tasks, all others are joined.
 """
 
@@ -31,6 +32,8 @@ SINGLE = 768
 ENDINGS = CLASSES * MEMBERS - SINGLE
 #: Rows of weights for each factor, and the rows that one averaging group holds.
 ROWS, GROUP_ROWS = 1 << 15, 1 << 10
+#: Tasks whose weights are added up at once.
+FAN_IN = 64
 #: Words whose counts travel with the scoring tasks (16 bytes each).
 CARRIED = 1 << 19
 _BATCH = 1 << 16
@@ -218,22 +221,27 @@ def _trained(docs: DataFrame, start: Model, rate: float) -> Model:
             part = slice(group * GROUP_ROWS, (group + 1) * GROUP_ROWS)
             moved = step[part] * times[part, None]
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([group], pa.int32()), "moved": [moved.astype(np.float32).tobytes()], "seen": [times[part].astype(np.float32).tobytes()]
+                "task": pa.array([TaskContext.get().partitionId()], pa.int32()), "part": pa.array([group], pa.int32()), "moved": [moved.astype(np.float32).tobytes()], "seen": [times[part].astype(np.float32).tobytes()]
             })
 
-    def average(rows: pd.DataFrame) -> pd.DataFrame:
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
         moved, seen = np.zeros(GROUP_ROWS * CLASSES), np.zeros(GROUP_ROWS)
         for m, s in zip(rows["moved"], rows["seen"]):
             moved += np.frombuffer(m, np.float32)
             seen += np.frombuffer(s, np.float32)
-        step = moved.reshape(-1, CLASSES) / np.maximum(seen, 1)[:, None]
-        return pd.DataFrame({"part": rows["part"][:1], "step": [step.astype(np.float32).tobytes()]})
-
-    updates = docs.select("text").mapInArrow(learn, "part int, moved binary, seen binary")
+        return rows[:1].assign(moved=[moved.astype(np.float32).tobytes()], seen=[seen.astype(np.float32).tobytes()])
+
+    kind = "task int, part int, moved binary, seen binary"
+    sums = docs.select("text").mapInArrow(learn, kind)
+    tasks = (docs.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0) + 1
+    while tasks > FAN_IN:
+        sums = sums.withColumn("task", F.expr(f"int(task div {FAN_IN})")).groupBy("part", "task").applyInPandas(add, kind)
+        tasks = -(-tasks // FAN_IN)
     weights = start.weights.reshape(-1, CLASSES).copy()
     # The weights have a fixed size, whatever the size of the corpus.
-    for row in updates.groupBy("part").applyInPandas(average, "part int, step binary").collect():
-        weights[row["part"] * GROUP_ROWS : (row["part"] + 1) * GROUP_ROWS] += np.frombuffer(row["step"], np.float32).reshape(-1, CLASSES)
+    for row in sums.groupBy("part").applyInPandas(add, kind).collect():
+        step = np.frombuffer(row["moved"], np.float32).reshape(-1, CLASSES) / np.maximum(np.frombuffer(row["seen"], np.float32), 1)[:, None]
+        weights[row["part"] * GROUP_ROWS : (row["part"] + 1) * GROUP_ROWS] += step
     return replace(start, weights=weights.reshape(start.weights.shape))
 
 
