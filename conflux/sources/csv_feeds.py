@@ -94,13 +94,24 @@ def inspect_lines(spark: SparkSession, path: str) -> ExportLines:
     Spark's parser skips blank lines, so they are counted here. Where fields span lines, a blank
     line may belong to a field, and none is counted.
     """
-    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    odd, blank = spark.read.text(path).agg(F.count_if(quotes % 2 == 1), F.count_if(F.trim("value") == "")).first()
+    odd, blank = spark.read.text(path).agg(*_line_counts()).first()
     return ExportLines(odd > 0, 0 if odd else blank)
 
 
-def read_export_text(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read an export (file or folder of files) as text columns bound by position.
+def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, ExportLines]:
+    """The same for each file on its own, by the file's path as Spark's metadata gives it."""
+    counts = spark.read.text(paths).groupBy(F.col("_metadata.file_path").alias("file")).agg(*_line_counts())
+    return {row.file: ExportLines(row.odd > 0, 0 if row.odd else row.blank) for row in counts.collect()}
+
+
+def _line_counts() -> tuple[Column, Column]:
+    """How many lines hold an odd number of quotes, and how many are blank."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return F.count_if(quotes % 2 == 1).alias("odd"), F.count_if(F.trim("value") == "").alias("blank")
+
+
+def read_export_text(spark: SparkSession, path: str | list[str], table: str, multiline: bool = True) -> DataFrame:
+    """Read an export (file, folder of files, or several of them) as text columns bound by position.
 
     ``multiline`` lets quoted fields span lines; one task then parses each file.
     """

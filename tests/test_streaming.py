@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conflux import jobs, schemas
@@ -12,6 +14,7 @@ from conflux.operators.conform import MERCHANT_KEY, resolve_keys, rollup_keys
 from conflux.operators.contracts import fit_to_length
 from conflux.providers import PROVIDERS
 from conflux.sources.tables import read_raw, scan
+from conflux.sources.versions import history
 from conflux.streaming import files, live, running_summary
 from tests.conftest import assert_same_rows
 from tests.landing import export, raw_table
@@ -29,10 +32,10 @@ def test_sync_takes_each_file_once(spark, small_dir, scratch):
     export(first, landing)
     files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
     files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
-    assert spark.read.parquet(raw_path).count() == first.count()
+    assert scan(spark, raw_path, table).count() == first.count()
     export(second, landing, mode="append")
     files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
-    got = spark.read.parquet(raw_path).select(*schemas.RAW_SCHEMAS[table].fieldNames())
+    got = scan(spark, raw_path, table).select(*schemas.RAW_SCHEMAS[table].fieldNames())
     want = feed.withColumn("currency", fit_to_length("currency", 3))
     assert_same_rows(got.collect(), [tuple(r) for r in want.collect()])
 
@@ -136,23 +139,55 @@ def test_bounded_batches_still_take_every_file_once(spark, small_dir, scratch):
     query = files.sync_feed(spark, table, landing, raw_path, ckpt, max_files_per_trigger=1)
     query.awaitTermination()
     assert len(query.recentProgress) >= 4
-    assert spark.read.parquet(raw_path).count() == feed.count()
+    assert scan(spark, raw_path, table).count() == feed.count()
 
 
 def test_malformed_file_fails_its_batch_and_commits_nothing(spark, small_dir, scratch):
-    import pytest
-    from pyspark.errors import StreamingQueryException
-
     table = "stripe_transactions"
     feed = raw_table(spark, small_dir, table)
     landing, raw_path, ckpt = (os.path.join(scratch, x) for x in ("landing", "raw", "ckpt"))
     export(feed, landing)
     files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
-    before = spark.read.parquet(raw_path).count()
+    before = scan(spark, raw_path, table).count()
     # A deliberately malformed export line, made up for the test.
     with open(os.path.join(landing, "part-late-broken.csv"), "w") as f:
         f.write(",".join(schemas.RAW_SCHEMAS[table].fieldNames()) + "\n")
         f.write("ch_bad,not-a-number,usd,succeeded,card,visa,0001,a@example.com,US,acct,2024-01-01 00:00:00,{}\n")
     with pytest.raises(StreamingQueryException):
         files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
-    assert spark.read.parquet(raw_path).count() == before
+    assert scan(spark, raw_path, table).count() == before
+
+
+def test_large_files_are_parsed_by_several_tasks_and_keep_fields_that_span_lines(spark, small_dir, scratch):
+    table = "stripe_transactions"
+    feed = raw_table(spark, small_dir, table).withColumn("currency", fit_to_length("currency", 3))
+    spanning = feed.limit(5).withColumn("merchant_id", F.lit("one\ntwo, \"three\""))
+    landing, raw_path, ckpt = (os.path.join(scratch, x) for x in ("landing", "raw", "ckpt"))
+    os.makedirs(landing)
+    for df, name in ((feed, "a large + odd [1] file.csv"), (spanning, "spanning.csv")):
+        folder = export(df.coalesce(1), os.path.join(scratch, "out", name))
+        (written,) = (f for f in os.listdir(folder) if f.endswith(".csv"))
+        os.link(os.path.join(folder, written), os.path.join(landing, name))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        names = [r.file for r in spark.read.text(landing).select(F.col("_metadata.file_path").alias("file")).distinct().collect()]
+        large = files.read_arrived(spark, [name for name in names if "large" in name], table)
+        assert large.select(F.spark_partition_id()).distinct().count() > 1
+        files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = scan(spark, raw_path, table).select(*feed.columns)
+    assert_same_rows(got.collect(), [tuple(r) for r in feed.unionByName(spanning).collect()])
+
+
+def test_blank_lines_fail_their_batch(spark, small_dir, scratch):
+    table = "stripe_transactions"
+    landing, raw_path, ckpt = (os.path.join(scratch, x) for x in ("landing", "raw", "ckpt"))
+    export(raw_table(spark, small_dir, table).coalesce(1), landing)
+    (name,) = (f for f in os.listdir(landing) if f.endswith(".csv"))
+    # A blank line, added for the test.
+    with open(os.path.join(landing, name)) as whole, open(os.path.join(landing, "late.csv"), "w") as f:
+        f.write(whole.read() + "\n")
+    with pytest.raises(StreamingQueryException, match="blank lines"):
+        files.sync_feed(spark, table, landing, raw_path, ckpt).awaitTermination()
+    assert history(spark, raw_path).live == {}
