@@ -2,10 +2,11 @@
 
 Two hazards matter for the payment feeds:
 
-* dimension tables are small today but a registry can grow, so no broadcast is forced:
-  Catalyst broadcasts a side only when its size estimate from file statistics is under
-  ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the actual
-  shuffled size at run time; beyond the bound the join stays a shuffle join;
+* dimension tables are small today but a registry can grow, so it is broadcast only while it is
+  small: by Catalyst when its size estimate from file statistics is under
+  ``spark.sql.autoBroadcastJoinThreshold``, and in builds of the whole fact by its counted rows
+  (:func:`broadcast_if_few`), which spares the shuffle of every transaction for a registry of
+  some tens of MB; beyond the bound the join stays a shuffle join;
 * merchant keys are heavily skewed: a NULL key or one hot account can hold a large share of
   a feed. NULL keys can never match, so they are spread over many shuffle partitions
   instead of landing on one; a hot non-NULL key is split by adaptive skew-join handling
@@ -19,6 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows of a registry that a build sends to every executor; as a hash table, some 150 bytes each.
+FEW_ROWS = 1_000_000
+
+
+def broadcast_if_few(table: DataFrame, rows: int = FEW_ROWS) -> DataFrame:
+    """Ask for a broadcast of a stored ``table`` where it has at most ``rows`` rows; else leave its joins to Catalyst."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def spread_null_key(key: Column, spread_by: Column) -> Column:
     """A join key that equals ``key`` when it is set, and otherwise a value derived from
     ``spread_by`` (any column with many distinct values).

@@ -16,6 +16,7 @@ from conflux import schemas
 from conflux.functions.columns import date_parts
 from conflux.functions.frames import union_all
 from conflux.operators.conform import (
+    ID_LATER,
     ID_RANDOM,
     dimension_columns,
     keyed_feed,
@@ -28,6 +29,7 @@ from conflux.operators.conform import (
     volume_measures,
     weighted_volumes,
 )
+from conflux.operators.joins import broadcast_if_few
 from conflux.providers import PROVIDERS, ProviderSpec
 
 
@@ -68,6 +70,22 @@ def transactions_fact(
     return build_transactions(stage_all(raw, providers, id_mode).values())
 
 
+def filled_fact(
+    raw: Mapping[str, DataFrame],
+    providers: Iterable[ProviderSpec] = PROVIDERS,
+    id_mode: str = ID_RANDOM,
+) -> DataFrame:
+    """The fact with only the columns that feeds fill, for :func:`conflux.sources.sinks.write_fact` to complete.
+
+    Random ids are left out too. So less is moved to lay the fact out. A small registry is broadcast.
+    """
+    merchants = broadcast_if_few(raw["merchants"])
+    mode = ID_LATER if id_mode == ID_RANDOM else id_mode
+    return with_date_parts(
+        union_feeds(stage(raw[p.source_table], raw["processors"], merchants, p, mode, padded=False) for p in providers)
+    )
+
+
 def processors_dimension(raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
     return stage_processors(raw["processors"], as_of)
 

@@ -71,6 +71,15 @@ def build_merchants_mart(raw: Mapping[str, DataFrame], folder: str, as_of: dt.da
     return path
 
 
+def store_fact(
+    raw: Mapping[str, DataFrame], folder: str, providers: Iterable[ProviderSpec] = PROVIDERS, id_mode: str = ID_RANDOM
+) -> str:
+    """Write the fact built from the raw tables, to be committed by the caller; returns its path."""
+    providers = tuple(providers)
+    rows = sum(raw[p.source_table].count() for p in providers)
+    return write_fact(marts.filled_fact(raw, providers, id_mode), folder, rows=rows)
+
+
 def build_transactions_mart(
     raw: Mapping[str, DataFrame],
     folder: str,
@@ -78,9 +87,8 @@ def build_transactions_mart(
     id_mode: str = ID_RANDOM,
 ) -> str:
     """Write the fact once, so its ids are fixed from then on, laid out by (year, month); returns the path of the new build."""
-    fact = marts.transactions_fact(raw, providers, id_mode)
-    path = write_fact(fact, folder)
-    _publish(fact.sparkSession, folder, {"transactions": path})
+    path = store_fact(raw, folder, providers, id_mode)
+    _publish(raw["merchants"].sparkSession, folder, {"transactions": path})
     return path
 
 
@@ -154,7 +162,7 @@ def run_models(
         {
             "processors": lambda: write_part(marts.processors_dimension(raw, when), folder, "processors"),
             "merchants": lambda: write_part(marts.merchants_dimension(raw, when), folder, "merchants"),
-            "transactions": lambda: write_fact(marts.transactions_fact(raw, providers), folder),
+            "transactions": lambda: store_fact(raw, folder, providers),
         }
     )
     _publish(spark, folder, parts)

@@ -13,10 +13,14 @@ share of a month, because the time column is part of the range key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux import schemas
+from conflux.functions.frames import partition_count
+from conflux.operators.conform import assign_ids, pad_to_schema
 from conflux.sources import versions
 from conflux.sources.tables import table_path
 
@@ -82,6 +86,8 @@ def write_clustered(
     sort_by: tuple[str, ...] = FACT_SORT_BY,
     bloom_filter_columns: tuple[str, ...] = ("merchant_reference_number",),
     balance: str = LAYOUT_RANGE,
+    rows: int = 0,
+    complete: Callable[[DataFrame], DataFrame] = lambda laid_out: laid_out,
 ) -> str:
     """Replace ``path`` with ``df`` partitioned by ``partition_by`` and sorted by ``sort_by``.
 
@@ -93,25 +99,33 @@ def write_clustered(
     groups are still sorted and skippable).
 
     NULL partition values get their own directory. Bloom filters on ``bloom_filter_columns``
-    let point lookups of references skip row groups.
+    let point lookups of references skip row groups. ``rows``, if known, keeps the tasks of large
+    tables small. ``complete`` adds columns once the rows are in place, so that they need not be moved.
     """
     keys = [*partition_by, *sort_by]
     if balance == LAYOUT_RANGE:
-        grouped = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+        grouped = df.repartitionByRange(*partition_count(df.sparkSession, rows), *[F.col(k).asc_nulls_first() for k in keys])
     elif balance == LAYOUT_REBALANCE:
         grouped = df.hint("rebalance", *partition_by)
     else:
         raise ValueError(f"balance must be 'range' or 'rebalance', not {balance!r}")
-    writer = grouped.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(*partition_by)
+    writer = complete(grouped.sortWithinPartitions(*keys)).write.mode("overwrite").partitionBy(*partition_by)
     for column in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)
     return path
 
 
-def write_fact(fact: DataFrame, folder: str, name: str = "transactions", balance: str = LAYOUT_RANGE) -> str:
-    """Write the fact as a new part of table ``name``, to be committed by the caller; returns its path."""
-    return write_clustered(fact, versions.new_part(folder, name), balance=balance)
+def write_fact(fact: DataFrame, folder: str, name: str = "transactions", balance: str = LAYOUT_RANGE, rows: int = 0) -> str:
+    """Write the fact as a new part of table ``name``, to be committed by the caller; returns its path.
+
+    If the fact has no ``id``, each row gets a random one; other absent columns are NULL.
+    """
+
+    def complete(laid_out: DataFrame) -> DataFrame:
+        return pad_to_schema(laid_out if "id" in laid_out.columns else assign_ids(laid_out), schemas.TRANSACTIONS)
+
+    return write_clustered(fact, versions.new_part(folder, name), balance=balance, rows=rows, complete=complete)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

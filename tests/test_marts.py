@@ -109,3 +109,25 @@ def test_create_layers_makes_typed_empty_tables(spark, scratch):
     before = history(spark, marts_dir).live
     create_layers(spark, raw, marts_dir)
     assert history(spark, marts_dir).live == before
+
+
+def test_a_small_registry_spares_the_build_a_shuffle_of_all_transactions(spark, small_dir, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        marts.filled_fact(read_raw(spark, small_dir)).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
+def test_columns_left_out_of_the_layout_are_stored_complete(spark, small_dir, scratch):
+    raw = read_raw(spark, small_dir)
+    filled = marts.filled_fact(raw)
+    assert "id" not in filled.columns and "mcc" not in filled.columns
+    stored = read_fact(spark, write_fact(filled, scratch, rows=filled.count()))
+    assert stored.select("id").distinct().count() == stored.count()
+    want = marts.transactions_fact(raw).drop("id")
+    assert_same_rows(stored.drop("id").collect(), [tuple(r) for r in want.collect()])
