@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conflux import schemas
 from conflux.functions.columns import uuid_key
+from conflux.functions.frames import gather
 from conflux.operators.contracts import fit_to_length
 
 RULE = "broken_rule"
@@ -28,8 +29,10 @@ def judge_transactions(fact: DataFrame, processors: DataFrame, latest: DataFrame
     """
     limits = schemas.MART_LENGTH_LIMITS["transactions"]
     columns = schemas.STAGED_TRANSACTIONS.fieldNames()
-    fitted = fact.select(*[fit_to_length(c, limits[c]).alias(c) if c in limits else F.col(c) for c in columns])
-    rows = fitted.groupBy(*[c for c in columns if c != "id"]).agg(F.min("id").alias("id"))
+    # One shuffle and one sort, by payment first, serve the grouping, the join and the window.
+    payment = ["processor_id", "transaction_id"]
+    fitted = gather(fact.select(*[fit_to_length(c, limits[c]).alias(c) if c in limits else F.col(c) for c in columns]), *payment)
+    rows = fitted.groupBy(*payment, *[c for c in columns if c not in ("id", *payment)]).agg(F.min("id").alias("id"))
 
     names = processors.select(F.col("name").alias("processor"), uuid_key("id").alias("processor_id"))
     last = latest.join(names, "processor").select(
@@ -40,8 +43,8 @@ def judge_transactions(fact: DataFrame, processors: DataFrame, latest: DataFrame
     rules += [(F.char_length(c) > n, f"length {c}") for c, n in limits.items()]
     rules += [(outdated, "outdated status")]
     own = F.coalesce(*[F.when(broken, F.lit(rule)) for broken, rule in rules])
-    judged = rows.join(last, ["processor_id", "transaction_id"], "left").withColumn(RULE, own)
+    judged = rows.join(last, payment, "left").withColumn(RULE, own)
 
-    passed = F.count_if(F.col(RULE).isNull()).over(Window.partitionBy("processor_id", "transaction_id"))
+    passed = F.count_if(F.col(RULE).isNull()).over(Window.partitionBy(*payment))
     repeated = F.when(F.col("passed") > 1, F.lit("repeated payment"))
     return judged.withColumn("passed", passed).select(*columns, F.coalesce(RULE, repeated).alias(RULE))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conflux.functions.columns import normalize_status
+from conflux.functions.frames import gather
 from conflux.providers import PROVIDERS, ProviderSpec
 
 PAYMENT = ("processor", "transaction_id")
@@ -33,7 +34,8 @@ def latest_status_per_transaction(deliveries: DataFrame) -> DataFrame:
     If the last delivery has no status, neither has the payment.
     """
     last = F.max_by(F.struct("status", "exported_at"), "delivery_id")
-    found = deliveries.groupBy(*PAYMENT).agg(last.alias("last"), F.count("*").alias("delivery_count"))
+    # Hardly any payment repeats within a file, so nothing is gained by grouping before the shuffle.
+    found = gather(deliveries, *PAYMENT).groupBy(*PAYMENT).agg(last.alias("last"), F.count("*").alias("delivery_count"))
     flat = found.select(*PAYMENT, "last.status", "last.exported_at", "delivery_count")
     return flat.withColumn("status", conformed_status())
 

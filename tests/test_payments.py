@@ -7,12 +7,13 @@ import re
 import pytest
 
 from conflux import jobs, schemas
+from conflux.functions import frames
 from conflux.operators import acceptance, conform
 from conflux.operators.deliveries import latest_status_per_transaction, status_transitions
 from conflux.operators.profile import profile
 from conflux.plans import models
 from conflux.reference_sql import reference_sql
-from conflux.sources.tables import scan
+from conflux.sources.tables import read_deliveries, read_raw, scan
 from tests.conftest import assert_same_rows, duck
 
 # All rows below are made up for the tests.
@@ -87,3 +88,13 @@ def test_profile_of_empty_and_null_columns(spark):
     tables = {"none": spark.createDataFrame([], "a string"), "some": spark.createDataFrame([("", None), ("é", None), ("é", None)], "a string, b int")}
     got = {tuple(r) for r in profile(tables).collect()}
     assert got == {("none", "a", 0, 0, 0, 0, None, None), ("some", "a", 3, 0, 2, 2, 0, 1), ("some", "b", 3, 3, 0, 0, None, None)}
+
+
+def test_large_tables_are_judged_in_more_tasks(spark, small_dir, scratch, monkeypatch):
+    usual = jobs.publish_valid_transactions(spark, small_dir, f"{scratch}/usual").drop("id").collect()
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    fact = scan(spark, f"{scratch}/usual", "transactions", schemas.TRANSACTIONS)
+    latest = latest_status_per_transaction(read_deliveries(spark, small_dir))
+    judged = acceptance.judge_transactions(fact, read_raw(spark, small_dir, ["processors"])["processors"], latest)
+    assert judged.rdd.getNumPartitions() == -(-fact.count() // 100) > 8
+    assert_same_rows(judged.where("broken_rule IS NULL").drop("id", "broken_rule").collect(), [tuple(r) for r in usual])
