@@ -17,6 +17,8 @@ from conflux.sources.sinks import FACT_PARTITION_BY, FACT_SORT_BY
 from conflux.sources.versions import PART, commit, history, new_part, read_parts
 
 FILE_BYTES = 256 << 20
+#: One task sorts and writes each file, so files of short rows are bounded by their rows.
+FILE_ROWS = 1_000_000
 
 
 def _files(spark: SparkSession, folder: str, name: str, parts: list[str]) -> DataFrame:
@@ -40,8 +42,10 @@ def _merge(spark: SparkSession, folder: str, name: str, parts: list[str], files:
     return path
 
 
-def compact_fact(spark: SparkSession, folder: str, name: str = "transactions", file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Merge small files of the fact ``name`` into ones of about ``file_bytes``; every row stays as it is.
+def compact_fact(
+    spark: SparkSession, folder: str, name: str = "transactions", file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Merge small files of the fact ``name`` into ones of about ``file_bytes`` or ``file_rows``; every row stays as it is.
 
     Returns, per stored month, its rows and its data files before and after. Rows without a time are
     a month of their own. A second run finds nothing to merge.
@@ -52,10 +56,12 @@ def compact_fact(spark: SparkSession, folder: str, name: str = "transactions", f
     files = _files(spark, folder, name, parts).persist()
     try:
         # One row per part or month from here on.
-        sizes = files.groupBy(PART).agg(F.avg("file_size").alias("size")).where(F.col("size") < file_bytes / 2)
+        full = F.greatest(F.col("file_size") / file_bytes, F.col("rows") / file_rows)
+        sizes = files.groupBy(PART).agg(F.avg(full).alias("full")).where("full < 0.5")
         small = [r[PART] for r in sizes.collect()]
-        own = files.where(F.col(PART).isin(small)).groupBy(*FACT_PARTITION_BY).agg(F.count("*").alias("now"), F.sum("file_size").alias("size"))
-        wanted = own.select(*FACT_PARTITION_BY, "now", F.least("now", F.ceil(F.col("size") / file_bytes)).alias("files"))
+        needed = F.greatest(F.ceil(F.sum("file_size") / file_bytes), F.ceil(F.sum("rows") / file_rows))
+        own = files.where(F.col(PART).isin(small)).groupBy(*FACT_PARTITION_BY).agg(F.count("*").alias("now"), needed.alias("needed"))
+        wanted = own.select(*FACT_PARTITION_BY, "now", F.least("now", "needed").alias("files"))
         wanted = spark.createDataFrame(wanted.collect(), wanted.schema)
         before = _by_month(files, "files_before").drop("row_count")
         before = spark.createDataFrame(before.collect(), before.schema)

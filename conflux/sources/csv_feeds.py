@@ -180,7 +180,9 @@ def validate(text: DataFrame, table: str) -> DataFrame:
         else:
             value = c
         typed.append(F.when(~bad_line, value).cast(field.dataType).alias(field.name))
-    rejects = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    # Spark compiles the checks but not the filter, so only rows that break a rule go through it.
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    rejects = F.when(F.coalesce(*checks).isNotNull(), broken).otherwise(F.array().cast("array<struct<column_name:string,rule:string>>"))
     return text.select(*typed, rejects.alias(REJECTS))
 
 

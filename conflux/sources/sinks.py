@@ -116,16 +116,17 @@ def write_clustered(
     return path
 
 
+def complete_fact(rows: DataFrame) -> DataFrame:
+    """All 45 columns of the fact: rows without an ``id`` get a random one, other absent columns are NULL."""
+    return pad_to_schema(rows if "id" in rows.columns else assign_ids(rows), schemas.TRANSACTIONS)
+
+
 def write_fact(fact: DataFrame, folder: str, name: str = "transactions", balance: str = LAYOUT_RANGE, rows: int = 0) -> str:
     """Write the fact as a new part of table ``name``, to be committed by the caller; returns its path.
 
-    If the fact has no ``id``, each row gets a random one; other absent columns are NULL.
+    Absent columns are added as :func:`complete_fact` does.
     """
-
-    def complete(laid_out: DataFrame) -> DataFrame:
-        return pad_to_schema(laid_out if "id" in laid_out.columns else assign_ids(laid_out), schemas.TRANSACTIONS)
-
-    return write_clustered(fact, versions.new_part(folder, name), balance=balance, rows=rows, complete=complete)
+    return write_clustered(fact, versions.new_part(folder, name), balance=balance, rows=rows, complete=complete_fact)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

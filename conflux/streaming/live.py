@@ -26,13 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from conflux.operators import marts, reports
 from conflux.operators.marts import union_feeds
 from conflux.operators.conform import (
+    ID_LATER,
     keyed_feed,
     repeated_accounts,
     stage,
     weighted_volumes,
 )
 from conflux.providers import PROVIDERS, ProviderSpec
-from conflux.sources.sinks import publish_table
+from conflux.sources.sinks import FACT_PARTITION_BY, complete_fact, publish_table
 from conflux.sources.tables import scan
 from conflux.sources.versions import commit, new_part
 from conflux.streaming.files import typed_stream
@@ -48,9 +49,10 @@ def conformed_stream(
     multiline: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """All feeds' arriving rows conformed to the fact schema (with date parts and ids).
+    """All feeds' arriving rows conformed to the fact, with date parts.
 
-    ``landing`` maps a raw table name to its landing folder.
+    ``landing`` maps a raw table name to its landing folder. Ids and the columns that no feed fills are
+    left out, for :func:`complete_fact` to add when rows are written.
     """
     staged = [
         stage(
@@ -58,10 +60,12 @@ def conformed_stream(
             processors,
             merchants,
             p,
+            ID_LATER,
+            padded=False,
         )
         for p in providers
     ]
-    return marts.build_transactions(staged)
+    return marts.with_date_parts(union_feeds(staged))
 
 
 def keyed_stream(
@@ -101,7 +105,8 @@ def stream_stage_transactions(
     def append(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         part = new_part(mart_folder, "transactions")
-        batch.write.partitionBy("year", "month").parquet(part)
+        # Sorted before they are completed, so that the rows to sort are short.
+        complete_fact(batch.sortWithinPartitions(*FACT_PARTITION_BY)).write.partitionBy(*FACT_PARTITION_BY).parquet(part)
         commit(batch.sparkSession, mart_folder, {"transactions": part}, label=f"{query}/{batch_id}")
 
     return (

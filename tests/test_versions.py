@@ -157,3 +157,19 @@ def test_compaction_leaves_large_files_alone(spark, small_dir, scratch):
     compaction.compact_fact(spark, folder, file_bytes=int(means[large[0]] + max(m for p, m in means.items() if p != large[0])))
     live = versions.history(spark, folder).live["transactions"]
     assert len(live) == 2 and large[0] in live
+
+
+def test_merged_files_are_bounded_by_rows(spark, small_dir, scratch):
+    fact = jobs.build_transactions_mart(spark, small_dir, os.path.join(scratch, "build"))
+    folder = os.path.join(scratch, "live")
+    appended(spark, fact, folder)
+    want = [tuple(r) for r in fact.collect()]
+    # Otherwise Spark merges the tasks of so few rows, and with them their files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = compaction.compact_fact(spark, folder, file_rows=40).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert_same_rows(scan(spark, folder, "transactions", schemas.TRANSACTIONS).collect(), want)
+    assert all(r.files_after <= min(r.files_before, -(-r.row_count // 40)) for r in merged)
+    assert any(r.files_after > 1 for r in merged)
